@@ -380,3 +380,48 @@ def price_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed(spark, tables_dir)
     return loads.new_bars(landed.responses, landed.calendar, landed.tables.stored_bars)
 
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str):
+    from marketlake.session import run_folder
+    from marketlake.sources.tables import table_path
+    from marketlake.streaming import ingest
+
+    landed = Landed(spark, tables_dir)
+    folder = run_folder(spark, "stream-ingest")
+    if folder is None:
+        return ingest.batch_outcomes(landed.responses, landed.tables.stored_bars, landed.calendar)
+    ingest.run_ingest(spark, table_path(tables_dir, "api_responses"), landed.tables.stored_bars, landed.calendar,
+                      f"{folder}/warehouse", f"{folder}/checkpoint")
+    return ingest.ingest_outcomes(spark, f"{folder}/warehouse"), ingest.streamed_bars(spark, f"{folder}/warehouse")
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the landed responses through the streaming ingest; one outcome row per response.
+
+    Runs the Structured Streaming query into a fresh folder under ``spark.checkpoint.dir``; without
+    that setting, the same result is computed as a batch plan.
+    """
+    return _stream(spark, tables_dir)[0].select("response_id", "dataset", "outcome", "rows_written")
+
+
+def stream_incremental_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars the streaming ingest appends, with marks carried from run to run."""
+    return _stream(spark, tables_dir)[1]
+
+
+def end_of_day_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
+    """Run the whole daily sequence into a fresh warehouse under ``spark.checkpoint.dir``.
+
+    Returns the run history the jobs recorded. Without a shared folder the run history is computed
+    as a batch plan instead of being written.
+    """
+    from marketlake.plans.end_of_day import run_end_of_day
+    from marketlake.session import run_folder
+
+    folder = run_folder(spark, "end-of-day")
+    if folder is None:
+        return run_summary(spark, tables_dir)
+    return run_end_of_day(spark, tables_dir, f"{folder}/warehouse", as_of)

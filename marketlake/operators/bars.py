@@ -7,7 +7,7 @@ execution broadcasts when the mark table is small and splits when one symbol is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import NEW_YORK, epoch_ms_to_wall_clock
@@ -50,3 +50,28 @@ def last_date_by_symbol(universe: DataFrame, stored: DataFrame, frequency: str =
     dates = latest.select(F.col("symbol").alias("symbol_primary"),
                           F.to_date(epoch_ms_to_wall_clock(F.col("ms"), NEW_YORK)).alias("last_date"))
     return universe.select("symbol_primary").join(dates, "symbol_primary", "left")
+
+
+def carried_mark_cut(candles: DataFrame, marks: DataFrame) -> DataFrame:
+    """Process runs in order, carrying each pair's mark from run to run.
+
+    ``candles`` carry ``run_id``, ``run_start`` (the run's earliest fetch), ``fetched_at`` and
+    ``position``. Within a run one row per symbol, frequency and bar time survives (latest fetch,
+    then greatest position); a row is kept when its pair has no mark or it is later than the mark,
+    and the mark then rises to the greatest kept time.
+
+    Kept times only ever raise a mark, so the mark a run sees equals the greater of the starting mark
+    and the latest bar time of *any* earlier run. That turns the sequential rule into one
+    per-(pair, run) aggregate plus a running maximum over the few runs of each pair.
+    """
+    per_run = candles.groupBy("symbol", "frequency", "run_id", "run_start").agg(F.max("datetime").alias("_run_max"))
+    order = Window.partitionBy("symbol", "frequency").orderBy("run_start", "run_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = per_run.select("symbol", "frequency", "run_id", F.max("_run_max").over(order).alias("_prior_max"))
+    values = [c for c in ("open", "high", "low", "close", "volume", "response_id") if c in candles.columns]
+    latest = candles.groupBy("symbol", "frequency", "run_id", "datetime").agg(
+        F.max_by(F.struct(*values), F.struct("fetched_at", "position", "response_id")).alias("b"))
+    rows = latest.select("symbol", "frequency", "run_id", "datetime", *[F.col(f"b.{c}").alias(c) for c in values])
+    joined = rows.join(prior, ["symbol", "frequency", "run_id"]).join(marks, ["symbol", "frequency"], "left")
+    mark = F.greatest(F.col("mark_ms"), F.col("_prior_max"))
+    return joined.where(mark.isNull() | (F.col("datetime") > mark)).drop("mark_ms", "_prior_max")
