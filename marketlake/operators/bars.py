@@ -75,3 +75,20 @@ def carried_mark_cut(candles: DataFrame, marks: DataFrame) -> DataFrame:
     joined = rows.join(prior, ["symbol", "frequency", "run_id"]).join(marks, ["symbol", "frequency"], "left")
     mark = F.greatest(F.col("mark_ms"), F.col("_prior_max"))
     return joined.where(mark.isNull() | (F.col("datetime") > mark)).drop("mark_ms", "_prior_max")
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an independent statement.
+HIGH_WATER_MARKS_SQL = """
+SELECT symbol, frequency, max(datetime) AS mark_ms
+FROM stored_bars
+GROUP BY symbol, frequency
+"""
+
+NEXT_BAR_START_SQL = """
+SELECT symbol, frequency,
+       max(datetime) + CASE frequency WHEN 'minute' THEN 43200000
+                                      WHEN 'daily' THEN 86400000
+                                      WHEN 'weekly' THEN 604800000 END AS next_start_ms
+FROM stored_bars
+GROUP BY symbol, frequency
+"""

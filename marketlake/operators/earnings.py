@@ -76,3 +76,12 @@ def latest_earnings(ranked: DataFrame, events: DataFrame) -> DataFrame:
 def earnings_sequence(events: DataFrame) -> DataFrame:
     """Each symbol's earnings events numbered from the oldest (null times last)."""
     return group_positions(earnings_events(events), ["symbol"], [F.col("event_time").asc_nulls_last()], "seq")
+
+
+# Reference SQL (DuckDB) over the landed tables.
+EARNINGS_SEQUENCE_SQL = """
+SELECT symbol, time AS event_time,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY time ASC NULLS LAST) AS INTEGER) AS seq
+FROM event_calendar
+WHERE event = 'Earnings'
+"""

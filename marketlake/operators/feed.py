@@ -31,3 +31,10 @@ def feed_bars(kept: DataFrame) -> DataFrame:
         F.get(f, 7).try_cast("bigint").alias("volume"),
         "row_id", "received_at",
     )
+
+
+# Reference SQL (DuckDB) for the arity report.
+ROW_ARITY_FILTER_SQL = """
+SELECT row_id, CAST(len(fields) AS INTEGER) AS n_fields, coalesce(len(fields) = 8, false) AS kept
+FROM feed_rows
+"""

@@ -186,3 +186,104 @@ def delivered_rows(triaged: DataFrame) -> Column:
     n = (F.when(ds == "bars", bars).when(ds == "quote", quote).when(ds == "fundamentals", fundamentals)
          .when(ds == "options", options).when(ds == "movers", movers).otherwise(0))
     return F.when(F.col("outcome") == "accept", n).otherwise(0).cast("bigint")
+
+
+# Reference SQL (DuckDB) over the landed tables; replays of a response collapse by ``DISTINCT ON``.
+CANDLE_FLATTEN_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (response_id) * FROM api_responses
+  WHERE dataset = 'bars' AND coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+        THEN json_type(json_extract(body, '$.empty')) = 'BOOLEAN'
+             AND json_extract_string(body, '$.empty') = 'false' END, false)
+), c AS (
+  SELECT r.response_id, r.symbol, r.frequency, r.fetched_at, i AS position,
+         json_extract(r.body, '$.candles[' || i || ']') AS c
+  FROM r, range(CAST(coalesce(json_array_length(json_extract(r.body, '$.candles')), 0) AS BIGINT)) t(i)
+)
+SELECT response_id, CAST(position AS INTEGER) AS position, symbol, frequency,
+       TRY_CAST(json_extract_string(c, '$.datetime') AS BIGINT) AS datetime,
+       TRY_CAST(json_extract_string(c, '$.open') AS DOUBLE) AS open,
+       TRY_CAST(json_extract_string(c, '$.high') AS DOUBLE) AS high,
+       TRY_CAST(json_extract_string(c, '$.low') AS DOUBLE) AS low,
+       TRY_CAST(json_extract_string(c, '$.close') AS DOUBLE) AS close,
+       TRY_CAST(json_extract_string(c, '$.volume') AS BIGINT) AS volume,
+       fetched_at
+FROM c
+"""
+
+
+def _accepted_sql(dataset: str) -> str:
+    from marketlake.operators.responses import TRIAGED_RESPONSES_SQL
+
+    return (f"SELECT DISTINCT ON (response_id) * FROM ({TRIAGED_RESPONSES_SQL}) t "
+            f"WHERE dataset = '{dataset}' AND outcome = 'accept'")
+
+
+MOVERS_FLATTEN_SQL = f"""
+WITH r AS ({_accepted_sql('movers')}),
+m AS (
+  SELECT r.response_id, r.symbol AS index_symbol, r.fetched_at, i AS position,
+         json_extract(r.body, '$[' || i || ']') AS m
+  FROM r, range(CAST(json_array_length(r.body) AS BIGINT)) t(i)
+)
+SELECT response_id, CAST(position AS INTEGER) AS position, index_symbol,
+       json_extract_string(m, '$.symbol') AS symbol,
+       json_extract_string(m, '$.description') AS description,
+       json_extract_string(m, '$.direction') AS direction,
+       TRY_CAST(json_extract_string(m, '$.change') AS DOUBLE) AS change,
+       TRY_CAST(json_extract_string(m, '$.last') AS DOUBLE) AS last,
+       TRY_CAST(json_extract_string(m, '$.totalVolume') AS BIGINT) AS total_volume,
+       fetched_at
+FROM m
+"""
+
+NULL_SENTINELS_SQL = f"""
+SELECT response_id, position,
+       CASE WHEN symbol IN (' ', 'Null', 'NULL', '') THEN NULL ELSE symbol END AS symbol,
+       CASE WHEN description IN (' ', 'Null', 'NULL', '') THEN NULL ELSE description END AS description,
+       CASE WHEN direction IN (' ', 'Null', 'NULL', '') THEN NULL ELSE direction END AS direction
+FROM ({MOVERS_FLATTEN_SQL}) f
+"""
+
+TEXT_NORMALIZE_SQL = f"""
+SELECT response_id, position,
+       CASE WHEN direction IN ('up', 'down') THEN upper(direction) ELSE direction END AS direction,
+       description
+FROM ({MOVERS_FLATTEN_SQL}) f
+"""
+
+QUOTE_FLATTEN_SQL = f"""
+WITH r AS ({_accepted_sql('quote')}),
+q AS (SELECT response_id, upper(symbol) AS symbol, fetched_at,
+             json_extract(body, '$."' || upper(symbol) || '"') AS q FROM r)
+SELECT response_id, symbol,
+       CASE WHEN json_extract_string(q, '$.description') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.description') END AS description,
+       CASE WHEN json_extract_string(q, '$.cusip') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.cusip') END AS cusip,
+       CASE WHEN json_extract_string(q, '$.exchange') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.exchange') END AS exchange,
+       TRY_CAST(json_extract_string(q, '$.bid') AS DOUBLE) AS bid,
+       TRY_CAST(json_extract_string(q, '$.ask') AS DOUBLE) AS ask,
+       TRY_CAST(json_extract_string(q, '$.last') AS DOUBLE) AS last,
+       TRY_CAST(json_extract_string(q, '$.totalVolume') AS BIGINT) AS total_volume,
+       TRY_CAST(json_extract_string(q, '$.quoteTimeInLong') AS BIGINT) AS quote_time_ms,
+       fetched_at
+FROM q WHERE json_type(q) = 'OBJECT'
+"""
+
+FUNDAMENTALS_FLATTEN_SQL = f"""
+WITH r AS ({_accepted_sql('fundamentals')}),
+f AS (SELECT response_id, upper(symbol) AS symbol, fetched_at,
+             json_extract(body, '$."' || upper(symbol) || '".fundamental') AS f FROM r)
+SELECT response_id, symbol,
+       TRY_CAST(json_extract_string(f, '$.eps') AS DOUBLE) AS eps,
+       TRY_CAST(json_extract_string(f, '$.peRatio') AS DOUBLE) AS pe_ratio,
+       TRY_CAST(json_extract_string(f, '$.marketCap') AS DOUBLE) AS market_cap,
+       TRY_CAST(json_extract_string(f, '$.dividendYield') AS DOUBLE) AS dividend_yield,
+       TRY_CAST(json_extract_string(f, '$.high52') AS DOUBLE) AS high52,
+       TRY_CAST(json_extract_string(f, '$.low52') AS DOUBLE) AS low52,
+       TRY_CAST(json_extract_string(f, '$.sharesOutstanding') AS BIGINT) AS shares_outstanding,
+       fetched_at
+FROM f WHERE json_type(f) = 'OBJECT'
+"""

@@ -212,3 +212,27 @@ def tracked_universe(table: DataFrame) -> DataFrame:
     """Symbols with a positive score and at least one membership other than the sector list."""
     others = F.greatest(*[F.col(f) for f in FLAG_COLUMNS if f != "sectors"])
     return _ranked(table.where((score(table) > 0) & (others == 1)))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+SECTOR_ENRICH_SQL = """
+SELECT symbol, sector, industry, sub_industry FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated DESC, sector ASC NULLS LAST,
+                               industry ASC NULLS LAST, sub_industry ASC NULLS LAST) AS rn
+  FROM scan_lists WHERE list_name = 'Sectors')
+WHERE rn = 1
+"""
+
+SYMBOL_REVERSE_CROSSWALK_SQL = """
+SELECT DISTINCT symbol AS symbol_primary,
+       replace(symbol, '/', '.') AS symbol,
+       replace(replace(replace(symbol, '/WS', ' WAR'), '/U', ' U'), 'p', ' PR') AS symbol_alt
+FROM scan_lists
+"""
+
+# Membership snapshot as of Monday 2024-01-22 12:00 lists fresh since Friday 2024-01-19 00:00.
+FRESHNESS_FILTER_SQL = """
+SELECT list_name, symbol, description, updated, sector, industry, sub_industry
+FROM scan_lists
+WHERE updated >= TIMESTAMP '2024-01-19 00:00:00'
+"""

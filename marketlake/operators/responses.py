@@ -90,3 +90,61 @@ def retry_worklist(responses: DataFrame) -> DataFrame:
         (F.col("l.attempt") + 1).alias("next_attempt"),
         F.col("l.reason").alias("reason"),
     )
+
+
+# Reference SQL (DuckDB): every landed response row with its triage outcome and reason.
+TRIAGED_RESPONSES_SQL = """
+SELECT r.*,
+  CASE
+    WHEN http_status IS NULL THEN 'drop'
+    WHEN dataset = 'bars' AND NOT empty_false THEN 'drop'
+    WHEN dataset = 'bars' THEN 'accept'
+    WHEN http_status <> 200 THEN 'drop'
+    WHEN NOT usable THEN CASE WHEN attempt = 1 THEN 'retry' ELSE 'drop' END
+    WHEN dataset IN ('quote', 'fundamentals') AND list_contains(json_keys(body), 'error')
+      THEN CASE WHEN coalesce(contains(json_extract_string(body, '$.error'), 'restriction reached'), false)
+                THEN 'retry' ELSE 'drop' END
+    WHEN dataset = 'options' AND coalesce(json_extract_string(body, '$.status'), 'FAILED') = 'FAILED'
+      THEN CASE WHEN attempt = 1 THEN 'retry' ELSE 'drop' END
+    WHEN dataset IN ('quote', 'fundamentals') AND NOT list_contains(json_keys(body), upper(symbol)) THEN 'drop'
+    ELSE 'accept' END AS outcome,
+  CASE
+    WHEN http_status IS NULL THEN 'transport'
+    WHEN dataset = 'bars' AND NOT empty_false THEN 'bars_unusable'
+    WHEN dataset = 'bars' THEN 'ok'
+    WHEN http_status <> 200 THEN 'http_status'
+    WHEN NOT usable THEN 'empty_or_unparsable'
+    WHEN dataset IN ('quote', 'fundamentals') AND list_contains(json_keys(body), 'error')
+      THEN CASE WHEN coalesce(contains(json_extract_string(body, '$.error'), 'restriction reached'), false)
+                THEN 'throttled' ELSE 'error' END
+    WHEN dataset = 'options' AND coalesce(json_extract_string(body, '$.status'), 'FAILED') = 'FAILED'
+      THEN 'options_status'
+    WHEN dataset IN ('quote', 'fundamentals') AND NOT list_contains(json_keys(body), upper(symbol))
+      THEN 'missing_symbol'
+    ELSE 'ok' END AS reason
+FROM (
+  SELECT a.*,
+    coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_obj,
+    coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                  THEN json_type(json_extract(body, '$.empty')) = 'BOOLEAN'
+                       AND json_extract_string(body, '$.empty') = 'false' END, false) AS empty_false,
+    coalesce(CASE WHEN NOT coalesce(json_valid(body), false) THEN false
+                  WHEN dataset = 'movers' THEN json_type(body) = 'ARRAY' AND json_array_length(body) > 0
+                  ELSE json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 END,
+             false) AS usable
+  FROM api_responses a
+) r
+"""
+
+RESPONSE_TRIAGE_SQL = f"""
+SELECT DISTINCT response_id, run_id, dataset, symbol, attempt, outcome, reason
+FROM ({TRIAGED_RESPONSES_SQL}) t
+"""
+
+RETRY_WORKLIST_SQL = f"""
+SELECT run_id, dataset, symbol, frequency, attempt + 1 AS next_attempt, reason FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, dataset, symbol, frequency
+                               ORDER BY attempt DESC, fetched_at DESC, response_id DESC) AS rn
+  FROM ({TRIAGED_RESPONSES_SQL}) t)
+WHERE rn = 1 AND outcome = 'retry'
+"""

@@ -85,3 +85,44 @@ def prior_close_label(df: DataFrame, at: str = "fetched_at") -> DataFrame:
     """Add ``label``: the previous New York calendar day as ``yyyyMMdd 1600``."""
     prev = F.date_sub(local_date(F.col(at), NEW_YORK), 1)
     return df.withColumn("label", F.concat(F.date_format(prev, "yyyyMMdd"), F.lit(" 1600")))
+
+
+# Reference SQL (DuckDB) over the landed tables.
+PRIOR_CLOSE_LABEL_SQL = """
+SELECT DISTINCT response_id,
+       strftime(CAST(timezone('America/New_York', fetched_at) AS DATE) - INTERVAL 1 DAY, '%Y%m%d') || ' 1600' AS label
+FROM api_responses
+"""
+
+SESSION_HOURS_LOOKUP_SQL = """
+SELECT DISTINCT r.response_id, 'QUOTE' AS service_name, h.start_time AS open_time, h.end_time AS close_time
+FROM api_responses r LEFT JOIN service_hours h ON h.service_name = 'QUOTE'
+WHERE r.dataset = 'bars'
+"""
+
+SESSION_CUTOFF_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, timezone('America/New_York', fetched_at) AS t FROM api_responses WHERE dataset = 'bars'
+), c AS (
+  SELECT r.*, CAST(r.t AS DATE) + CAST(h.end_time AS TIME) AS close_today
+  FROM r LEFT JOIN service_hours h ON h.service_name = 'QUOTE'
+)
+SELECT response_id,
+       epoch_ms(timezone('America/New_York',
+         CASE WHEN t >= close_today THEN close_today ELSE close_today - INTERVAL 1 DAY END)) AS cutoff_ms
+FROM c
+"""
+
+WEEKLY_CUTOFF_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, CAST(timezone('UTC', fetched_at) - INTERVAL 5 HOUR AS DATE) AS d
+  FROM api_responses WHERE dataset = 'bars'
+), c AS (
+  SELECT r.response_id,
+         CASE WHEN isodow(d) = 5 THEN d ELSE d - CAST(6 + isodow(d) AS INTEGER) END AS cutoff_day,
+         h.end_time
+  FROM r LEFT JOIN service_hours h ON h.service_name = 'QUOTE'
+)
+SELECT response_id, epoch_ms(cutoff_day + CAST(end_time AS TIME) + INTERVAL 5 HOUR) AS cutoff_ms
+FROM c
+"""
