@@ -306,3 +306,166 @@ def symbol_master(nasdaq_supplies: DataFrame, other_supplies: DataFrame, landing
         load_instant(F.col("last_day")).alias("updated"),
         "last_day",
     )
+
+
+# Reference SQL (DuckDB) for the listing chain over the landed line table.
+LISTING_RECORDS_SQL = r"""
+WITH clean AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM listing_files
+), pf AS (
+  SELECT file_name, max(CASE WHEN line_no = 1 THEN text END) AS header_text,
+         max(CASE WHEN line_no > 1 AND text <> '' THEN line_no END) AS last_line
+  FROM clean GROUP BY file_name
+)
+SELECT c.file_name, c.line_no,
+       split_part(string_split(c.file_name, '/')[-1], '_', 1) AS directory,
+       TRY_CAST(string_split(c.file_name, '/')[-2] AS DATE) AS landing_date,
+       string_split(c.text, '|') AS fields,
+       string_split(pf.header_text, '|') AS header,
+       CAST(len(string_split(pf.header_text, '|')) AS INTEGER) AS header_fields,
+       len(string_split(c.text, '|')) = len(string_split(pf.header_text, '|')) AS arity_ok
+FROM clean c JOIN pf USING (file_name)
+WHERE c.line_no > 1 AND c.text <> '' AND c.line_no < pf.last_line
+"""
+
+LISTING_FILE_SCAN_SQL = f"""
+SELECT file_name, line_no, directory, landing_date, fields, header_fields, arity_ok FROM ({LISTING_RECORDS_SQL}) r
+"""
+
+CONFORMED_SQL = f"""
+SELECT *,
+  CASE WHEN NOT arity_ok THEN 'arity'
+       ELSE coalesce(
+         list_filter(list_transform(range(1, len(header) + 1), lambda i:
+           CASE WHEN length(fields[i]) > CASE
+               WHEN header[i] IN ('Symbol', 'NASDAQ Symbol', 'MPID', 'Fund Symbol', 'ACT Symbol', 'CQS Symbol') THEN 14
+               WHEN header[i] IN ('Security Name', 'Name', 'Location', 'Phone Number', 'Fund Name', 'Fund Family Name',
+                                  'Pricing Agent') THEN 255
+               WHEN header[i] = 'Type' THEN 2
+               WHEN header[i] = 'Round Lot Size' THEN NULL
+               ELSE 1 END
+           THEN 'width:' || header[i] END), lambda x: x IS NOT NULL)[1],
+         CASE WHEN list_position(header, 'Round Lot Size') > 0
+                   AND fields[list_position(header, 'Round Lot Size')] <> ''
+                   AND TRY_CAST(fields[list_position(header, 'Round Lot Size')] AS DOUBLE) IS NULL
+              THEN 'type:Round Lot Size' END)
+  END AS reason,
+  CASE WHEN arity_ok THEN fields[list_position(header, CASE directory WHEN 'nasdaqlisted' THEN 'Symbol'
+       WHEN 'otherlisted' THEN 'NASDAQ Symbol' WHEN 'mpidlist' THEN 'MPID' WHEN 'mfundslist' THEN 'Fund Symbol' END)]
+  END AS key
+FROM ({LISTING_RECORDS_SQL}) r
+"""
+
+CONFORM_SCHEMA_SQL = f"SELECT file_name, line_no, directory, key, reason FROM ({CONFORMED_SQL}) c"
+
+KEPT_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY directory, landing_date, key ORDER BY file_name, line_no) AS occurrence
+  FROM ({CONFORMED_SQL}) c WHERE reason IS NULL)
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT directory, landing_date, key, file_name, line_no, fields FROM ({KEPT_RECORDS_SQL}) k WHERE occurrence = 1
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+SELECT directory, landing_date, key, file_name, line_no, CAST(occurrence AS INTEGER) AS occurrence
+FROM ({KEPT_RECORDS_SQL}) k WHERE occurrence > 1
+"""
+
+NASDAQ_SUPPLIES_SQL = f"""
+SELECT key, landing_date,
+       fields[list_position(header, 'Symbol')] AS symbol,
+       fields[list_position(header, 'Security Name')] AS security_name,
+       fields[list_position(header, 'Market Category')] AS market_category,
+       fields[list_position(header, 'Test Issue')] AS test_issue,
+       fields[list_position(header, 'Financial Status')] AS financial_status,
+       TRY_CAST(fields[list_position(header, 'Round Lot Size')] AS DOUBLE) AS round_lot_size,
+       fields[list_position(header, 'ETF')] AS etf,
+       fields[list_position(header, 'NextShares')] AS next_shares
+FROM ({KEPT_RECORDS_SQL}) k WHERE occurrence = 1 AND directory = 'nasdaqlisted'
+"""
+
+OTHER_SUPPLIES_SQL = f"""
+SELECT key, landing_date,
+       fields[list_position(header, 'CQS Symbol')] AS cqs_symbol,
+       fields[list_position(header, 'NASDAQ Symbol')] AS nasdaq_symbol,
+       fields[list_position(header, 'Security Name')] AS security_name,
+       fields[list_position(header, 'Exchange')] AS exchange,
+       fields[list_position(header, 'Test Issue')] AS test_issue,
+       TRY_CAST(fields[list_position(header, 'Round Lot Size')] AS DOUBLE) AS round_lot_size,
+       fields[list_position(header, 'ETF')] AS etf
+FROM ({KEPT_RECORDS_SQL}) k WHERE occurrence = 1 AND directory = 'otherlisted'
+"""
+
+UPSERT_BY_KEY_SQL = f"""
+SELECT symbol, security_name, market_category, test_issue, financial_status, round_lot_size, etf, next_shares,
+       timezone('America/New_York', CAST(first_day AS TIMESTAMP) + INTERVAL 6 HOUR) AS added,
+       timezone('America/New_York', CAST(last_day AS TIMESTAMP) + INTERVAL 6 HOUR) AS updated
+FROM (
+  SELECT *, min(landing_date) OVER (PARTITION BY key) AS first_day, max(landing_date) OVER (PARTITION BY key) AS last_day
+  FROM ({NASDAQ_SUPPLIES_SQL}) s)
+WHERE landing_date = last_day
+"""
+
+# Per load day, the raw rows current and supplied within that day's window (Friday..Monday on a Monday).
+_DAILY_ACTIVE_SQL = f"""
+WITH days AS (SELECT DISTINCT landing_date AS day FROM ({LISTING_RECORDS_SQL}) r WHERE landing_date IS NOT NULL),
+n AS (
+  SELECT d.day, s.* FROM ({NASDAQ_SUPPLIES_SQL}) s JOIN days d
+    ON s.landing_date <= d.day AND s.landing_date >= CASE WHEN isodow(d.day) = 1 THEN d.day - 3 ELSE d.day END
+), o AS (
+  SELECT d.day, s.* FROM ({OTHER_SUPPLIES_SQL}) s JOIN days d
+    ON s.landing_date <= d.day AND s.landing_date >= CASE WHEN isodow(d.day) = 1 THEN d.day - 3 ELSE d.day END
+), nc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY day, key ORDER BY landing_date DESC) AS rk FROM n) WHERE rk = 1
+), oc AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY day, key ORDER BY landing_date DESC) AS rk FROM o) WHERE rk = 1
+)
+SELECT day, 'other' AS source, cqs_symbol AS symbol, nasdaq_symbol, etf, round_lot_size, exchange AS market, test_issue,
+       security_name
+FROM oc WHERE test_issue = 'N'
+UNION ALL
+SELECT day, 'nasdaq', symbol, NULL, etf, round_lot_size, market_category, test_issue, security_name
+FROM nc WHERE test_issue = 'N'
+"""
+
+SYMBOL_MASTER_SQL = f"""
+WITH a AS (
+  SELECT day, source, symbol, CASE WHEN source = 'nasdaq' THEN symbol ELSE nasdaq_symbol END AS nasdaq_symbol,
+         etf, round_lot_size, market, test_issue, security_name
+  FROM ({_DAILY_ACTIVE_SQL}) d),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, symbol ORDER BY CASE source WHEN 'other' THEN 0 ELSE 1 END,
+                                 nasdaq_symbol ASC NULLS LAST) AS rk FROM a) WHERE rk = 1
+), m AS (
+  SELECT *, min(day) OVER (PARTITION BY symbol) AS first_day, max(day) OVER (PARTITION BY symbol) AS last_day FROM w
+)
+SELECT symbol, nasdaq_symbol, security_name, market, test_issue, etf, round_lot_size,
+       CASE WHEN source = 'nasdaq' THEN symbol ELSE replace(symbol, '.', '/') END AS symbol_primary,
+       CASE WHEN source = 'nasdaq' THEN symbol
+            ELSE replace(replace(replace(symbol, '.WS', ' WAR'), '.U', ' U'), 'p', ' PR') END AS symbol_alt,
+       timezone('America/New_York', CAST(first_day AS TIMESTAMP) + INTERVAL 6 HOUR) AS added,
+       timezone('America/New_York', CAST(last_day AS TIMESTAMP) + INTERVAL 6 HOUR) AS updated
+FROM m WHERE day = last_day
+"""
+
+# Active listings of the Monday 2024-01-22 load: rows last supplied since Friday 2024-01-19.
+ACTIVE_LISTINGS_SQL = f"""
+SELECT source, symbol, nasdaq_symbol, etf, round_lot_size, market, test_issue, security_name
+FROM ({_DAILY_ACTIVE_SQL}) a WHERE day = DATE '2024-01-22'
+"""
+
+SYMBOL_CROSSWALK_SQL = f"""
+SELECT DISTINCT source, symbol,
+       CASE WHEN source = 'nasdaq' THEN symbol ELSE replace(symbol, '.', '/') END AS symbol_primary,
+       CASE WHEN source = 'nasdaq' THEN symbol
+            ELSE replace(replace(replace(symbol, '.WS', ' WAR'), '.U', ' U'), 'p', ' PR') END AS symbol_alt
+FROM (
+  SELECT 'nasdaq' AS source, fields[list_position(header, 'Symbol')] AS symbol
+  FROM ({LISTING_RECORDS_SQL}) r WHERE directory = 'nasdaqlisted' AND arity_ok
+  UNION ALL
+  SELECT 'other', fields[list_position(header, 'CQS Symbol')]
+  FROM ({LISTING_RECORDS_SQL}) r WHERE directory = 'otherlisted' AND arity_ok)
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.sources.holiday_pages import HOLIDAY_CALENDAR_SQL
+
 from marketlake.functions.times import (
     FIXED_EASTERN, NEW_YORK, local_date, wall_clock, wall_clock_to_epoch_ms,
 )
@@ -126,3 +128,14 @@ WITH r AS (
 SELECT response_id, epoch_ms(cutoff_day + CAST(end_time AS TIME) + INTERVAL 5 HOUR) AS cutoff_ms
 FROM c
 """
+
+HOLIDAY_GATE_SQL_TEMPLATE = """
+WITH cal AS ({calendar}), runs AS (
+  SELECT run_id, CAST(timezone('America/New_York', min(fetched_at)) AS DATE) AS run_date
+  FROM api_responses GROUP BY run_id
+)
+SELECT run_id, run_date, cal.closed_date IS NULL AS kept
+FROM runs LEFT JOIN cal ON cal.closed_date = runs.run_date
+"""
+
+HOLIDAY_GATE_SQL = HOLIDAY_GATE_SQL_TEMPLATE.format(calendar=HOLIDAY_CALENDAR_SQL)

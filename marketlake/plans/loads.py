@@ -21,6 +21,7 @@ from marketlake.operators import runs as RUNS
 from marketlake.functions.times import epoch_ms_to_wall_clock
 from marketlake.operators.sessions import open_market_responses
 from marketlake.plans.sinks import append_facts, write_by_run, write_table
+from marketlake.sources.holiday_pages import HOLIDAY_CALENDAR_SQL
 
 MOVERS_COLUMNS = ["run_id", "response_id", "position", "index_symbol", "symbol", "description", "direction",
                   "change", "last", "total_volume", "date_added"]
@@ -33,8 +34,11 @@ BAR_LOAD_COLUMNS = ["symbol", "frequency", "datetime", "open", "high", "low", "c
 
 
 def gated(responses: DataFrame, calendar: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
-    """Responses of the given datasets from runs that were not on a closed day."""
-    return open_market_responses(responses.where(F.col("dataset").isin(*datasets)), calendar)
+    """Responses of the given datasets from runs that were not on a closed day.
+
+    A run's date comes from its earliest response of any dataset; that aggregate reads two columns.
+    """
+    return open_market_responses(responses, calendar).where(F.col("dataset").isin(*datasets))
 
 
 def movers_rows(responses: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -128,3 +132,33 @@ def run_price_history_load(responses: DataFrame, calendar: DataFrame, stored: Da
     append_facts(facts, warehouse, "bars", partition_by=("frequency", "bar_date"))
     record_runs(responses, calendar, ("bars",), warehouse)
     return rows
+
+
+# Reference SQL (DuckDB) for the movers load; ``{calendar}`` is the holiday calendar statement.
+MOVERS_LOAD_SQL_TEMPLATE = """
+WITH cal AS ({calendar}),
+runs AS (SELECT run_id, CAST(timezone('America/New_York', min(fetched_at)) AS DATE) AS run_date
+         FROM api_responses GROUP BY run_id),
+open_runs AS (SELECT run_id FROM runs WHERE run_date NOT IN (SELECT closed_date FROM cal)),
+r AS (SELECT DISTINCT ON (response_id) * FROM ({triaged}) t
+      WHERE dataset = 'movers' AND outcome = 'accept' AND run_id IN (SELECT run_id FROM open_runs)),
+m AS (SELECT r.run_id, r.response_id, r.symbol AS index_symbol, r.fetched_at, i AS position,
+             json_extract(r.body, '$[' || i || ']') AS m
+      FROM r, range(CAST(json_array_length(r.body) AS BIGINT)) t(i)),
+f AS (SELECT run_id, response_id, CAST(position AS INTEGER) AS position, index_symbol,
+             json_extract_string(m, '$.symbol') AS symbol, json_extract_string(m, '$.description') AS description,
+             json_extract_string(m, '$.direction') AS direction,
+             TRY_CAST(json_extract_string(m, '$.change') AS DOUBLE) AS change,
+             TRY_CAST(json_extract_string(m, '$.last') AS DOUBLE) AS last,
+             TRY_CAST(json_extract_string(m, '$.totalVolume') AS BIGINT) AS total_volume, fetched_at
+      FROM m)
+SELECT run_id, response_id, position, index_symbol,
+       CASE WHEN symbol IN (' ', 'Null', 'NULL', '') THEN NULL ELSE symbol END AS symbol,
+       CASE WHEN description IN (' ', 'Null', 'NULL', '') THEN NULL ELSE description END AS description,
+       CASE WHEN direction IN ('up', 'down') THEN upper(direction)
+            WHEN direction IN (' ', 'Null', 'NULL', '') THEN NULL ELSE direction END AS direction,
+       change, last, total_volume, fetched_at AS date_added
+FROM f
+"""
+
+MOVERS_LOAD_SQL = MOVERS_LOAD_SQL_TEMPLATE.format(calendar=HOLIDAY_CALENDAR_SQL, triaged=R.TRIAGED_RESPONSES_SQL)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import date_literal
 from marketlake.operators import membership as M
+from marketlake.operators.listings import SYMBOL_MASTER_SQL
+from marketlake.plans.loads import MOVERS_LOAD_SQL
 from marketlake.plans.sinks import replace_snapshot
 
 SNAPSHOT_COLUMNS = ["symbol_primary", "symbol", "symbol_alt", "asset_type", "security_name", "sector", "industry",
@@ -44,3 +46,59 @@ def run_membership(inputs: MembershipInputs, calendar: DataFrame, warehouse: str
     table = inputs.table()
     replace_snapshot(table.drop("added"), warehouse, "membership", "symbol_primary", inputs.as_of.date())
     return table
+
+
+# Reference SQL (DuckDB) for the snapshot at Monday 2024-01-22 12:00: master and lists fresh since
+# Friday 2024-01-19 00:00, movers since Thursday 2024-01-18 00:00. ``{master}`` and ``{movers}`` are the
+# symbol master and movers load statements.
+MEMBERSHIP_TABLE_SQL_TEMPLATE = """
+WITH fm AS (SELECT * FROM ({master}) m WHERE timezone('America/New_York', updated) >= TIMESTAMP '2024-01-19 00:00:00'),
+mv AS (SELECT * FROM ({movers}) v WHERE timezone('America/New_York', date_added) >= TIMESTAMP '2024-01-18 00:00:00'),
+cand AS (
+  SELECT list_name, symbol, description, updated, sector, industry, sub_industry
+  FROM scan_lists WHERE updated >= TIMESTAMP '2024-01-19 00:00:00'
+  UNION ALL
+  SELECT 'Movers', symbol, description, NULL, NULL, NULL, NULL FROM mv),
+c AS (
+  SELECT *, list_position(['Dji', 'Nasd100', 'Optionable', 'PennyOptions', 'Russell', 'Sp400', 'Sp500',
+                           'WeeklyOptions', 'Movers', 'Sectors'], list_name) AS rank
+  FROM cand WHERE symbol IS NOT NULL AND NOT starts_with(symbol, '/')),
+c2 AS (SELECT * FROM c WHERE rank > 0),
+mrow AS (SELECT DISTINCT ON (symbol_primary) symbol_primary, symbol, symbol_alt, security_name
+         FROM fm ORDER BY symbol_primary, symbol),
+first_list AS (
+  SELECT symbol, min(rank) AS rank FROM c2 WHERE symbol NOT IN (SELECT symbol_primary FROM fm) GROUP BY symbol),
+off AS (
+  SELECT f.symbol AS symbol_primary, replace(f.symbol, '/', '.') AS symbol,
+         replace(replace(replace(f.symbol, '/WS', ' WAR'), '/U', ' U'), 'p', ' PR') AS symbol_alt,
+         (SELECT min(c2.description) FROM c2 WHERE c2.symbol = f.symbol AND c2.rank = f.rank) AS security_name
+  FROM first_list f),
+u AS (SELECT * FROM mrow UNION ALL SELECT * FROM off),
+sec AS (
+  SELECT symbol, sector, industry, sub_industry FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated DESC, sector ASC NULLS LAST,
+                                 industry ASC NULLS LAST, sub_industry ASC NULLS LAST) AS rn
+    FROM c2 WHERE list_name = 'Sectors') WHERE rn = 1),
+fl AS (
+  SELECT symbol,
+    max(CASE WHEN list_name = 'Dji' THEN 1 ELSE 0 END) AS dji,
+    max(CASE WHEN list_name = 'Nasd100' THEN 1 ELSE 0 END) AS nasd100,
+    max(CASE WHEN list_name = 'Optionable' THEN 1 ELSE 0 END) AS optionable,
+    max(CASE WHEN list_name = 'PennyOptions' THEN 1 ELSE 0 END) AS penny_options,
+    max(CASE WHEN list_name = 'Russell' THEN 1 ELSE 0 END) AS russell,
+    max(CASE WHEN list_name = 'Sp400' THEN 1 ELSE 0 END) AS sp400,
+    max(CASE WHEN list_name = 'Sp500' THEN 1 ELSE 0 END) AS sp500,
+    max(CASE WHEN list_name = 'WeeklyOptions' THEN 1 ELSE 0 END) AS weekly_options,
+    max(CASE WHEN list_name = 'Movers' THEN 1 ELSE 0 END) AS movers,
+    max(CASE WHEN list_name = 'Sectors' THEN 1 ELSE 0 END) AS sectors
+  FROM c2 GROUP BY symbol)
+SELECT u.symbol_primary, u.symbol, u.symbol_alt, 'EQUITY' AS asset_type, u.security_name,
+       sec.sector, sec.industry, sec.sub_industry,
+       coalesce(dji, 0) AS dji, coalesce(nasd100, 0) AS nasd100, coalesce(optionable, 0) AS optionable,
+       coalesce(penny_options, 0) AS penny_options, coalesce(russell, 0) AS russell, coalesce(sp400, 0) AS sp400,
+       coalesce(sp500, 0) AS sp500, coalesce(weekly_options, 0) AS weekly_options, coalesce(movers, 0) AS movers,
+       coalesce(sectors, 0) AS sectors, DATE '2024-01-22' AS added
+FROM u LEFT JOIN sec ON sec.symbol = u.symbol_primary LEFT JOIN fl ON fl.symbol = u.symbol_primary
+"""
+
+MEMBERSHIP_TABLE_SQL = MEMBERSHIP_TABLE_SQL_TEMPLATE.format(master=SYMBOL_MASTER_SQL, movers=MOVERS_LOAD_SQL)

@@ -47,3 +47,26 @@ def holiday_calendar(pages: DataFrame) -> DataFrame:
         .agg(F.min_by("status", F.struct("page_id", "row_pos")).alias("status"))
     )
     return first.where(F.col("status") == "Closed").select(F.col("day").alias("closed_date"))
+
+
+# Reference SQL (DuckDB): closed dates from the landed holiday pages.
+HOLIDAY_CALENDAR_SQL = r"""
+WITH t AS (
+  SELECT page_id,
+         regexp_extract(regexp_extract(html, '(?is)<table[^>]*\bclass\s*=\s*["'']?[^"''>]*\bdataTable\b[^>]*>(.*?)</table>', 1),
+                        '(?is)<tbody[^>]*>(.*?)</tbody>', 1) AS tbody
+  FROM holiday_pages
+), r AS (
+  SELECT page_id, x.tr, x.pos FROM t, unnest(regexp_extract_all(tbody, '(?is)<tr[^>]*>(.*?)</tr>', 1)) WITH ORDINALITY AS x(tr, pos)
+), c AS (
+  SELECT page_id, pos, regexp_extract_all(tr, '(?is)<td[^>]*>(.*?)</td>', 1) AS cells FROM r
+), v AS (
+  SELECT page_id, pos,
+         try_strptime(regexp_replace(trim(regexp_replace(regexp_replace(cells[1], '<[^>]*>', '', 'g'), '&nbsp;|&#160;', ' ', 'gi'), E' \t\n\r'), '\s+', ' ', 'g'), '%B %-d, %Y') AS day,
+         trim(regexp_replace(regexp_replace(cells[3], '<[^>]*>', '', 'g'), '&nbsp;|&#160;', ' ', 'gi'), E' \t\n\r') AS status
+  FROM c
+)
+SELECT CAST(day AS DATE) AS closed_date FROM (
+  SELECT day, arg_min(status, (page_id, pos)) AS status FROM v WHERE day IS NOT NULL GROUP BY day)
+WHERE status = 'Closed'
+"""

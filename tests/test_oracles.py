@@ -5,7 +5,10 @@ import os
 import pytest
 
 from marketlake import jobs
-from marketlake.operators import bars, earnings, feed, flatten, membership, responses, sessions
+from marketlake.operators import bars, earnings, feed, flatten, listings, membership, responses, sessions
+from marketlake.plans import loads
+from marketlake.plans import membership as membership_plan
+from marketlake.sources import holiday_pages
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -29,6 +32,18 @@ CASES = {
     "text_normalize": (jobs.text_normalize, flatten.TEXT_NORMALIZE_SQL),
     "quote_flatten": (jobs.quote_flatten, flatten.QUOTE_FLATTEN_SQL),
     "fundamentals_flatten": (jobs.fundamentals_flatten, flatten.FUNDAMENTALS_FLATTEN_SQL),
+    "holiday_calendar": (jobs.holiday_calendar, holiday_pages.HOLIDAY_CALENDAR_SQL),
+    "holiday_gate": (jobs.holiday_gate, sessions.HOLIDAY_GATE_SQL),
+    "listing_file_scan": (jobs.listing_file_scan, listings.LISTING_FILE_SCAN_SQL),
+    "conform_schema": (jobs.conform_schema, listings.CONFORM_SCHEMA_SQL),
+    "dedup_keep_first": (jobs.dedup_keep_first, listings.DEDUP_KEEP_FIRST_SQL),
+    "duplicate_report": (jobs.duplicate_report, listings.DUPLICATE_REPORT_SQL),
+    "upsert_by_key": (jobs.upsert_by_key, listings.UPSERT_BY_KEY_SQL),
+    "symbol_master": (jobs.symbol_master, listings.SYMBOL_MASTER_SQL),
+    "active_listings": (jobs.active_listings, listings.ACTIVE_LISTINGS_SQL),
+    "symbol_crosswalk": (jobs.symbol_crosswalk, listings.SYMBOL_CROSSWALK_SQL),
+    "movers_load": (jobs.movers_load, loads.MOVERS_LOAD_SQL),
+    "membership_table": (jobs.membership_table, membership_plan.MEMBERSHIP_TABLE_SQL),
 }
 
 
