@@ -1,7 +1,8 @@
 """Global 1-based positions without a single-partition window.
 
 Rows are range-partitioned on the sort key, numbered inside each range, and shifted by the row
-count of all earlier ranges. Only the per-range counts (one row per partition, a bound set by the
+count of all earlier ranges. The range-partitioned rows are checkpointed once (when a shared folder
+is configured) so the count branch and the numbering branch read the same rows in the same ranges. Only the per-range counts (one row per partition, a bound set by the
 partition count) go through an unpartitioned window and a broadcast.
 """
 
@@ -10,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import materialize
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` (ties broken arbitrarily)."""
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",

@@ -138,25 +138,50 @@ def typed_supplies(kept: DataFrame, directory: str) -> DataFrame:
     return kept.where(F.col("directory") == directory).select("key", "landing_date", *typed_columns(directory))
 
 
+# Exchange directories merged into the symbol master, with their source label.
+LISTING_SOURCES = {"otherlisted": "other", "nasdaqlisted": "nasdaq"}
+
+
+def listing_supplies(kept: DataFrame) -> DataFrame:
+    """Kept Nasdaq and other-exchange records under one set of column names, in one pass.
+
+    Nasdaq rows: ``symbol`` = Symbol, no ``nasdaq_symbol``, ``market`` = Market Category. Other-exchange
+    rows: ``symbol`` = CQS Symbol, ``nasdaq_symbol`` = NASDAQ Symbol, ``market`` = Exchange.
+    """
+    nasdaq = F.col("directory") == "nasdaqlisted"
+    return kept.where(F.col("directory").isin(*LISTING_SOURCES)).select(
+        "directory", "key", "landing_date",
+        F.when(nasdaq, F.lit("nasdaq")).otherwise(F.lit("other")).alias("source"),
+        F.when(nasdaq, field("Symbol")).otherwise(field("CQS Symbol")).alias("symbol"),
+        F.when(~nasdaq, field("NASDAQ Symbol")).alias("nasdaq_symbol"),
+        field("ETF").alias("etf"),
+        field("Round Lot Size").try_cast("double").alias("round_lot_size"),
+        F.when(nasdaq, field("Market Category")).otherwise(field("Exchange")).alias("market"),
+        field("Test Issue").alias("test_issue"),
+        field("Security Name").alias("security_name"),
+    )
+
+
 def load_instant(day: Column) -> Column:
     """Load instant of a landing day: that day at 06:00 New York."""
     return wall_clock_to_instant(F.timestamp_add("HOUR", F.lit(LOAD_HOUR), F.to_timestamp_ntz(day)))
 
 
-def replay_upserts(supplies: DataFrame, up_to: dt.date | None = None) -> DataFrame:
+def replay_upserts(supplies: DataFrame, up_to: dt.date | None = None, keys: tuple[str, ...] = ("key",)) -> DataFrame:
     """The raw dimension after upserting every landing day (up to ``up_to``) in date order.
 
-    Returns the typed columns, ``added``/``updated`` instants and ``first_day``/``last_day`` dates.
+    Returns ``keys``, the typed columns, ``added``/``updated`` instants and ``first_day``/``last_day``.
     """
     if up_to is not None:
         supplies = supplies.where(F.col("landing_date") <= date_literal(up_to))
-    values = [c for c in supplies.columns if c not in ("key", "landing_date")]
-    dim = supplies.groupBy("key").agg(
+    values = [c for c in supplies.columns if c not in (*keys, "landing_date")]
+    dim = supplies.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "landing_date").alias("v"),
         F.min("landing_date").alias("first_day"),
         F.max("landing_date").alias("last_day"),
     )
     return dim.select(
+        *[k for k in keys if k != "key"],
         "v.*",
         load_instant(F.col("first_day")).alias("added"),
         load_instant(F.col("last_day")).alias("updated"),
@@ -186,35 +211,15 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, stamp: Col
     return j.select(*out)
 
 
-def _harmonise(nasdaq: DataFrame, other: DataFrame) -> DataFrame:
-    """Nasdaq and other-exchange rows under one set of column names, with a source rank (other first)."""
-    n = nasdaq.select(
-        F.lit("nasdaq").alias("source"),
-        F.col("symbol"),
-        F.lit(None).cast("string").alias("nasdaq_symbol"),
-        "etf", "round_lot_size",
-        F.col("market_category").alias("market"),
-        "test_issue", "security_name",
-        *[c for c in ("first_day", "last_day", "day") if c in nasdaq.columns],
-    )
-    o = other.select(
-        F.lit("other").alias("source"),
-        F.col("cqs_symbol").alias("symbol"),
-        F.col("nasdaq_symbol"),
-        "etf", "round_lot_size",
-        F.col("exchange").alias("market"),
-        "test_issue", "security_name",
-        *[c for c in ("first_day", "last_day", "day") if c in other.columns],
-    )
-    return o.unionByName(n)
-
+def active_listings(supplies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Non-test rows of both raw dimensions last supplied today (on a Monday, since Friday).
 
-def active_listings(nasdaq_dim: DataFrame, other_dim: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Non-test rows of both raw dimensions last supplied today (on a Monday, since Friday)."""
+    ``supplies`` are :func:`listing_supplies` rows; both dimensions are replayed in one aggregate.
+    """
     today = as_of.date()
     start = today - dt.timedelta(days=3 if today.weekday() == 0 else 0)
-    rows = _harmonise(nasdaq_dim, other_dim)
-    return rows.where((F.col("test_issue") == "N") & (F.col("last_day") >= date_literal(start))).select(
+    dims = replay_upserts(supplies, today, keys=("directory", "key"))
+    return dims.where((F.col("test_issue") == "N") & (F.col("last_day") >= date_literal(start))).select(
         "source", "symbol", "nasdaq_symbol", "etf", "round_lot_size", "market", "test_issue", "security_name")
 
 
@@ -262,37 +267,35 @@ def symbol_crosswalk(records: DataFrame) -> DataFrame:
     return with_spellings(nasdaq.unionByName(other).distinct())
 
 
-def daily_active_supplies(supplies: DataFrame, landing_days: DataFrame) -> DataFrame:
+def daily_active_supplies(supplies: DataFrame, landing_days: DataFrame,
+                          keys: tuple[str, ...] = ("directory", "key")) -> DataFrame:
     """Per load day D and key, the row current in the raw dimension if it was supplied in D's window.
 
     A row supplied on day s is current on the load days D >= s whose window (D, or Friday to Monday)
     still reaches s, so each row meets at most four candidate days; an equi-join on the candidate day
     replaces a range join.
     """
-    values = [c for c in supplies.columns if c not in ("key", "landing_date")]
+    values = [c for c in supplies.columns if c not in (*keys, "landing_date")]
     candidates = supplies.select(
         "*", F.explode(F.sequence(F.col("landing_date"), F.date_add("landing_date", 3))).alias("day"))
     days = landing_days.select(F.col("landing_date").alias("day")).distinct()
     in_window = candidates.join(days, "day").where(window_start_date(F.col("day")) <= F.col("landing_date"))
-    current = in_window.groupBy("day", "key").agg(F.max_by(F.struct(*values), "landing_date").alias("v"))
-    return current.select("day", "key", "v.*")
+    current = in_window.groupBy("day", *keys).agg(F.max_by(F.struct(*values), "landing_date").alias("v"))
+    return current.select("day", *keys, "v.*")
 
 
-def symbol_master(nasdaq_supplies: DataFrame, other_supplies: DataFrame, landing_days: DataFrame,
-                  up_to: dt.date | None = None) -> DataFrame:
+def symbol_master(supplies: DataFrame, landing_days: DataFrame, up_to: dt.date | None = None) -> DataFrame:
     """The merged symbol master after every load day in date order.
 
-    Each day upserts the master with that day's active listings (other exchange wins a clash);
-    ``added`` is the first load instant supplying a symbol and ``updated`` the last.
+    ``supplies`` are :func:`listing_supplies` rows of both directories. Each day upserts the master
+    with that day's active listings (other exchange wins a clash); ``added`` is the first load
+    instant supplying a symbol and ``updated`` the last.
     """
     if up_to is not None:
-        nasdaq_supplies = nasdaq_supplies.where(F.col("landing_date") <= date_literal(up_to))
-        other_supplies = other_supplies.where(F.col("landing_date") <= date_literal(up_to))
+        supplies = supplies.where(F.col("landing_date") <= date_literal(up_to))
         landing_days = landing_days.where(F.col("landing_date") <= date_literal(up_to))
-    nasdaq = daily_active_supplies(nasdaq_supplies, landing_days)
-    other = daily_active_supplies(other_supplies, landing_days)
-    active = _harmonise(nasdaq, other).where(F.col("test_issue") == "N")
-    per_day = listing_union(active, extra_group=("day",))
+    active = daily_active_supplies(supplies, landing_days).where(F.col("test_issue") == "N")
+    per_day = listing_union(active.drop("directory", "key"), extra_group=("day",))
     cols = ["nasdaq_symbol", "security_name", "market", "test_issue", "etf", "round_lot_size",
             "symbol_primary", "symbol_alt"]
     master = per_day.groupBy("symbol").agg(
@@ -307,7 +310,6 @@ def symbol_master(nasdaq_supplies: DataFrame, other_supplies: DataFrame, landing
         "last_day",
     )
 
-
 # Reference SQL (DuckDB) for the listing chain over the landed line table.
 LISTING_RECORDS_SQL = r"""
 WITH clean AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import listings as L
 from marketlake.plans.sinks import write_table
-from marketlake.sources.listing_files import listing_file_scan
+from marketlake.sources.listing_files import landing_days, listing_file_scan
 
 RAW_DIMENSIONS = {
     "nasdaqlisted": "raw_nasdaq_listed",
@@ -36,7 +36,9 @@ class ListingLoad:
             records = records.where(F.col("landing_date") <= F.lit(up_to))
         conformed = L.conform_schema(records)
         kept = L.dedup_keep_first(L.accepted(conformed))
-        days = records.select("landing_date").where(F.col("landing_date").isNotNull()).distinct()
+        days = landing_days(lines)
+        if up_to is not None:
+            days = days.where(F.col("landing_date") <= F.lit(up_to))
         return cls(records, conformed, kept, days)
 
     def supplies(self, directory: str) -> DataFrame:
@@ -45,11 +47,14 @@ class ListingLoad:
     def dimension(self, directory: str) -> DataFrame:
         return L.replay_upserts(self.supplies(directory))
 
+    def listing_supplies(self) -> DataFrame:
+        return L.listing_supplies(self.kept)
+
     def master(self) -> DataFrame:
-        return L.symbol_master(self.supplies("nasdaqlisted"), self.supplies("otherlisted"), self.landing_days)
+        return L.symbol_master(self.listing_supplies(), self.landing_days)
 
     def active(self, as_of: dt.datetime) -> DataFrame:
-        return L.active_listings(self.dimension("nasdaqlisted"), self.dimension("otherlisted"), as_of)
+        return L.active_listings(self.listing_supplies(), as_of)
 
     def duplicates(self) -> DataFrame:
         return L.duplicate_report(L.accepted(self.conformed))

@@ -21,3 +21,18 @@ def run_folder(spark: SparkSession, job: str) -> str | None:
     """A fresh folder for one job run under the shared folder (never a machine-local temp folder)."""
     root = shared_folder(spark)
     return f"{root}/marketlake/{job}-{uuid.uuid4().hex}" if root else None
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, when one is configured.
+
+    Used where one result feeds two branches of a plan (so it is computed once) or where row
+    placement must stay fixed between them. Without a shared folder the frame is returned as is.
+    """
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if folder is None:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -33,6 +33,17 @@ def _split_fields(line: F.Column) -> F.Column:
     return F.split(line, r"\|", -1)
 
 
+def landing_date(file_name: F.Column) -> F.Column:
+    """The landing date: the folder that holds the file."""
+    return F.try_to_date(F.split_part(file_name, F.lit("/"), F.lit(-2)))
+
+
+def landing_days(lines: DataFrame) -> DataFrame:
+    """Distinct landing dates of the landed files (reads only ``file_name``)."""
+    return lines.select(landing_date(F.col("file_name")).alias("landing_date")).where(
+        F.col("landing_date").isNotNull()).distinct()
+
+
 def listing_file_scan(lines: DataFrame) -> DataFrame:
     """One record per data line of each landed file.
 
@@ -61,7 +72,7 @@ def listing_file_scan(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         F.substring_index(segment, "_", 1).alias("directory"),
-        F.try_to_date(F.split_part("file_name", F.lit("/"), F.lit(-2))).alias("landing_date"),
+        landing_date(F.col("file_name")).alias("landing_date"),
         fields.alias("fields"),
         header.alias("header"),
         F.size(header).alias("header_fields"),
