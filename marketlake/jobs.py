@@ -351,7 +351,7 @@ def append_facts(spark: SparkSession, tables_dir: str, target: str = "bars") ->
     check_fact_target(target)
     landed = Landed(spark, tables_dir)
     candles = FL.candle_flatten(landed.accepted("bars"))
-    loaded = candles.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at"))
+    loaded = landed.responses.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at"))
     new_rows = candles.join(loaded, "run_id").withColumn("load_id", F.col("run_id"))
     return appended_table(landed.tables.stored_bars, new_rows)
 

@@ -162,3 +162,106 @@ FROM f
 """
 
 MOVERS_LOAD_SQL = MOVERS_LOAD_SQL_TEMPLATE.format(calendar=HOLIDAY_CALENDAR_SQL, triaged=R.TRIAGED_RESPONSES_SQL)
+
+
+def gated_accepted_sql(dataset: str) -> str:
+    """Reference SQL (DuckDB): accepted responses of ``dataset`` from runs not on a closed day, replays removed."""
+    return f"""
+SELECT * FROM (
+  WITH cal AS ({HOLIDAY_CALENDAR_SQL}),
+  runs AS (SELECT run_id, CAST(timezone('America/New_York', min(fetched_at)) AS DATE) AS run_date
+           FROM api_responses GROUP BY run_id)
+  SELECT DISTINCT ON (response_id) t.* FROM ({R.TRIAGED_RESPONSES_SQL}) t
+  WHERE dataset = '{dataset}' AND outcome = 'accept'
+    AND run_id IN (SELECT run_id FROM runs WHERE run_date NOT IN (SELECT closed_date FROM cal))
+) g"""
+
+
+QUOTES_OPTIONS_LOAD_SQL = f"""
+WITH r AS ({gated_accepted_sql('quote')}),
+q AS (SELECT run_id, response_id, upper(symbol) AS symbol, fetched_at,
+             json_extract(body, '$."' || upper(symbol) || '"') AS q FROM r)
+SELECT run_id, response_id, symbol,
+       CASE WHEN json_extract_string(q, '$.description') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.description') END AS description,
+       CASE WHEN json_extract_string(q, '$.cusip') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.cusip') END AS cusip,
+       CASE WHEN json_extract_string(q, '$.exchange') IN (' ', 'Null', 'NULL', '') THEN NULL
+            ELSE json_extract_string(q, '$.exchange') END AS exchange,
+       TRY_CAST(json_extract_string(q, '$.bid') AS DOUBLE) AS bid,
+       TRY_CAST(json_extract_string(q, '$.ask') AS DOUBLE) AS ask,
+       TRY_CAST(json_extract_string(q, '$.last') AS DOUBLE) AS last,
+       TRY_CAST(json_extract_string(q, '$.totalVolume') AS BIGINT) AS total_volume,
+       TRY_CAST(json_extract_string(q, '$.quoteTimeInLong') AS BIGINT) AS quote_time_ms,
+       fetched_at
+FROM q WHERE json_type(q) = 'OBJECT'
+"""
+
+FUNDAMENTALS_LOAD_SQL = f"""
+WITH r AS ({gated_accepted_sql('fundamentals')}),
+f AS (SELECT run_id, response_id, upper(symbol) AS symbol, fetched_at,
+             json_extract(body, '$."' || upper(symbol) || '".fundamental') AS f FROM r)
+SELECT run_id, response_id, symbol,
+       TRY_CAST(json_extract_string(f, '$.eps') AS DOUBLE) AS eps,
+       TRY_CAST(json_extract_string(f, '$.peRatio') AS DOUBLE) AS pe_ratio,
+       TRY_CAST(json_extract_string(f, '$.marketCap') AS DOUBLE) AS market_cap,
+       TRY_CAST(json_extract_string(f, '$.dividendYield') AS DOUBLE) AS dividend_yield,
+       TRY_CAST(json_extract_string(f, '$.high52') AS DOUBLE) AS high52,
+       TRY_CAST(json_extract_string(f, '$.low52') AS DOUBLE) AS low52,
+       TRY_CAST(json_extract_string(f, '$.sharesOutstanding') AS BIGINT) AS shares_outstanding,
+       fetched_at
+FROM f WHERE json_type(f) = 'OBJECT'
+"""
+
+_CANDLES_OF = """
+  SELECT r.run_id, r.response_id, r.symbol, r.frequency, r.fetched_at, CAST(i AS INTEGER) AS position,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].datetime') AS BIGINT) AS datetime,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].open') AS DOUBLE) AS open,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].high') AS DOUBLE) AS high,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].low') AS DOUBLE) AS low,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].close') AS DOUBLE) AS close,
+         TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].volume') AS BIGINT) AS volume
+  FROM r, range(CAST(coalesce(json_array_length(json_extract(r.body, '$.candles')), 0) AS BIGINT)) t(i)
+"""
+
+PRICE_HISTORY_LOAD_SQL = f"""
+WITH r AS ({gated_accepted_sql('bars')}),
+c AS ({_CANDLES_OF}),
+marks AS (SELECT symbol, frequency, max(datetime) AS mark_ms FROM stored_bars GROUP BY symbol, frequency),
+kept AS (SELECT c.* FROM c LEFT JOIN marks m ON m.symbol = c.symbol AND m.frequency = c.frequency
+         WHERE m.mark_ms IS NULL OR c.datetime > m.mark_ms)
+SELECT symbol, frequency, datetime, open, high, low, close, volume, run_id, response_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, frequency, datetime
+                               ORDER BY fetched_at DESC, position DESC, response_id DESC) AS rn FROM kept)
+WHERE rn = 1
+"""
+
+INCREMENTAL_CANDLES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM ({R.TRIAGED_RESPONSES_SQL}) t
+           WHERE dataset = 'bars' AND outcome = 'accept'),
+c AS ({_CANDLES_OF}),
+marks AS (SELECT symbol, frequency, max(datetime) AS mark_ms FROM stored_bars GROUP BY symbol, frequency)
+SELECT c.response_id, c.position, c.symbol, c.frequency, c.datetime, c.open, c.high, c.low, c.close, c.volume
+FROM c LEFT JOIN marks m ON m.symbol = c.symbol AND m.frequency = c.frequency
+WHERE m.mark_ms IS NULL OR c.datetime > m.mark_ms
+"""
+
+APPEND_FACTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM ({R.TRIAGED_RESPONSES_SQL}) t
+           WHERE dataset = 'bars' AND outcome = 'accept'),
+c AS ({_CANDLES_OF}),
+loaded AS (SELECT run_id, max(fetched_at) AS loaded_at FROM api_responses GROUP BY run_id),
+new_rows AS (SELECT c.symbol, c.frequency, c.datetime, c.open, c.high, c.low, c.close, c.volume,
+                    c.run_id AS load_id, l.loaded_at FROM c JOIN loaded l USING (run_id))
+SELECT symbol, frequency, datetime, open, high, low, close, volume, load_id, loaded_at FROM stored_bars
+WHERE load_id NOT IN (SELECT load_id FROM new_rows)
+UNION ALL
+SELECT * FROM new_rows
+"""
+
+# Last fundamentals load before Friday 2024-01-19 22:00, else 180 days before that day's start.
+LAST_LOAD_DATE_SQL = f"""
+SELECT coalesce(max(timezone('America/New_York', fetched_at)), TIMESTAMP '2023-07-23 00:00:00') AS last_load
+FROM ({gated_accepted_sql('fundamentals')}) a
+WHERE timezone('America/New_York', fetched_at) < TIMESTAMP '2024-01-19 22:00:00'
+"""

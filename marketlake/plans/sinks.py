@@ -52,7 +52,7 @@ def appended_table(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     one row per run, a small table joined by ``left_anti``.
     """
     runs = new_rows.select("load_id").distinct()
-    kept = existing.join(runs, "load_id", "left_anti")
+    kept = existing.join(runs, "load_id", "left_anti").select(*existing.columns)
     return kept.unionByName(new_rows.select(*existing.columns))
 
 

@@ -44,6 +44,27 @@ CASES = {
     "symbol_crosswalk": (jobs.symbol_crosswalk, listings.SYMBOL_CROSSWALK_SQL),
     "movers_load": (jobs.movers_load, loads.MOVERS_LOAD_SQL),
     "membership_table": (jobs.membership_table, membership_plan.MEMBERSHIP_TABLE_SQL),
+    "membership_flags": (jobs.membership_flags, membership_plan.MEMBERSHIP_FLAGS_SQL),
+    "extend_universe": (jobs.extend_universe, membership_plan.EXTEND_UNIVERSE_SQL),
+    "off_universe_symbols": (jobs.off_universe_symbols, membership_plan.OFF_UNIVERSE_SYMBOLS_SQL),
+    "membership_counts": (jobs.membership_counts, membership_plan.MEMBERSHIP_COUNTS_SQL),
+    "membership_score": (jobs.membership_score, membership_plan.MEMBERSHIP_SCORE_SQL),
+    "ranked_universe": (jobs.ranked_universe, membership_plan.RANKED_UNIVERSE_SQL),
+    "optionable_universe": (jobs.optionable_universe, membership_plan.OPTIONABLE_UNIVERSE_SQL),
+    "tracked_universe": (jobs.tracked_universe, membership_plan.TRACKED_UNIVERSE_SQL),
+    "option_eligibility": (jobs.option_eligibility, membership_plan.OPTION_ELIGIBILITY_SQL),
+    "refresh_worklist": (jobs.refresh_worklist, membership_plan.REFRESH_WORKLIST_SQL),
+    "last_date_by_symbol": (jobs.last_date_by_symbol, membership_plan.LAST_DATE_BY_SYMBOL_SQL),
+    "latest_earnings": (jobs.latest_earnings, membership_plan.LATEST_EARNINGS_SQL),
+    "backfill_ranges": (jobs.backfill_ranges, membership_plan.BACKFILL_RANGES_SQL),
+    "earnings_due": (jobs.earnings_due, membership_plan.EARNINGS_DUE_SQL),
+    "earnings_priority": (jobs.earnings_priority, membership_plan.EARNINGS_PRIORITY_SQL),
+    "last_load_date": (jobs.last_load_date, loads.LAST_LOAD_DATE_SQL),
+    "quotes_options_load": (jobs.quotes_options_load, loads.QUOTES_OPTIONS_LOAD_SQL),
+    "fundamentals_load": (jobs.fundamentals_load, loads.FUNDAMENTALS_LOAD_SQL),
+    "price_history_load": (jobs.price_history_load, loads.PRICE_HISTORY_LOAD_SQL),
+    "incremental_candles": (jobs.incremental_candles, loads.INCREMENTAL_CANDLES_SQL),
+    "append_facts": (jobs.append_facts, loads.APPEND_FACTS_SQL),
 }
 
 
