@@ -106,6 +106,7 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
 
     Contract fields override header fields of the same name; the underlying symbol and volatility are
     always the header's. Empty sides and empty contract lists give no row; nested values become JSON text.
+    A strike (or expiry date) repeated inside one object keeps its first occurrence in document order.
     """
     chain = options.select("response_id", "run_id", "fetched_at",
                            F.from_json("body", OPTION_CHAIN_SCHEMA).alias("h"))
@@ -117,12 +118,12 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
         )),
     )
     expiries = sides.select("response_id", "run_id", "fetched_at", "h", "side",
-                            F.explode("expiries").alias("expiry", "strikes"))
-    strikes = expiries.select("response_id", "run_id", "fetched_at", "h", "side", "expiry",
-                              F.explode("strikes").alias("strike", "contracts"))
+                            F.posexplode("expiries").alias("expiry_pos", "expiry", "strikes"))
+    strikes = expiries.select("response_id", "run_id", "fetched_at", "h", "side", "expiry", "expiry_pos",
+                              F.posexplode("strikes").alias("strike_pos", "strike", "contracts"))
     first = strikes.where(F.size("contracts") > 0).withColumn("c", F.get(F.col("contracts"), 0))
     h, c = F.col("h"), F.col("c")
-    return first.select(
+    rows = first.select(
         "run_id", "response_id",
         h["symbol"].alias("underlying_symbol"),
         "side",
@@ -135,7 +136,13 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
           if name not in ("contract_symbol", "bid", "ask", "last", "volatility")],
         F.try_element_at(c, F.lit("deliverables")).alias("deliverables"),
         "fetched_at",
-    ).dropDuplicates(["response_id", "side", "expiration_date", "strike"])
+        F.struct("expiry_pos", "strike_pos").alias("_order"),
+    )
+    key = ["response_id", "side", "expiration_date", "strike"]
+    values = [col for col in rows.columns if col not in (*key, "_order")]
+    best = rows.groupBy(*key).agg(F.min_by(F.struct(*values), "_order").alias("v"))
+    return best.select(*[F.col(f"v.{col}") if col in values else F.col(col) for col in rows.columns
+                         if col != "_order"])
 
 
 def movers_flatten(movers: DataFrame) -> DataFrame:
@@ -177,9 +184,12 @@ def delivered_rows(triaged: DataFrame) -> Column:
     chain = F.from_json(body, OPTION_CHAIN_SCHEMA)
 
     def side_rows(side: Column) -> Column:
-        per_expiry = F.transform(F.map_values(side), lambda strikes: F.size(
-            F.filter(F.map_values(strikes), lambda contracts: F.size(contracts) > 0)))
-        return F.coalesce(F.aggregate(per_expiry, F.lit(0), lambda a, b: a + b), F.lit(0))
+        # Distinct (expiry date, strike) pairs with a non-empty contract list, as the flattener keys them.
+        pairs = F.flatten(F.transform(F.map_entries(side), lambda e: F.transform(
+            F.filter(F.map_entries(e["value"]), lambda s: F.size(s["value"]) > 0),
+            lambda s: F.struct(F.try_to_date(F.substring(e["key"], 1, 10)).alias("d"),
+                               s["key"].try_cast("double").alias("k")))))
+        return F.coalesce(F.size(F.array_distinct(pairs)), F.lit(0))
 
     options = side_rows(chain["callExpDateMap"]) + side_rows(chain["putExpDateMap"])
     movers = F.coalesce(F.size(F.from_json(body, MOVERS_SCHEMA)), F.lit(0))
@@ -287,3 +297,82 @@ SELECT response_id, symbol,
        fetched_at
 FROM f WHERE json_type(f) = 'OBJECT'
 """
+
+
+def _option_field(name: str, key: str, typ: str) -> str:
+    value = (f"CASE WHEN json_exists(contract, '$.{key}') THEN json_extract_string(contract, '$.{key}') "
+             f"ELSE json_extract_string(body, '$.{key}') END")
+    if typ == "string":
+        return f"{value} AS {name}"
+    if typ in ("int", "bigint"):
+        sql_type = "INTEGER" if typ == "int" else "BIGINT"
+        return f"coalesce(TRY_CAST({value} AS {sql_type}), TRY_CAST(TRY_CAST({value} AS DOUBLE) AS {sql_type})) AS {name}"
+    return f"TRY_CAST({value} AS {typ.upper()}) AS {name}"
+
+
+_OPTION_ROWS_SQL = f"""
+WITH r AS ({_accepted_sql('options')}),
+sides AS (
+  SELECT r.response_id, r.run_id, r.body, s.side, json_extract(r.body, '$.' || s.map_key) AS m
+  FROM r, (VALUES ('call', 'callExpDateMap'), ('put', 'putExpDateMap')) s(side, map_key)),
+expiries AS (
+  SELECT sides.response_id, sides.run_id, sides.body, sides.side, e.expiry, e.expiry_pos,
+         json_extract(sides.m, '$."' || e.expiry || '"') AS sm
+  FROM sides, unnest(json_keys(sides.m)) WITH ORDINALITY AS e(expiry, expiry_pos) WHERE json_type(sides.m) = 'OBJECT'),
+strikes AS (
+  SELECT x.response_id, x.run_id, x.body, x.side, x.expiry, x.expiry_pos, x.sm, k.strike, k.strike_pos
+  FROM expiries x, unnest(json_keys(x.sm)) WITH ORDINALITY AS k(strike, strike_pos) WHERE json_type(x.sm) = 'OBJECT'),
+keyed AS (
+  SELECT *, json_extract(sm, '$."' || strike || '"') AS contracts, TRY_CAST(substr(expiry, 1, 10) AS DATE) AS exp_date,
+         TRY_CAST(strike AS DOUBLE) AS strike_value
+  FROM strikes),
+contracts AS (
+  SELECT * FROM (
+    SELECT response_id, run_id, body, side, expiry, strike, json_extract(contracts, '$[0]') AS contract,
+           row_number() OVER (PARTITION BY response_id, side, exp_date, strike_value
+                              ORDER BY expiry_pos, strike_pos) AS occurrence
+    FROM keyed
+    WHERE json_type(contracts) = 'ARRAY' AND json_array_length(contracts) > 0)
+  WHERE occurrence = 1)
+SELECT response_id, run_id,
+       json_extract_string(body, '$.symbol') AS underlying_symbol,
+       side,
+       TRY_CAST(substr(expiry, 1, 10) AS DATE) AS expiration_date,
+       TRY_CAST(strike AS DOUBLE) AS strike,
+       {_option_field('contract_symbol', 'symbol', 'string')},
+       {_option_field('bid', 'bid', 'double')},
+       {_option_field('ask', 'ask', 'double')},
+       {_option_field('last', 'last', 'double')},
+       {_option_field('volatility', 'volatility', 'double')},
+       TRY_CAST(json_extract_string(body, '$.volatility') AS DOUBLE) AS underlying_volatility,
+       {_option_field('days_to_expiration', 'daysToExpiration', 'int')},
+       {_option_field('delta', 'delta', 'double')},
+       {_option_field('open_interest', 'openInterest', 'bigint')},
+       {_option_field('total_volume', 'totalVolume', 'bigint')},
+       {_option_field('in_the_money', 'inTheMoney', 'boolean')},
+       {_option_field('interest_rate', 'interestRate', 'double')},
+       {_option_field('underlying_price', 'underlyingPrice', 'double')},
+       CASE WHEN json_type(json_extract(contract, '$.deliverables')) IN ('NULL') THEN NULL
+            ELSE CAST(json_extract(contract, '$.deliverables') AS VARCHAR) END AS deliverables
+FROM contracts
+"""
+
+OPTION_CHAIN_FLATTEN_SQL = f"SELECT * EXCLUDE (run_id) FROM ({_OPTION_ROWS_SQL}) o"
+
+# Fact rows each accepted response yields, per dataset (used by the run history statement).
+DELIVERED_ROWS_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (response_id) * FROM ({{triaged}}) x),
+opt AS (SELECT response_id, count(*) AS n FROM ({_OPTION_ROWS_SQL}) o GROUP BY response_id)
+SELECT t.response_id, t.run_id, t.dataset, t.symbol, t.fetched_at, t.outcome,
+  CASE WHEN t.outcome <> 'accept' THEN 0
+       WHEN t.dataset = 'bars' THEN coalesce(json_array_length(json_extract(t.body, '$.candles')), 0)
+       WHEN t.dataset = 'quote' THEN
+         CASE WHEN json_type(json_extract(t.body, '$."' || upper(t.symbol) || '"')) = 'OBJECT' THEN 1 ELSE 0 END
+       WHEN t.dataset = 'fundamentals' THEN
+         CASE WHEN json_type(json_extract(t.body, '$."' || upper(t.symbol) || '".fundamental')) = 'OBJECT'
+              THEN 1 ELSE 0 END
+       WHEN t.dataset = 'options' THEN coalesce(opt.n, 0)
+       WHEN t.dataset = 'movers' THEN coalesce(json_array_length(t.body), 0)
+       ELSE 0 END AS n_rows
+FROM t LEFT JOIN opt ON opt.response_id = t.response_id
+"""

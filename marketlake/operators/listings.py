@@ -471,3 +471,17 @@ FROM (
   SELECT 'other', fields[list_position(header, 'CQS Symbol')]
   FROM ({LISTING_RECORDS_SQL}) r WHERE directory = 'otherlisted' AND arity_ok)
 """
+
+LISTING_UNION_SQL = f"""
+SELECT symbol, source, nasdaq_symbol, etf, round_lot_size, market, test_issue, security_name,
+       CASE WHEN source = 'nasdaq' THEN symbol ELSE replace(symbol, '.', '/') END AS symbol_primary,
+       CASE WHEN source = 'nasdaq' THEN symbol
+            ELSE replace(replace(replace(symbol, '.WS', ' WAR'), '.U', ' U'), 'p', ' PR') END AS symbol_alt
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY CASE source WHEN 'other' THEN 0 ELSE 1 END,
+                               nasdaq_symbol ASC NULLS LAST) AS rk
+  FROM (SELECT source, symbol, CASE WHEN source = 'nasdaq' THEN symbol ELSE nasdaq_symbol END AS nasdaq_symbol,
+               etf, round_lot_size, market, test_issue, security_name
+        FROM ({ACTIVE_LISTINGS_SQL}) a))
+WHERE rk = 1
+"""

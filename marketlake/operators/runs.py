@@ -40,3 +40,22 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
         F.col("inserted").cast("bigint"),
         "last_symbol",
     )
+
+
+# Reference SQL (DuckDB): run history, counting accepted responses that yield at least one fact row.
+def _run_summary_sql() -> str:
+    from marketlake.operators.flatten import DELIVERED_ROWS_SQL
+    from marketlake.operators.responses import TRIAGED_RESPONSES_SQL
+
+    delivered = DELIVERED_ROWS_SQL.replace("{triaged}", TRIAGED_RESPONSES_SQL)
+    return f"""
+SELECT run_id, split_part(run_id, '-', 1) AS process, min(fetched_at) AS started, max(fetched_at) AS ended,
+       CAST(CASE WHEN bool_and(dataset = 'movers') THEN 1 ELSE count(DISTINCT symbol) END AS BIGINT) AS queued,
+       CAST(count(*) FILTER (WHERE outcome = 'accept' AND n_rows > 0) AS BIGINT) AS inserted,
+       arg_max(symbol, (fetched_at, response_id)) AS last_symbol
+FROM ({delivered}) d
+GROUP BY run_id
+"""
+
+
+RUN_SUMMARY_SQL = _run_summary_sql()

@@ -198,3 +198,6 @@ EARNINGS_PRIORITY_SQL = f"""
 SELECT symbol_primary, freq, event_time,
        CAST(row_number() OVER (ORDER BY event_time ASC NULLS LAST, freq DESC, symbol_primary) AS INTEGER) AS position
 FROM ({EARNINGS_DUE_SQL}) d"""
+
+# A validated replace publishes exactly the candidate snapshot.
+REPLACE_SNAPSHOT_SQL = MEMBERSHIP_TABLE_SQL

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marketlake import jobs
-from marketlake.operators import bars, earnings, feed, flatten, listings, membership, responses, sessions
+from marketlake.operators import bars, earnings, feed, flatten, listings, membership, responses, runs, sessions
 from marketlake.plans import loads
 from marketlake.plans import membership as membership_plan
 from marketlake.sources import holiday_pages
@@ -65,6 +65,10 @@ CASES = {
     "price_history_load": (jobs.price_history_load, loads.PRICE_HISTORY_LOAD_SQL),
     "incremental_candles": (jobs.incremental_candles, loads.INCREMENTAL_CANDLES_SQL),
     "append_facts": (jobs.append_facts, loads.APPEND_FACTS_SQL),
+    "listing_union": (jobs.listing_union, listings.LISTING_UNION_SQL),
+    "replace_snapshot": (jobs.replace_snapshot, membership_plan.REPLACE_SNAPSHOT_SQL),
+    "option_chain_flatten": (jobs.option_chain_flatten, flatten.OPTION_CHAIN_FLATTEN_SQL),
+    "run_summary": (jobs.run_summary, runs.RUN_SUMMARY_SQL),
 }
 
 
