@@ -176,12 +176,14 @@ def text_normalize(rows: DataFrame, direction_columns=("direction",)) -> DataFra
 def delivered_rows(triaged: DataFrame) -> Column:
     """Number of fact rows an accepted response yields when flattened, computed without exploding."""
     body, ds = F.col("body"), F.col("dataset")
-    bars = F.coalesce(F.size(F.from_json(body, CANDLES_SCHEMA)["candles"]), F.lit(0))
-    quote = F.when(F.from_json(symbol_object(body, F.col("symbol")), TEXT_MAP).isNotNull(), 1).otherwise(0)
-    fundamentals = F.when(
-        F.from_json(F.get_json_object(symbol_object(body, F.col("symbol")), "$.fundamental"), TEXT_MAP).isNotNull(),
+    # Each parse is guarded by its dataset so subexpression elimination never parses a body twice over.
+    bars = F.coalesce(F.size(F.when(ds == "bars", F.from_json(body, CANDLES_SCHEMA)["candles"])), F.lit(0))
+    quote = F.when((ds == "quote") & F.from_json(symbol_object(body, F.col("symbol")), TEXT_MAP).isNotNull(),
+                   1).otherwise(0)
+    fundamentals = F.when((ds == "fundamentals") & F.from_json(
+        F.get_json_object(symbol_object(body, F.col("symbol")), "$.fundamental"), TEXT_MAP).isNotNull(),
         1).otherwise(0)
-    chain = F.from_json(body, OPTION_CHAIN_SCHEMA)
+    chain = F.when(ds == "options", F.from_json(body, OPTION_CHAIN_SCHEMA))
 
     def side_rows(side: Column) -> Column:
         # Distinct (expiry date, strike) pairs with a non-empty contract list, as the flattener keys them.
@@ -192,7 +194,7 @@ def delivered_rows(triaged: DataFrame) -> Column:
         return F.coalesce(F.size(F.array_distinct(pairs)), F.lit(0))
 
     options = side_rows(chain["callExpDateMap"]) + side_rows(chain["putExpDateMap"])
-    movers = F.coalesce(F.size(F.from_json(body, MOVERS_SCHEMA)), F.lit(0))
+    movers = F.coalesce(F.size(F.when(ds == "movers", F.from_json(body, MOVERS_SCHEMA))), F.lit(0))
     n = (F.when(ds == "bars", bars).when(ds == "quote", quote).when(ds == "fundamentals", fundamentals)
          .when(ds == "options", options).when(ds == "movers", movers).otherwise(0))
     return F.when(F.col("outcome") == "accept", n).otherwise(0).cast("bigint")

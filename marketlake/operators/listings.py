@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import symbols as sym
+from marketlake.functions.ordering import group_positions
 from marketlake.functions.times import date_literal, wall_clock_to_instant, window_start_date
 from marketlake.sources.listing_files import DIRECTORY_COLUMNS, DIRECTORY_KEYS
 
@@ -114,13 +115,15 @@ def dedup_keep_first(accepted_records: DataFrame) -> DataFrame:
 
 
 def duplicate_report(accepted_records: DataFrame) -> DataFrame:
-    """The second and later records of each directory, landing day and key, with their 1-based place."""
-    w = Window.partitionBy("directory", "landing_date", "key").orderBy("file_name", "line_no")
-    return (
-        accepted_records.select("directory", "landing_date", "key", "file_name", "line_no")
-        .withColumn("occurrence", F.row_number().over(w))
-        .where(F.col("occurrence") > 1)
-    )
+    """The second and later records of each directory, landing day and key, with their 1-based place.
+
+    Numbered with :func:`group_positions`, so even a key repeated a great many times is spread over
+    many tasks instead of one window partition.
+    """
+    rows = accepted_records.select("directory", "landing_date", "key", "file_name", "line_no")
+    numbered = group_positions(rows, ["directory", "landing_date", "key"],
+                               [F.col("file_name").asc(), F.col("line_no").asc()], "occurrence")
+    return numbered.where(F.col("occurrence") > 1)
 
 
 def typed_columns(directory: str) -> list[Column]:

@@ -35,12 +35,13 @@ def triage_columns(df: DataFrame) -> DataFrame:
     8. otherwise accept ``ok``
     """
     body, ds, attempt = F.col("body"), F.col("dataset"), F.col("attempt")
-    keys = object_keys(body)
+    # Each parse is guarded by the dataset it serves, so a body is only parsed by rules that apply to it.
+    keys = F.when(ds != "movers", object_keys(body))
     is_object = keys.isNotNull()
-    empty_false = F.from_json(body, EMPTY_FLAG_SCHEMA)["empty"] == F.lit(False)
+    empty_false = F.when(ds == "bars", F.from_json(body, EMPTY_FLAG_SCHEMA)["empty"]) == F.lit(False)
     usable_top = F.when(ds == "movers", array_length(body) > 0).otherwise(is_object & (F.size(keys) > 0))
-    error_text = F.get_json_object(body, "$.error")
-    option_status = F.get_json_object(body, "$.status")
+    error_text = F.when(ds.isin(*SYMBOL_KEYED), F.get_json_object(body, "$.error"))
+    option_status = F.when(ds == "options", F.get_json_object(body, "$.status"))
     rules = [
         (F.col("http_status").isNull(), F.lit(DROP), F.lit("transport")),
         ((ds == "bars") & ~(is_object & F.coalesce(empty_false, F.lit(False))), F.lit(DROP), F.lit("bars_unusable")),
