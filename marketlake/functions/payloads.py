@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 CANDLES_SCHEMA = (
     "candles array<struct<open double, high double, low double, close double, volume bigint, datetime bigint>>"
 )
+# Enough of a bars body to count its candles without materialising their prices.
+CANDLE_COUNT_SCHEMA = "candles array<struct<datetime bigint>>"
 EMPTY_FLAG_SCHEMA = "empty boolean"
 TEXT_MAP = "map<string,string>"
 MOVERS_SCHEMA = (

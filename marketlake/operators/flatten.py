@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.payloads import (
-    CANDLES_SCHEMA, EMPTY_FLAG_SCHEMA, MOVERS_SCHEMA, OPTION_CHAIN_SCHEMA, OPTION_FIELDS, TEXT_MAP,
+    CANDLE_COUNT_SCHEMA, CANDLES_SCHEMA, EMPTY_FLAG_SCHEMA, MOVERS_SCHEMA, OPTION_CHAIN_SCHEMA, OPTION_FIELDS, TEXT_MAP,
     object_keys, symbol_object, text_field, typed,
 )
 from marketlake.functions.text import null_sentinel, upper_direction
@@ -177,7 +177,7 @@ def delivered_rows(triaged: DataFrame) -> Column:
     """Number of fact rows an accepted response yields when flattened, computed without exploding."""
     body, ds = F.col("body"), F.col("dataset")
     # Each parse is guarded by its dataset so subexpression elimination never parses a body twice over.
-    bars = F.coalesce(F.size(F.when(ds == "bars", F.from_json(body, CANDLES_SCHEMA)["candles"])), F.lit(0))
+    bars = F.coalesce(F.size(F.when(ds == "bars", F.from_json(body, CANDLE_COUNT_SCHEMA)["candles"])), F.lit(0))
     quote = F.when((ds == "quote") & F.from_json(symbol_object(body, F.col("symbol")), TEXT_MAP).isNotNull(),
                    1).otherwise(0)
     fundamentals = F.when((ds == "fundamentals") & F.from_json(
