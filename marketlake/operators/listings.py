@@ -145,15 +145,17 @@ def typed_supplies(kept: DataFrame, directory: str) -> DataFrame:
 LISTING_SOURCES = {"otherlisted": "other", "nasdaqlisted": "nasdaq"}
 
 
-def listing_supplies(kept: DataFrame) -> DataFrame:
-    """Kept Nasdaq and other-exchange records under one set of column names, in one pass.
+def listing_supplies(records: DataFrame) -> DataFrame:
+    """Nasdaq and other-exchange records under one set of column names, in one pass.
 
     Nasdaq rows: ``symbol`` = Symbol, no ``nasdaq_symbol``, ``market`` = Market Category. Other-exchange
-    rows: ``symbol`` = CQS Symbol, ``nasdaq_symbol`` = NASDAQ Symbol, ``market`` = Exchange.
+    rows: ``symbol`` = CQS Symbol, ``nasdaq_symbol`` = NASDAQ Symbol, ``market`` = Exchange. The file
+    position (``file_name``, ``line_no``) is carried when the input has it.
     """
     nasdaq = F.col("directory") == "nasdaqlisted"
-    return kept.where(F.col("directory").isin(*LISTING_SOURCES)).select(
-        "directory", "key", "landing_date",
+    position = [c for c in ("file_name", "line_no") if c in records.columns]
+    return records.where(F.col("directory").isin(*LISTING_SOURCES)).select(
+        "directory", "key", "landing_date", *position,
         F.when(nasdaq, F.lit("nasdaq")).otherwise(F.lit("other")).alias("source"),
         F.when(nasdaq, field("Symbol")).otherwise(field("CQS Symbol")).alias("symbol"),
         F.when(~nasdaq, field("NASDAQ Symbol")).alias("nasdaq_symbol"),
@@ -270,44 +272,59 @@ def symbol_crosswalk(records: DataFrame) -> DataFrame:
     return with_spellings(nasdaq.unionByName(other).distinct())
 
 
-def daily_active_supplies(supplies: DataFrame, landing_days: DataFrame,
-                          keys: tuple[str, ...] = ("directory", "key")) -> DataFrame:
-    """Per load day D and key, the row current in the raw dimension if it was supplied in D's window.
+SUPPLY_VALUES = ["source", "symbol", "nasdaq_symbol", "etf", "round_lot_size", "market", "test_issue",
+                 "security_name"]
 
-    A row supplied on day s is current on the load days D >= s whose window (D, or Friday to Monday)
-    still reaches s, so each row meets at most four candidate days; an equi-join on the candidate day
-    replaces a range join.
+
+def daily_active_supplies(supplies: DataFrame, landing_days: DataFrame) -> DataFrame:
+    """Per load day D, directory and key: the row current in the raw dimension if supplied in D's window.
+
+    ``supplies`` are accepted :func:`listing_supplies` records with their file position. A record
+    landed on day s is current on the load days D >= s whose window (D, or Friday to Monday) still
+    reaches s, so it meets at most four candidate days; an equi-join on the candidate day replaces a
+    range join. One ``min_by`` per (D, directory, key) picks the latest landing day and, within it,
+    the first record in file order, which is keep-first and the dimension upsert in a single shuffle.
     """
-    values = [c for c in supplies.columns if c not in (*keys, "landing_date")]
     candidates = supplies.select(
         "*", F.explode(F.sequence(F.col("landing_date"), F.date_add("landing_date", 3))).alias("day"))
     days = landing_days.select(F.col("landing_date").alias("day")).distinct()
     in_window = candidates.join(days, "day").where(window_start_date(F.col("day")) <= F.col("landing_date"))
-    current = in_window.groupBy("day", *keys).agg(F.max_by(F.struct(*values), "landing_date").alias("v"))
-    return current.select("day", *keys, "v.*")
+    order = F.struct(-F.unix_date("landing_date"), F.col("file_name"), F.col("line_no"))
+    current = in_window.groupBy("day", "directory", "key").agg(
+        F.min_by(F.struct(*SUPPLY_VALUES), order).alias("v"))
+    return current.select("day", "directory", "key", "v.*")
 
 
 def symbol_master(supplies: DataFrame, landing_days: DataFrame, up_to: dt.date | None = None) -> DataFrame:
     """The merged symbol master after every load day in date order.
 
-    ``supplies`` are :func:`listing_supplies` rows of both directories. Each day upserts the master
-    with that day's active listings (other exchange wins a clash); ``added`` is the first load
-    instant supplying a symbol and ``updated`` the last.
+    ``supplies`` are accepted :func:`listing_supplies` records of both directories. Each day upserts the
+    master with that day's active listings (other exchange wins a clash, then the smallest Nasdaq
+    symbol); ``added`` is the first load instant supplying a symbol and ``updated`` the last. Because
+    every upsert overwrites all columns, the master row is the winner of the symbol's latest day, so
+    the daily union and the upserts are one ``min_by`` per symbol.
     """
     if up_to is not None:
         supplies = supplies.where(F.col("landing_date") <= date_literal(up_to))
         landing_days = landing_days.where(F.col("landing_date") <= date_literal(up_to))
-    active = daily_active_supplies(supplies, landing_days).where(F.col("test_issue") == "N")
-    per_day = listing_union(active.drop("directory", "key"), extra_group=("day",))
-    cols = ["nasdaq_symbol", "security_name", "market", "test_issue", "etf", "round_lot_size",
-            "symbol_primary", "symbol_alt"]
-    master = per_day.groupBy("symbol").agg(
-        F.max_by(F.struct(*cols), "day").alias("v"),
+    active = daily_active_supplies(supplies, landing_days).where(F.col("test_issue") == "N").withColumn(
+        "nasdaq_symbol",
+        F.when(F.col("source") == "nasdaq", F.col("symbol")).otherwise(F.col("nasdaq_symbol")))
+    latest_winner = F.struct(
+        -F.unix_date("day"),
+        F.when(F.col("source") == "other", 0).otherwise(1),
+        F.col("nasdaq_symbol").isNull(),
+        F.col("nasdaq_symbol"),
+    )
+    cols = ["source", "nasdaq_symbol", "security_name", "market", "test_issue", "etf", "round_lot_size"]
+    master = active.groupBy("symbol").agg(
+        F.min_by(F.struct(*cols), latest_winner).alias("v"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    return master.select(
-        "symbol", "v.*",
+    return with_spellings(master.select("symbol", "v.*", "first_day", "last_day")).select(
+        "symbol", "nasdaq_symbol", "security_name", "market", "test_issue", "etf", "round_lot_size",
+        "symbol_primary", "symbol_alt",
         load_instant(F.col("first_day")).alias("added"),
         load_instant(F.col("last_day")).alias("updated"),
         "last_day",

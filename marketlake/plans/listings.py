@@ -47,14 +47,11 @@ class ListingLoad:
     def dimension(self, directory: str) -> DataFrame:
         return L.replay_upserts(self.supplies(directory))
 
-    def listing_supplies(self) -> DataFrame:
-        return L.listing_supplies(self.kept)
-
     def master(self) -> DataFrame:
-        return L.symbol_master(self.listing_supplies(), self.landing_days)
+        return L.symbol_master(L.listing_supplies(L.accepted(self.conformed)), self.landing_days)
 
     def active(self, as_of: dt.datetime) -> DataFrame:
-        return L.active_listings(self.listing_supplies(), as_of)
+        return L.active_listings(L.listing_supplies(self.kept), as_of)
 
     def duplicates(self) -> DataFrame:
         return L.duplicate_report(L.accepted(self.conformed))
