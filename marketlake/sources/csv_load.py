@@ -26,3 +26,12 @@ def csv_bulk_load(spark: SparkSession, path: str, target_path: str, schema: Stru
     rows = read_csv_strict(spark, path, schema)
     rows.write.mode("append").parquet(target_path)
     return spark.read.schema(schema).parquet(target_path)
+
+
+def parse_csv_lines(lines: DataFrame, schema: StructType, column: str = "value") -> DataFrame:
+    """Type a column of headerless CSV lines by ``schema``; any malformed line fails the job (``FAILFAST``)."""
+    from pyspark.sql import functions as F
+
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.from_csv(F.col(column), F.lit(ddl), {"mode": "FAILFAST"})
+    return lines.select(parsed.alias("r")).select("r.*")

@@ -48,3 +48,20 @@ def test_listing_scan_drops_header_trailer_and_blank_lines(spark):
     assert got[3].fields[1] == "" and got[3].arity_ok
     assert not got[6].arity_ok and got[6].header_fields == 8
     assert got[2].directory == "nasdaqlisted" and got[2].landing_date == dt.date(2024, 1, 18)
+
+
+def test_csv_lines_round_trip_and_all_or_nothing(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from marketlake.sources.csv_load import parse_csv_lines
+
+    rows = spark.createDataFrame([("A", "daily", 1, 1.5, 10), ("B", "minute", 2, None, 20)],
+                                 "symbol string, frequency string, datetime long, close double, volume long")
+    lines = rows.select(F.to_csv(F.struct(*rows.columns)).alias("value"))
+    back = parse_csv_lines(lines, rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    # A made-up malformed line: a price that is not a number.
+    bad = lines.union(spark.createDataFrame([("C,daily,3,abc,5",)], "value string"))
+    with pytest.raises(Exception):
+        parse_csv_lines(bad, rows.schema).collect()
