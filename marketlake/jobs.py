@@ -30,7 +30,7 @@ from marketlake.plans.listings import MASTER_COLUMNS, ListingLoad
 from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs
 from marketlake.plans.sinks import appended_table, check_fact_target
 from marketlake.sources.holiday_pages import holiday_calendar as calendar_from_pages
-from marketlake.sources.tables import Tables
+from marketlake.sources.tables import Tables, read_responses
 
 # Scheduled run instants (New York wall clock) of the sample window.
 LISTINGS_AS_OF = dt.datetime(2024, 1, 22, 6, 0)        # Monday symbol-directory load
@@ -50,7 +50,7 @@ class Landed:
 
     @cached_property
     def responses(self) -> DataFrame:
-        return self.tables.api_responses
+        return read_responses(self.spark, self.tables.tables_dir)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -239,15 +239,15 @@ def earnings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- responses ------------------------------------------------------------------------------------
 
 def response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.response_triage(Tables(spark, tables_dir).api_responses)
+    return R.response_triage(read_responses(spark, tables_dir))
 
 
 def retry_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.retry_worklist(Tables(spark, tables_dir).api_responses)
+    return R.retry_worklist(read_responses(spark, tables_dir))
 
 
 def candle_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = FL.usable_bars(Tables(spark, tables_dir).api_responses)
+    bars = FL.usable_bars(read_responses(spark, tables_dir))
     return FL.candle_flatten(bars).select(*CANDLE_COLUMNS, "fetched_at")
 
 
@@ -278,7 +278,7 @@ def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RUNS.run_summary(RUNS.response_outcomes(Tables(spark, tables_dir).api_responses))
+    return RUNS.run_summary(RUNS.response_outcomes(read_responses(spark, tables_dir)))
 
 
 # --- calendar and sessions ------------------------------------------------------------------------
@@ -289,7 +289,7 @@ def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holiday_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed(spark, tables_dir)
-    return S.holiday_gate(landed.responses, landed.calendar)
+    return S.holiday_gate(landed.tables.api_responses, landed.calendar)
 
 
 def _bar_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
