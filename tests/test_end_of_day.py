@@ -33,3 +33,18 @@ def test_daily_sequence_is_idempotent(spark, scratch):
                   "raw_market_participants", "raw_mutual_funds", "symbol_master", "holiday_calendar",
                   "retry_worklist", "fundamentals_worklist", "backfill_ranges", "response_outcomes", "run_history"):
         assert os.path.isdir(table_location(wh, table)), table
+
+
+def test_two_consecutive_days(spark, scratch):
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    wh = f"{scratch}/wh2"
+    friday, monday = dt.datetime(2024, 1, 19, 22, 0), dt.datetime(2024, 1, 22, 12, 0)
+    run_end_of_day(spark, tables_dir, wh, friday)
+    run_end_of_day(spark, tables_dir, wh, monday)
+    stored = spark.read.parquet(table_location(wh, "membership"))
+    assert {r.added for r in stored.select("added").distinct().collect()} == {friday.date(), monday.date()}
+    current = read_snapshot(spark, wh, "membership")
+    assert {r.added for r in current.select("added").distinct().collect()} == {monday.date()}
+    expected = jobs.membership_table(spark, tables_dir, monday).drop("added")
+    assert sorted(map(tuple, current.select(*expected.columns).collect())) == sorted(
+        map(tuple, expected.collect()))
