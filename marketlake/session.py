@@ -27,12 +27,15 @@ def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, when one is configured.
 
     Used where one result feeds two branches of a plan (so it is computed once) or where row
-    placement must stay fixed between them. Without a shared folder the frame is returned as is.
+    placement must stay fixed between them. Without a shared folder (local runs) the frame is cached
+    eagerly instead, which fixes the placement for as long as the cached blocks live.
     """
     spark = df.sparkSession
     folder = shared_folder(spark)
     if folder is None:
-        return df
+        cached = df.persist()
+        cached.count()
+        return cached
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
