@@ -20,7 +20,7 @@ MOVERS_SCHEMA = (
     "array<struct<change double, description string, direction string, last double, symbol string, "
     "totalVolume bigint>>"
 )
-# Option chain: header fields as text plus both sides as expiry -> strike -> contracts.
+# Option chain: header fields as text plus both sides.
 OPTION_FIELDS = {
     # output column: (JSON key, Spark type)
     "contract_symbol": ("symbol", "string"),
@@ -36,7 +36,16 @@ OPTION_FIELDS = {
     "interest_rate": ("interestRate", "double"),
     "underlying_price": ("underlyingPrice", "double"),
 }
-_SIDE = "map<string, map<string, array<map<string,string>>>>"
+# Chain header fields repeated on every contract row, in record order: (merged field, JSON key). The
+# underlying symbol and volatility copy the header's symbol and volatility.
+OPTION_HEADER_FIELDS = [
+    ("symbol", "symbol"), ("underlyingsymbol", "symbol"), ("status", "status"), ("strategy", "strategy"),
+    ("interval", "interval"), ("isDelayed", "isDelayed"), ("isIndex", "isIndex"), ("interestRate", "interestRate"),
+    ("underlyingPrice", "underlyingPrice"), ("volatility", "volatility"), ("underlyingVolatility", "volatility"),
+    ("daysToExpiration", "daysToExpiration"), ("numberOfContracts", "numberOfContracts"),
+]
+# Each side: expiry -> strike -> contracts, kept as JSON text so only the first contract of a strike is parsed.
+_SIDE = "map<string, map<string, array<string>>>"
 OPTION_CHAIN_SCHEMA = (
     "struct<"
     + ", ".join(f"`{key}` string" for key in sorted({k for k, _ in OPTION_FIELDS.values()}))
@@ -70,3 +79,11 @@ def text_field(m: Column, key: str, spark_type: str = "string") -> Column:
 def symbol_object(body: Column, symbol: Column) -> Column:
     """The JSON text of the object stored under the upper-cased requested symbol."""
     return F.try_element_at(F.from_json(body, TEXT_MAP), F.upper(symbol))
+
+
+# Option chain with the header fields of the merged contract record as text.
+OPTION_MERGE_SCHEMA = (
+    "struct<"
+    + ", ".join(f"`{key}` string" for key in sorted({k for _, k in OPTION_HEADER_FIELDS}))
+    + f", callExpDateMap {_SIDE}, putExpDateMap {_SIDE}>"
+)

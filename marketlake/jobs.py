@@ -31,6 +31,7 @@ from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs
 from marketlake.plans.sinks import appended_table, check_fact_target
 from marketlake.sources.holiday_pages import holiday_calendar as calendar_from_pages
 from marketlake.sources.tables import Tables, read_responses
+from marketlake.sources.tables import table_scan as scan_stored
 
 # Scheduled run instants (New York wall clock) of the sample window.
 LISTINGS_AS_OF = dt.datetime(2024, 1, 22, 6, 0)        # Monday symbol-directory load
@@ -82,6 +83,13 @@ CANDLE_COLUMNS = ["response_id", "position", "symbol", "frequency", "datetime",
                   "volume"]
 
 
+# --- stored tables -------------------------------------------------------------------------------
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bars as they are, columns in catalog order."""
+    return scan_stored(spark, tables_dir, "stored_bars")
+
+
 # --- listings -------------------------------------------------------------------------------------
 
 def listing_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +118,14 @@ def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "round_lot_size", "etf", "next_shares", "added", "updated")
 
 
+def audit_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing day's kept exchange-directory rows, stamped with that day's load instant."""
+    supplies = L.listing_supplies(Landed(spark, tables_dir).listings().kept)
+    return L.audit_stamp(supplies, L.load_instant(F.col("landing_date"))).select(
+        "directory", "key", "landing_date", "source", "symbol", "nasdaq_symbol", "etf", "round_lot_size", "market",
+        "test_issue", "security_name", "added", "updated")
+
+
 def active_listings(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LISTINGS_AS_OF) -> DataFrame:
     return Landed(spark, tables_dir).listings(as_of.date()).active(as_of)
 
@@ -140,6 +156,12 @@ def symbol_reverse_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.symbol_reverse_crosswalk(Tables(spark, tables_dir).scan_lists)
 
 
+def asset_type_classify(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
+    """The fresh universe, list and mover rows of the snapshot at ``as_of`` with their asset type."""
+    inputs = Landed(spark, tables_dir).membership(as_of)
+    return M.asset_type_classify(inputs.master, inputs.lists, inputs.movers)
+
+
 def off_universe_symbols(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
     return M.off_universe_symbols(Landed(spark, tables_dir).membership(as_of).wide())
 
@@ -263,6 +285,10 @@ def option_chain_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.option_chain_flatten(Landed(spark, tables_dir).accepted("options")).drop("run_id", "fetched_at")
 
 
+def option_field_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.option_field_merge(Landed(spark, tables_dir).accepted("options")).drop("run_id")
+
+
 def movers_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.movers_flatten(Landed(spark, tables_dir).accepted("movers")).drop("run_id")
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.payloads import (
-    CANDLE_COUNT_SCHEMA, CANDLES_SCHEMA, EMPTY_FLAG_SCHEMA, MOVERS_SCHEMA, OPTION_CHAIN_SCHEMA, OPTION_FIELDS, TEXT_MAP,
-    object_keys, symbol_object, text_field, typed,
+    CANDLE_COUNT_SCHEMA, CANDLES_SCHEMA, EMPTY_FLAG_SCHEMA, MOVERS_SCHEMA, OPTION_CHAIN_SCHEMA, OPTION_FIELDS,
+    OPTION_HEADER_FIELDS, OPTION_MERGE_SCHEMA, TEXT_MAP, object_keys, symbol_object, text_field, typed,
 )
 from marketlake.functions.text import null_sentinel, upper_direction
 
@@ -101,15 +101,14 @@ def _merged(contract: Column, header: Column, key: str, typ: str) -> Column:
     return typed(value, typ)
 
 
-def option_chain_flatten(options: DataFrame) -> DataFrame:
-    """One row per side, expiry and strike of each accepted chain, from the strike's first contract.
+def first_contract(contracts: Column) -> Column:
+    """The first contract of a strike as a field map; null when it is not a JSON object."""
+    return F.from_json(F.get(contracts, 0), TEXT_MAP)
 
-    Contract fields override header fields of the same name; the underlying symbol and volatility are
-    always the header's. Empty sides and empty contract lists give no row; nested values become JSON text.
-    A strike (or expiry date) repeated inside one object keeps its first occurrence in document order.
-    """
-    chain = options.select("response_id", "run_id", "fetched_at",
-                           F.from_json("body", OPTION_CHAIN_SCHEMA).alias("h"))
+
+def _option_strikes(options: DataFrame, schema: str) -> DataFrame:
+    """One row per side, expiry and strike of each chain: header ``h`` and the strike's ``contracts``."""
+    chain = options.select("response_id", "run_id", "fetched_at", F.from_json("body", schema).alias("h"))
     sides = chain.select(
         "response_id", "run_id", "fetched_at", "h",
         F.inline(F.array(
@@ -119,9 +118,19 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
     )
     expiries = sides.select("response_id", "run_id", "fetched_at", "h", "side",
                             F.posexplode("expiries").alias("expiry_pos", "expiry", "strikes"))
-    strikes = expiries.select("response_id", "run_id", "fetched_at", "h", "side", "expiry", "expiry_pos",
-                              F.posexplode("strikes").alias("strike_pos", "strike", "contracts"))
-    first = strikes.where(F.size("contracts") > 0).withColumn("c", F.get(F.col("contracts"), 0))
+    return expiries.select("response_id", "run_id", "fetched_at", "h", "side", "expiry", "expiry_pos",
+                           F.posexplode("strikes").alias("strike_pos", "strike", "contracts"))
+
+
+def option_chain_flatten(options: DataFrame) -> DataFrame:
+    """One row per side, expiry and strike of each accepted chain, from the strike's first contract.
+
+    Contract fields override header fields of the same name; the underlying symbol and volatility are
+    always the header's. Empty sides and empty contract lists give no row; nested values become JSON text.
+    A strike (or expiry date) repeated inside one object keeps its first occurrence in document order.
+    """
+    strikes = _option_strikes(options, OPTION_CHAIN_SCHEMA)
+    first = strikes.where(F.size("contracts") > 0).withColumn("c", first_contract(F.col("contracts")))
     h, c = F.col("h"), F.col("c")
     rows = first.select(
         "run_id", "response_id",
@@ -145,6 +154,49 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
                          if col != "_order"])
 
 
+# Fields set from the strike position rather than the header or the contract.
+_STRIKE_FIELDS = ("expDate", "strikePrice", "type")
+
+
+def option_field_merge(options: DataFrame) -> DataFrame:
+    """The merged record of each strike's first contract, one row per field, with where it came from.
+
+    The chain header is repeated on each contract, then the strike's expiry date (first 10 characters
+    of the expiry key), strike and side; every contract field overrides a header or strike field of the
+    same name, while ``underlyingsymbol`` and ``underlyingVolatility`` keep the header's values.
+    Values are text; nested values are their JSON text. ``origin`` is ``header``, ``strike`` or
+    ``contract``. Strikes are keyed as in :func:`option_chain_flatten` (first occurrence wins).
+    """
+    strikes = _option_strikes(options, OPTION_MERGE_SCHEMA)
+    first = strikes.where(F.size("contracts") > 0).select(
+        "response_id", "run_id", "side",
+        F.try_to_date(F.substring("expiry", 1, 10)).alias("expiration_date"),
+        F.col("strike").try_cast("double").alias("strike_value"),
+        F.struct(
+            F.struct(*[F.col("h")[k].alias(k) for k in sorted({k for _, k in OPTION_HEADER_FIELDS})]).alias("h"),
+            F.substring("expiry", 1, 10).alias("exp_date"), F.col("strike").alias("strike_text"),
+            F.coalesce(first_contract(F.col("contracts")), F.from_json(F.lit("{}"), TEXT_MAP)).alias("c"),
+        ).alias("v"),
+        F.struct("expiry_pos", "strike_pos").alias("_order"),
+    )
+    key = ["response_id", "side", "expiration_date", "strike_value"]
+    best = first.groupBy(*key).agg(F.min_by("v", "_order").alias("v"), F.min_by("run_id", "_order").alias("run_id"))
+    h, c = F.col("v.h"), F.col("v.c")
+    base = F.create_map(
+        *[x for name, src in OPTION_HEADER_FIELDS for x in (F.lit(name), h[src])],
+        F.lit("expDate"), F.col("v.exp_date"), F.lit("strikePrice"), F.col("v.strike_text"),
+        F.lit("type"), F.col("side"),
+    )
+    merged = F.map_concat(F.map_filter(base, lambda k, _: ~F.map_contains_key(c, k)), c)
+    rows = best.select("response_id", "run_id", "side", "expiration_date", F.col("strike_value").alias("strike"),
+                       c.alias("c"), F.explode(merged).alias("field", "value"))
+    origin = (F.when(F.map_contains_key(F.col("c"), F.col("field")), F.lit("contract"))
+              .when(F.col("field").isin(*_STRIKE_FIELDS), F.lit("strike"))
+              .otherwise(F.lit("header")))
+    return rows.select("response_id", "run_id", "side", "expiration_date", "strike", "field", "value",
+                       origin.alias("origin"))
+
+
 def movers_flatten(movers: DataFrame) -> DataFrame:
     """One row per mover of each accepted index response, tagged with the index; text as received."""
     m = movers.select(
@@ -312,7 +364,7 @@ def _option_field(name: str, key: str, typ: str) -> str:
     return f"TRY_CAST({value} AS {typ.upper()}) AS {name}"
 
 
-_OPTION_ROWS_SQL = f"""
+_OPTION_CONTRACTS_CTES = f"""
 WITH r AS ({_accepted_sql('options')}),
 sides AS (
   SELECT r.response_id, r.run_id, r.body, s.side, json_extract(r.body, '$.' || s.map_key) AS m
@@ -336,6 +388,9 @@ contracts AS (
     FROM keyed
     WHERE json_type(contracts) = 'ARRAY' AND json_array_length(contracts) > 0)
   WHERE occurrence = 1)
+"""
+
+_OPTION_ROWS_SQL = _OPTION_CONTRACTS_CTES + f"""
 SELECT response_id, run_id,
        json_extract_string(body, '$.symbol') AS underlying_symbol,
        side,
@@ -361,6 +416,29 @@ FROM contracts
 
 OPTION_CHAIN_FLATTEN_SQL = f"SELECT * EXCLUDE (run_id) FROM ({_OPTION_ROWS_SQL}) o"
 
+_OPTION_HEADER_VALUES = ", ".join(f"('{name}', '{key}')" for name, key in OPTION_HEADER_FIELDS)
+
+OPTION_FIELD_MERGE_SQL = _OPTION_CONTRACTS_CTES + f"""
+, k AS (
+  SELECT response_id, side, TRY_CAST(substr(expiry, 1, 10) AS DATE) AS expiration_date,
+         TRY_CAST(strike AS DOUBLE) AS strike, body, substr(expiry, 1, 10) AS exp_date, strike AS strike_text,
+         CASE WHEN json_type(contract) = 'OBJECT' THEN contract ELSE '{{}}'::JSON END AS contract
+  FROM contracts),
+base AS (
+  SELECT k.*, h.field, json_extract_string(body, '$.' || h.src) AS value, 'header' AS origin
+  FROM k, (VALUES {_OPTION_HEADER_VALUES}) h(field, src)
+  UNION ALL
+  SELECT k.*, s.field, CASE s.field WHEN 'expDate' THEN exp_date WHEN 'strikePrice' THEN strike_text ELSE side END,
+         'strike'
+  FROM k, (VALUES ('expDate'), ('strikePrice'), ('type')) s(field))
+SELECT response_id, side, expiration_date, strike, field, value, origin
+FROM base WHERE NOT list_contains(json_keys(contract), field)
+UNION ALL
+SELECT response_id, side, expiration_date, strike, c.field,
+       json_extract_string(contract, '$."' || c.field || '"'), 'contract'
+FROM k, unnest(json_keys(contract)) c(field)
+"""
+
 # Fact rows each accepted response yields, per dataset (used by the run history statement).
 DELIVERED_ROWS_SQL = f"""
 WITH t AS (SELECT DISTINCT ON (response_id) * FROM ({{triaged}}) x),

@@ -172,6 +172,16 @@ def load_instant(day: Column) -> Column:
     return wall_clock_to_instant(F.timestamp_add("HOUR", F.lit(LOAD_HOUR), F.to_timestamp_ntz(day)))
 
 
+def audit_stamp(rows: DataFrame, stamp: Column) -> DataFrame:
+    """Give a whole load one ``updated`` value; ``added`` keeps a supplied value and defaults to it.
+
+    ``stamp`` is usually a literal load instant, or a per-row expression of the load a row belongs to
+    (such as :func:`load_instant` of its landing day) when several loads are stamped together.
+    """
+    added = F.coalesce(F.col("added"), stamp) if "added" in rows.columns else stamp
+    return rows.withColumns({"added": added, "updated": stamp})
+
+
 def replay_upserts(supplies: DataFrame, up_to: dt.date | None = None, keys: tuple[str, ...] = ("key",)) -> DataFrame:
     """The raw dimension after upserting every landing day (up to ``up_to``) in date order.
 
@@ -430,6 +440,21 @@ FROM (
 WHERE landing_date = last_day
 """
 
+# Each landing day's Nasdaq and other-exchange supplies, stamped with that day's 06:00 New York load.
+AUDIT_STAMP_SQL = f"""
+WITH s AS (
+  SELECT 'nasdaqlisted' AS directory, key, landing_date, 'nasdaq' AS source, symbol, NULL AS nasdaq_symbol, etf,
+         round_lot_size, market_category AS market, test_issue, security_name
+  FROM ({NASDAQ_SUPPLIES_SQL}) n
+  UNION ALL
+  SELECT 'otherlisted', key, landing_date, 'other', cqs_symbol, nasdaq_symbol, etf, round_lot_size, exchange,
+         test_issue, security_name
+  FROM ({OTHER_SUPPLIES_SQL}) o)
+SELECT *, timezone('America/New_York', CAST(landing_date AS TIMESTAMP) + INTERVAL 6 HOUR) AS added,
+       timezone('America/New_York', CAST(landing_date AS TIMESTAMP) + INTERVAL 6 HOUR) AS updated
+FROM s
+"""
+
 # Per load day, the raw rows current and supplied within that day's window (Friday..Monday on a Monday).
 _DAILY_ACTIVE_SQL = f"""
 WITH days AS (SELECT DISTINCT landing_date AS day FROM ({LISTING_RECORDS_SQL}) r WHERE landing_date IS NOT NULL),

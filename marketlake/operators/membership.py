@@ -37,6 +37,20 @@ def asset_type(symbol: Column, default: str = EQUITY) -> Column:
     return F.when(sym.is_future(symbol), F.lit(FUTURE)).otherwise(F.lit(default))
 
 
+def asset_type_classify(master: DataFrame, lists: DataFrame, movers: DataFrame, default: str = EQUITY) -> DataFrame:
+    """Every row read for the membership snapshot, tagged ``source``, ``symbol`` and ``asset_type``.
+
+    The universe rows are tagged ``Universe``, list rows with their list name and stored movers with
+    ``Movers``; every source carries ``default`` unless the symbol starts with ``/`` (a future).
+    """
+    rows = (
+        master.select(F.lit("Universe").alias("source"), "symbol")
+        .unionByName(lists.select(F.col("list_name").alias("source"), "symbol"))
+        .unionByName(movers.select(F.lit(MOVERS_LIST).alias("source"), "symbol"))
+    )
+    return rows.withColumn("asset_type", asset_type(F.col("symbol"), default))
+
+
 def freshness_filter(scan_lists: DataFrame, as_of: dt.datetime) -> DataFrame:
     """List rows updated since the start of today (Monday: since Friday), New York wall clock."""
     return scan_lists.where(F.col("updated") >= ntz_literal(freshness_start(as_of)))

@@ -153,6 +153,15 @@ SELECT symbol_primary, symbol, symbol_alt, freq,
 FROM scored
 WHERE freq > 0 AND greatest(dji, nasd100, optionable, penny_options, russell, sp400, sp500, weekly_options, movers) = 1"""
 
+ASSET_TYPE_CLASSIFY_SQL = MEMBERSHIP_CTES + """
+SELECT 'Universe' AS source, symbol, CASE WHEN starts_with(symbol, '/') THEN 'FUTURE' ELSE 'EQUITY' END AS asset_type
+FROM fm
+UNION ALL
+SELECT list_name, symbol, CASE WHEN starts_with(symbol, '/') THEN 'FUTURE' ELSE 'EQUITY' END
+FROM scan_lists WHERE updated >= TIMESTAMP '2024-01-19 00:00:00'
+UNION ALL
+SELECT 'Movers', symbol, CASE WHEN starts_with(symbol, '/') THEN 'FUTURE' ELSE 'EQUITY' END FROM mv"""
+
 OPTION_ELIGIBILITY_SQL = MEMBERSHIP_CTES + "SELECT symbol_primary, freq FROM ranked WHERE optionable = 1"
 
 # Full-market request list for quotes, option chains, minute and daily bars.

@@ -1,6 +1,7 @@
 """Each job against an independent DuckDB statement of the same result, on two data folders."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -8,9 +9,9 @@ from marketlake import jobs
 from marketlake.operators import bars, earnings, feed, flatten, listings, membership, responses, runs, sessions
 from marketlake.plans import loads
 from marketlake.plans import membership as membership_plan
-from marketlake.sources import holiday_pages
+from marketlake.sources import holiday_pages, tables
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = {
     "high_water_marks": (jobs.high_water_marks, bars.HIGH_WATER_MARKS_SQL),
@@ -69,6 +70,9 @@ CASES = {
     "replace_snapshot": (jobs.replace_snapshot, membership_plan.REPLACE_SNAPSHOT_SQL),
     "option_chain_flatten": (jobs.option_chain_flatten, flatten.OPTION_CHAIN_FLATTEN_SQL),
     "run_summary": (jobs.run_summary, runs.RUN_SUMMARY_SQL),
+    "table_scan": (jobs.table_scan, tables.TABLE_SCAN_SQL),
+    "audit_stamp": (jobs.audit_stamp, listings.AUDIT_STAMP_SQL),
+    "asset_type_classify": (jobs.asset_type_classify, membership_plan.ASSET_TYPE_CLASSIFY_SQL),
 }
 
 
@@ -78,3 +82,24 @@ def test_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def _merge_value(v):
+    # Engines render JSON numbers differently (-7.0E-4 and -0.0007); compare numbers as numbers.
+    if v is None:
+        return None
+    try:
+        return round(float(v), 9)
+    except ValueError:
+        return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_option_field_merge_matches_reference_sql(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    got = Counter(r[:5] + (_merge_value(r[5]), r[6])
+                  for r in jobs.option_field_merge(spark, tables_dir).collect())
+    want = Counter(r[:5] + (_merge_value(r[5]), r[6])
+                   for r in duckdb_rows(tables_dir, flatten.OPTION_FIELD_MERGE_SQL))
+    assert got == want, (sum((want - got).values()), sum((got - want).values()), list(want - got)[:3],
+                         list(got - want)[:3])

@@ -14,6 +14,7 @@ from marketlake.operators import listings as L
 from marketlake.operators import membership as M
 from marketlake.operators import responses as R
 from marketlake.operators import sessions as S
+from marketlake.sources.tables import table_scan
 
 UTC = dt.timezone.utc
 
@@ -234,3 +235,64 @@ def test_movers_text_cleaning(spark):
     rows = FL.text_normalize(FL.null_sentinels(FL.movers_flatten(df))).orderBy("position").collect()
     assert [(r.symbol, r.description, r.direction) for r in rows] == [
         ("A", "Sundown Group", "UP"), (None, None, "Up"), (None, "  ", "DOWN"), (None, "null", None)]
+
+
+def test_option_field_merge_overrides_and_fallbacks(spark):
+    # A made-up chain: the first contract overrides symbol and volatility and nests a list; the put side's
+    # only contract is not an object; an empty contract list gives nothing; a repeated strike keeps the first.
+    body = json.dumps({
+        "symbol": "ABC", "status": "SUCCESS", "strategy": "SINGLE", "interval": 0.0, "isDelayed": True,
+        "isIndex": False, "interestRate": 5.0, "underlyingPrice": 10.5, "volatility": 29.0,
+        "daysToExpiration": 0.0, "numberOfContracts": 3,
+        "callExpDateMap": {"2024-01-26:7": {
+            "10.0": [{"symbol": "ABC_C10", "volatility": 31.5, "bid": None, "deliverables": [{"q": 1}]},
+                     {"symbol": "ABC_C10_SECOND"}],
+            "11.0": []}},
+        "putExpDateMap": {"2024-01-26:7": {"10.0": ["not an object"]}},
+    })
+    t = dt.datetime(2024, 1, 19, 17, 35, tzinfo=UTC)
+    df = _responses(spark, [(1, "r", "options", "ABC", None, 1, 200, t, body)])
+    rows = FL.option_field_merge(df).collect()
+    call = {r.field: (r.value, r.origin) for r in rows if r.side == "call"}
+    put = {r.field: (r.value, r.origin) for r in rows if r.side == "put"}
+    assert {r.strike for r in rows} == {10.0}
+    assert call["symbol"] == ("ABC_C10", "contract")
+    assert call["underlyingsymbol"] == ("ABC", "header")
+    assert call["volatility"] == ("31.5", "contract")
+    assert call["underlyingVolatility"] == ("29.0", "header")
+    assert call["bid"] == (None, "contract")
+    assert json.loads(call["deliverables"][0]) == [{"q": 1}]
+    assert call["expDate"] == ("2024-01-26", "strike")
+    assert call["strikePrice"] == ("10.0", "strike")
+    assert call["type"] == ("call", "strike")
+    assert call["status"] == ("SUCCESS", "header")
+    assert len(call) == 13 + 3 + 2
+    assert put["symbol"] == ("ABC", "header") and put["type"] == ("put", "strike") and len(put) == 16
+
+
+def test_audit_stamp_keeps_supplied_added(spark):
+    stamp = F.lit(dt.datetime(2024, 1, 22, 11, tzinfo=UTC))
+    fresh = L.audit_stamp(spark.createDataFrame([Row(key="A"), Row(key="B")]), stamp).collect()
+    assert {r.added for r in fresh} == {r.updated for r in fresh} == {dt.datetime(2024, 1, 22, 11)}
+    old = dt.datetime(2023, 5, 1, 10)
+    kept = L.audit_stamp(spark.createDataFrame([("A", old), ("B", None)], "key string, added timestamp"), stamp)
+    got = {r.key: (r.added, r.updated) for r in kept.collect()}
+    assert got == {"A": (old, dt.datetime(2024, 1, 22, 11)), "B": (dt.datetime(2024, 1, 22, 11),) * 2}
+
+
+def test_asset_type_classify(spark):
+    master = spark.createDataFrame([Row(symbol="ABC"), Row(symbol="/ESH24")])
+    lists = spark.createDataFrame([("Dji", "ABC "), ("Sp500", "/NQH24"), ("Russell", None)],
+                                  "list_name string, symbol string")
+    movers = spark.createDataFrame([Row(symbol="XYZ")])
+    got = sorted((r.source, r.symbol or "", r.asset_type)
+                 for r in M.asset_type_classify(master, lists, movers).collect())
+    assert got == [("Dji", "ABC ", "EQUITY"), ("Movers", "XYZ", "EQUITY"), ("Russell", "", "EQUITY"),
+                   ("Sp500", "/NQH24", "FUTURE"), ("Universe", "/ESH24", "FUTURE"), ("Universe", "ABC", "EQUITY")]
+
+
+def test_table_scan_keeps_catalog_order(spark, tmp_path):
+    path = str(tmp_path)
+    spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double").write.parquet(f"{path}/t.parquet")
+    assert table_scan(spark, path, "t").columns == ["x", "y", "z"]
+    assert table_scan(spark, path, "t", ["z", "x"]).columns == ["x", "z"]
