@@ -386,6 +386,11 @@ def row_arity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.row_arity_filter(Tables(spark, tables_dir).feed_rows).select("row_id", "n_fields", "kept")
 
 
+def feed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars from second-feed rows that pass the eight-field check."""
+    return FD.feed_bars(FD.row_arity_filter(Tables(spark, tables_dir).feed_rows).where("kept"))
+
+
 # --- end-to-end loads -----------------------------------------------------------------------------
 
 def movers_load(spark: SparkSession, tables_dir: str) -> DataFrame:

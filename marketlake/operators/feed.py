@@ -38,3 +38,14 @@ ROW_ARITY_FILTER_SQL = """
 SELECT row_id, CAST(len(fields) AS INTEGER) AS n_fields, coalesce(len(fields) = 8, false) AS kept
 FROM feed_rows
 """
+
+# Reference SQL (DuckDB) for the typed bars of rows with exactly eight fields.
+FEED_BARS_SQL = """
+SELECT fields[1] AS symbol, feed AS frequency,
+       epoch_ms(timezone('America/New_York', TRY_CAST(concat_ws(' ', fields[2], fields[3]) AS TIMESTAMP))) AS datetime,
+       TRY_CAST(fields[4] AS DOUBLE) AS open, TRY_CAST(fields[5] AS DOUBLE) AS high,
+       TRY_CAST(fields[6] AS DOUBLE) AS low, TRY_CAST(fields[7] AS DOUBLE) AS close,
+       TRY_CAST(fields[8] AS BIGINT) AS volume, row_id, received_at
+FROM feed_rows
+WHERE len(fields) = 8
+"""

@@ -24,7 +24,7 @@ def run_dates(responses: DataFrame) -> DataFrame:
 def holiday_gate(responses: DataFrame, calendar: DataFrame) -> DataFrame:
     """``run_id, run_date, kept``: a run is kept unless its run date is a closed date.
 
-    The calendar is derived from a fixed set of holiday pages (a few dates per year), so it is
+    The closed dates are distinct calendar days (at most 366 per year of pages), so they are
     broadcast; the run table has one row per scheduled run.
     """
     closed = calendar.select(F.col("closed_date").alias("run_date"), F.lit(True).alias("_closed")).distinct()
@@ -51,10 +51,11 @@ def _at(day: Column, seconds: Column) -> Column:
 def bar_service_hours(requests: DataFrame, hours: DataFrame) -> DataFrame:
     """Attach ``service_name``, ``open_time`` and ``close_time`` of the bar service to each request.
 
-    Service hours are a fixed, tiny table (one row per broker service), so the join is a broadcast.
+    Only the bar service's rows of the hours table are broadcast (one per service in practice), so the
+    broadcast does not grow with the number of services or requests.
     """
-    h = hours.select(F.col("service_name"), F.col("start_time").alias("open_time"),
-                     F.col("end_time").alias("close_time"))
+    h = hours.where(F.col("service_name") == BAR_SERVICE).select(
+        F.col("service_name"), F.col("start_time").alias("open_time"), F.col("end_time").alias("close_time"))
     return requests.withColumn("service_name", F.lit(BAR_SERVICE)).join(F.broadcast(h), "service_name", "left")
 
 

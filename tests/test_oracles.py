@@ -73,6 +73,7 @@ CASES = {
     "table_scan": (jobs.table_scan, tables.TABLE_SCAN_SQL),
     "audit_stamp": (jobs.audit_stamp, listings.AUDIT_STAMP_SQL),
     "asset_type_classify": (jobs.asset_type_classify, membership_plan.ASSET_TYPE_CLASSIFY_SQL),
+    "feed_bars": (jobs.feed_bars, feed.FEED_BARS_SQL),
 }
 
 
