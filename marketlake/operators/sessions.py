@@ -21,17 +21,23 @@ def run_dates(responses: DataFrame) -> DataFrame:
         "run_id", local_date(F.col("run_start")).alias("run_date"), "run_start")
 
 
-def holiday_gate(responses: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``run_id, run_date, kept``: a run is kept unless its run date is a closed date.
+def gate_runs(runs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``run_id, run_date, kept`` for a table of ``run_id, run_start``: kept unless the date is closed.
 
     The closed dates are distinct calendar days (at most 366 per year of pages), so they are
     broadcast; the run table has one row per scheduled run.
     """
     closed = calendar.select(F.col("closed_date").alias("run_date"), F.lit(True).alias("_closed")).distinct()
-    return run_dates(responses).join(F.broadcast(closed), "run_date", "left").select(
+    dated = runs.select("run_id", local_date(F.col("run_start")).alias("run_date"))
+    return dated.join(F.broadcast(closed), "run_date", "left").select(
         "run_id", "run_date", F.col("_closed").isNull().alias("kept"))
 
 
+def holiday_gate(responses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``run_id, run_date, kept``: a run is kept unless the date of its earliest fetch is closed."""
+    return gate_runs(run_dates(responses), calendar)
+
+
 def open_market_responses(responses: DataFrame, calendar: DataFrame) -> DataFrame:
     """Responses of runs that were not on a closed day."""
     kept = holiday_gate(responses, calendar).where("kept").select("run_id")

@@ -1,6 +1,9 @@
 """Sinks are idempotent and validated; the streaming ingest equals the batch plan across restarts."""
 
+import datetime as dt
+import json
 import os
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +99,46 @@ def test_stream_equals_batch_across_restart(spark, scratch, folder):
     want_outcomes, want_bars = ingest.batch_outcomes(responses, stored, calendar)
     assert _rows(ingest.ingest_outcomes(spark, wh)) == _rows(want_outcomes)
     assert _rows(ingest.streamed_bars(spark, wh)) == _rows(want_bars)
+
+
+RESPONSE_SCHEMA = ("response_id bigint, run_id string, dataset string, symbol string, frequency string, "
+                   "attempt int, http_status int, fetched_at timestamp, body string")
+BAR_SCHEMA = ("symbol string, frequency string, datetime bigint, open double, high double, low double, "
+              "close double, volume bigint, load_id string, loaded_at timestamp")
+
+
+def _bar_body(symbol, ms):
+    candle = {"open": 1.0, "high": 1.5, "low": 0.5, "close": 1.2, "volume": 10, "datetime": ms}
+    return json.dumps({"candles": [candle], "symbol": symbol, "empty": False})
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_stream_keeps_one_run_start_across_batches(spark, scratch, closed):
+    # A made-up bar run that starts late on 2024-01-15 and ends after midnight, landed as two files so
+    # its responses arrive in two micro-batches. The run's date is that of its first fetch.
+    ny = ZoneInfo("America/New_York")
+    rows = [
+        (1, "pricehist-x", "bars", "AAA", "daily", 1, 200, dt.datetime(2024, 1, 15, 23, 59, tzinfo=ny),
+         _bar_body("AAA", 1705381200000)),
+        (2, "pricehist-x", "bars", "BBB", "daily", 1, 200, dt.datetime(2024, 1, 16, 0, 1, tzinfo=ny),
+         _bar_body("BBB", 1705381200000)),
+    ]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, row in enumerate(rows):
+        staging = f"{scratch}/staging/{i}"
+        spark.createDataFrame([row], RESPONSE_SCHEMA).coalesce(1).write.parquet(staging)
+        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
+        os.rename(f"{staging}/{part}", f"{landing}/part_{i}.parquet")
+        os.utime(f"{landing}/part_{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    calendar = spark.createDataFrame([(dt.date(2024, 1, 15 if closed else 1),)], "closed_date date")
+    stored = spark.createDataFrame([], BAR_SCHEMA)
+    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    ingest.run_ingest(spark, landing, stored, calendar, wh, ck, max_files_per_trigger=1)
+    batches = spark.read.parquet(f"{wh}/stream_runs").select("batch_id").distinct().count()
+    assert batches == 2
+    outcomes = {r.response_id: r.outcome for r in ingest.ingest_outcomes(spark, wh).collect()}
+    assert outcomes == ({1: "skipped", 2: "skipped"} if closed else {1: "accept", 2: "accept"})
+    want_outcomes, want_bars = ingest.batch_outcomes(spark.createDataFrame(rows, RESPONSE_SCHEMA), stored, calendar)
+    assert _rows(ingest.ingest_outcomes(spark, wh)) == _rows(want_outcomes)
+    assert _rows(ingest.streamed_bars(spark, wh)) == _rows(want_bars)
