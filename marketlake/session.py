@@ -4,38 +4,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), or None when unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder.rstrip("/") if folder else None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor and the driver can reach for tables that a job keeps between its steps.
+
+    It is the cluster's ``spark.checkpoint.dir``; where that is unset, the SQL warehouse folder, which
+    always has a value and which a cluster points at shared storage.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get(WAREHOUSE_SETTING)).rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str | None:
+def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared folder (never a machine-local temp folder)."""
-    root = shared_folder(spark)
-    return f"{root}/marketlake/{job}-{uuid.uuid4().hex}" if root else None
+    return f"{shared_folder(spark)}/marketlake/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, when one is configured.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 
     Used where one result feeds two branches of a plan (so it is computed once) or where row
-    placement must stay fixed between them. Without a shared folder (local runs) the frame is cached
-    eagerly instead, which fixes the placement for as long as the cached blocks live.
+    placement must stay fixed between them.
     """
     spark = df.sparkSession
-    folder = shared_folder(spark)
-    if folder is None:
-        cached = df.persist()
-        cached.count()
-        return cached
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/marketlake/checkpoints")
     return df.checkpoint(eager=True)
