@@ -6,6 +6,9 @@ from collections.abc import Iterable, Iterator
 
 PIECE_CHARS = 1_000_000
 
+#: What each text counts on top of its characters, so that many empty texts don't share a piece.
+PER_TEXT = 64
+
 
 def pieces(texts: Iterable[str | None], chars: int = PIECE_CHARS) -> Iterator[list[str]]:
     """Lists of consecutive texts of about ``chars`` characters; null becomes empty, a longer text stands alone."""
@@ -13,10 +16,10 @@ def pieces(texts: Iterable[str | None], chars: int = PIECE_CHARS) -> Iterator[li
     size = 0
     for text in texts:
         text = text if isinstance(text, str) else ""
-        if piece and size + len(text) > chars:
+        if piece and size + len(text) + PER_TEXT > chars:
             yield piece
             piece, size = [], 0
         piece.append(text)
-        size += len(text)
+        size += len(text) + PER_TEXT
     if piece:
         yield piece

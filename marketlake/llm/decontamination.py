@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.shingles import SHINGLE_WORDS, shingle_hashes
+from marketlake.llm.joins import broadcast_if_small
+from marketlake.llm.shingles import shingle_hashes
 from marketlake.session import materialize
 
 CONTAINMENT = 0.8
@@ -22,14 +23,6 @@ CONTAINMENT = 0.8
 #: hold. A document that contains 0.8 of an item misses the hits with a probability below 1e-6.
 SIZE_PARTITIONS = [(16, 16, 1), (256, 16, 4), (2**31 - 1, 48, 20)]
 
-#: Rows of item hashes (about 40 bytes each) up to which they are broadcast; larger sets are shuffled.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame, broadcast_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has no more than ``broadcast_rows`` rows."""
-    return F.broadcast(df) if df.limit(broadcast_rows + 1).count() <= broadcast_rows else df
-
 
 def item_shingles(items: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """One row per item and distinct shingle: ``item``, ``size`` (distinct shingles), ``hits`` needed,
@@ -56,7 +49,6 @@ def contained_items(
     id_col: str = "doc_id",
     item_col: str = "item_id",
     threshold: float = CONTAINMENT,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per document and benchmark item it contains: the two ids, ``item_shingles``,
     ``found_shingles`` and ``containment``.
@@ -72,7 +64,7 @@ def contained_items(
 
     found = texts.select("doc", F.explode(shingle_hashes(F.col("_text"))).alias("shingle"))
     candidates = materialize(
-        found.join(_small(sample, broadcast_rows), "shingle")
+        found.join(broadcast_if_small(sample), "shingle")
         .distinct()
         .groupBy("doc", "item", "hits")
         .agg(F.count("*").alias("held"))
@@ -80,13 +72,13 @@ def contained_items(
         .select("doc", "item")
     )
 
-    suspects = _small(candidates.select("doc").distinct(), broadcast_rows)
+    suspects = broadcast_if_small(candidates.select("doc").distinct())
     again = texts.join(suspects, "doc", "left_semi").select(
         "doc", F.explode(F.array_distinct(shingle_hashes(F.col("_text")))).alias("shingle")
     )
     return (
-        again.join(_small(shingles.select("item", "size", "shingle"), broadcast_rows), "shingle")
-        .join(_small(candidates, broadcast_rows), ["doc", "item"], "left_semi")
+        again.join(broadcast_if_small(shingles.select("item", "size", "shingle")), "shingle")
+        .join(broadcast_if_small(candidates), ["doc", "item"], "left_semi")
         .distinct()
         .groupBy("doc", "item", "size")
         .agg(F.count("*").alias("found_shingles"))
