@@ -48,10 +48,14 @@ def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every remaining document, its columns beside its text, and whether the ids decode to the text."""
     with open(queries.tokenizer_file(queries.BYTE_RANKS), "rb") as file:
         ranks = file.read()
-    tokens = docs.withColumn("token_ids", byte_bpe.encode(docs["text"], ranks))
-    decoded = byte_bpe.decode(F.col("token_ids"), ranks)
-    same = decoded == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint")).withColumn("round_trip", same).drop("text")
+    same = F.col("_t.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return (
+        docs.withColumn("_t", byte_bpe.round_trip(docs["text"], ranks))
+        .withColumn("token_ids", F.col("_t.ids"))
+        .withColumn("n_tokens", F.size("_t.ids").cast("bigint"))
+        .withColumn("round_trip", same)
+        .drop("text", "_t")
+    )
 
 
 STAGES = [

@@ -82,28 +82,33 @@ class Encoder:
         self.whole = {token: struct.pack("<i", rank) for token, rank in ranks.items()}
         self.known: dict[str, bytes] = {}
 
-    def learn(self, tokens: set[str]) -> None:
+    def learn(self, tokens: list[str]) -> None:
         """Remember the ids of pre-tokens: a token of the vocabulary is itself, others are merged."""
+        data = [token.encode("utf-8", "replace") for token in tokens]
         merge = []
-        for token in tokens:
-            data = token.encode("utf-8", "replace")
-            if data in self.whole:
-                self.known[token] = self.whole[data]
+        for token, own in zip(tokens, data, strict=True):
+            if own in self.whole:
+                self.known[token] = self.whole[own]
             else:
-                merge.append((token, as_chars(data)))
-        for (token, _), pieces in zip(merge, self.model.encode([chars for _, chars in merge], num_threads=1), strict=True):
-            self.known[token] = self.rank_of_piece[pieces].tobytes()
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Token ids of each text in order."""
+                merge.append((token, own))
+        if merge:
+            # 255 occurs in no UTF-8 text, so all pre-tokens can be mapped to characters in one go.
+            chars = as_chars(b"\xff".join(own for _, own in merge)).split(as_chars(b"\xff"))
+            merged = self.model.encode(chars, num_threads=1)
+            ids = self.rank_of_piece[np.fromiter(chain.from_iterable(merged), np.int64)].tobytes()
+            start = 0
+            for (token, _), found in zip(merge, merged, strict=True):
+                self.known[token] = ids[start : (start := start + 4 * len(found))]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
+        """Token ids of each text in order, in lists of bounded size."""
         for piece in pieces(texts):
             split = [self.split(text) for text in piece]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             if new := set(chain.from_iterable(split)).difference(self.known):
-                self.learn(new)
-            for tokens in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), dtype="<i4")
+                self.learn(list(new))
+            yield [np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), dtype="<i4") for tokens in split]
 
 
 @lru_cache(maxsize=2)
@@ -127,18 +132,50 @@ def encode(text: Column, rank_file: bytes) -> Column:
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(rank_file)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            for ids in encoder.encode(texts):
+                yield pd.Series(ids, dtype=object)
 
     return token_ids(text)
 
 
+class Decoder:
+    """The bytes that token ids stand for, by the inverse of the vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+@lru_cache(maxsize=2)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(_parsed(rank_file))
+
+
 def decode(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that the token ids stand for, by the inverse mapping; null for null, empty for no ids."""
+    """The bytes that the token ids stand for; null for null, empty for no ids."""
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in _parsed(rank_file).items()}
+        decoder = _decoder(rank_file)
         for rows in batches:
-            yield pd.Series([None if x is None else b"".join(map(tokens.__getitem__, x.tolist())) for x in rows], dtype=object)
+            yield pd.Series([None if ids is None else decoder.decode(ids) for ids in rows], dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """Struct of the token ``ids`` of each whole text and the bytes ``decoded`` from them.
+
+    Both in one pass over the texts, where ``decode`` after ``encode`` would hold every batch in two workers.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _encoder(rank_file), _decoder(rank_file)
+        for texts in batches:
+            for ids in encoder.encode(texts):
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(decoder.decode, ids))}, dtype=object)
+
+    return both(text)

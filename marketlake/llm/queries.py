@@ -61,12 +61,12 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
     with open(tokenizer_file(BYTE_RANKS), "rb") as file:
         ranks = file.read()
-    docs = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return docs.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded")).select(
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        sha256(F.col("decoded")).alias("decoded_sha256"),
+        F.size("t.ids").cast("bigint").alias("n_tokens"),
+        sha256(F.array_join(F.col("t.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("t.decoded")).alias("decoded_sha256"),
     )
 
 
