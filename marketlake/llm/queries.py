@@ -77,10 +77,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likeness of every document to the texts labelled good, by cross-entropy difference."""
-    good = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target"))
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    models = lm_scoring.learn(docs)
-    scored = table(spark, tables_dir, "documents").select("doc_id", lm_scoring.cross_entropy(F.col("text"), models).alias("s"))
+    docs = table(spark, tables_dir, "documents")
+    models = lm_scoring.learn(docs, table(spark, tables_dir, "labels").filter("quality = 1"))
+    scored = docs.select("doc_id", lm_scoring.cross_entropy(F.col("text"), models).alias("s"))
     return scored.select("doc_id", "s.*")
 
 
