@@ -147,7 +147,7 @@ def _chains(words: Words, label: np.ndarray, random: np.random.Generator) -> tup
 
 def fit(texts: pd.DataFrame) -> Model:
     """Learn a model from ``texts`` (``text``, ``label``) by gradient steps on the conditional likelihood."""
-    texts = texts[[bool(LETTER.search(x)) for x in texts["text"]]]
+    texts = texts[np.array([bool(LETTER.search(x)) for x in texts["text"]], dtype=bool)]
     languages = sorted(texts["label"].unique())
     n = len(languages)
     weights, transitions = np.zeros((FEATURES, n), np.float32), np.zeros((n, n))
