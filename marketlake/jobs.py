@@ -26,12 +26,16 @@ from marketlake.operators import runs as RUNS
 from marketlake.operators import sessions as S
 from marketlake.operators import worklists as W
 from marketlake.plans import loads
+from marketlake.plans.end_of_day import run_end_of_day
+from marketlake.plans.feed import run_feed_load
 from marketlake.plans.listings import MASTER_COLUMNS, ListingLoad
 from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs
 from marketlake.plans.sinks import appended_table, check_fact_target
+from marketlake.session import run_folder
 from marketlake.sources.holiday_pages import holiday_calendar as calendar_from_pages
-from marketlake.sources.tables import Tables, read_responses
+from marketlake.sources.tables import Tables, table_path
 from marketlake.sources.tables import table_scan as scan_stored
+from marketlake.streaming import ingest
 
 # Scheduled run instants (New York wall clock) of the sample window.
 LISTINGS_AS_OF = dt.datetime(2024, 1, 22, 6, 0)        # Monday symbol-directory load
@@ -51,7 +55,7 @@ class Landed:
 
     @cached_property
     def responses(self) -> DataFrame:
-        return read_responses(self.spark, self.tables.tables_dir)
+        return self.tables.api_responses
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -71,6 +75,9 @@ class Landed:
     def ranked(self, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
         return M.ranked_universe(self.membership(as_of).table())
 
+    def scored(self, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
+        return M.scored_universe(self.membership(as_of).table())
+
     def optionable(self, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
         return M.optionable_universe(self.membership(as_of).table())
 
@@ -218,7 +225,7 @@ def tracked_universe(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def option_eligibility(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
-    return W.option_eligibility(Landed(spark, tables_dir).ranked(as_of)).select("symbol_primary", "freq")
+    return W.option_eligibility(Landed(spark, tables_dir).scored(as_of)).select("symbol_primary", "freq")
 
 
 def refresh_worklist(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF,
@@ -240,7 +247,7 @@ def last_load_date(spark: SparkSession, tables_dir: str, as_of: dt.datetime = FU
 def earnings_due(spark: SparkSession, tables_dir: str, as_of: dt.datetime = FUNDAMENTALS_AS_OF) -> DataFrame:
     landed = Landed(spark, tables_dir)
     last = E.last_load_date(loads.accepted_fundamentals(landed.responses, landed.calendar), as_of)
-    return E.earnings_due(landed.ranked(), landed.tables.event_calendar, last, as_of).select(
+    return E.earnings_due(landed.scored(), landed.tables.event_calendar, last, as_of).select(
         "symbol_primary", "symbol", "symbol_alt", "freq", "event_time")
 
 
@@ -251,7 +258,7 @@ def earnings_priority(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 def latest_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed(spark, tables_dir)
-    return E.latest_earnings(landed.ranked(), landed.tables.event_calendar)
+    return E.latest_earnings(landed.scored(), landed.tables.event_calendar)
 
 
 def earnings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,15 +268,15 @@ def earnings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- responses ------------------------------------------------------------------------------------
 
 def response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.response_triage(read_responses(spark, tables_dir))
+    return R.response_triage(Tables(spark, tables_dir).api_responses)
 
 
 def retry_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.retry_worklist(read_responses(spark, tables_dir))
+    return R.retry_worklist(Tables(spark, tables_dir).api_responses)
 
 
 def candle_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = FL.usable_bars(read_responses(spark, tables_dir))
+    bars = FL.usable_bars(Tables(spark, tables_dir).api_responses)
     return FL.candle_flatten(bars).select(*CANDLE_COLUMNS, "fetched_at")
 
 
@@ -304,7 +311,7 @@ def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RUNS.run_summary(RUNS.response_outcomes(read_responses(spark, tables_dir)))
+    return RUNS.run_summary(RUNS.response_outcomes(Tables(spark, tables_dir).api_responses))
 
 
 # --- calendar and sessions ------------------------------------------------------------------------
@@ -363,13 +370,13 @@ def incremental_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_date_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed(spark, tables_dir)
-    return B.last_date_by_symbol(landed.ranked(), landed.tables.stored_bars)
+    return B.last_date_by_symbol(landed.scored(), landed.tables.stored_bars)
 
 
 def backfill_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PRICE_HISTORY_AS_OF) -> DataFrame:
     landed = Landed(spark, tables_dir)
     marks = B.high_water_marks(landed.tables.stored_bars)
-    return W.backfill_ranges(landed.optionable(), marks, landed.tables.service_hours, as_of)
+    return W.backfill_ranges(landed.scored().where("optionable = 1"), marks, landed.tables.service_hours, as_of)
 
 
 def append_facts(spark: SparkSession, tables_dir: str, target: str = "bars") -> DataFrame:
@@ -388,7 +395,13 @@ def row_arity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars from second-feed rows that pass the eight-field check."""
-    return FD.feed_bars(FD.row_arity_filter(Tables(spark, tables_dir).feed_rows).where("kept"))
+    return FD.feed_bars(FD.row_arity_filter(Tables(spark, tables_dir).feed_rows))
+
+
+def feed_bar_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the second feed into a fresh bar table; returns the bars appended."""
+    t = Tables(spark, tables_dir)
+    return run_feed_load(t.feed_rows, t.stored_bars, f"{run_folder(spark, 'feed-bars')}/warehouse", "feed")
 
 
 # --- end-to-end loads -----------------------------------------------------------------------------
@@ -412,47 +425,27 @@ def price_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.new_bars(landed.responses, landed.calendar, landed.tables.stored_bars)
 
 
-
 # --- streaming ------------------------------------------------------------------------------------
 
-def _stream(spark: SparkSession, tables_dir: str):
-    from marketlake.session import run_folder
-    from marketlake.sources.tables import table_path
-    from marketlake.streaming import ingest
-
-    landed = Landed(spark, tables_dir)
+def _stream(spark: SparkSession, tables_dir: str) -> str:
+    """Drain the landed responses through the streaming ingest into a fresh warehouse; returns its folder."""
+    t = Tables(spark, tables_dir)
     folder = run_folder(spark, "stream-ingest")
-    if folder is None:
-        return ingest.batch_outcomes(landed.responses, landed.tables.stored_bars, landed.calendar)
-    ingest.run_ingest(spark, table_path(tables_dir, "api_responses"), landed.tables.stored_bars, landed.calendar,
-                      f"{folder}/warehouse", f"{folder}/checkpoint")
-    return ingest.ingest_outcomes(spark, f"{folder}/warehouse"), ingest.streamed_bars(spark, f"{folder}/warehouse")
+    ingest.run_ingest(spark, table_path(tables_dir, "api_responses"), t.stored_bars,
+                      calendar_from_pages(t.holiday_pages), f"{folder}/warehouse", f"{folder}/checkpoint")
+    return f"{folder}/warehouse"
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the landed responses through the streaming ingest; one outcome row per response.
-
-    Runs the Structured Streaming query into a fresh folder under ``spark.checkpoint.dir``; without
-    that setting, the same result is computed as a batch plan.
-    """
-    return _stream(spark, tables_dir)[0].select("response_id", "dataset", "outcome", "rows_written")
+    """Drain the landed responses through the streaming ingest; one outcome row per response."""
+    return ingest.ingest_outcomes(spark, _stream(spark, tables_dir))
 
 
 def stream_incremental_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars the streaming ingest appends, with marks carried from run to run."""
-    return _stream(spark, tables_dir)[1]
+    return ingest.streamed_bars(spark, _stream(spark, tables_dir))
 
 
 def end_of_day_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
-    """Run the whole daily sequence into a fresh warehouse under ``spark.checkpoint.dir``.
-
-    Returns the run history the jobs recorded. Without a shared folder the run history is computed
-    as a batch plan instead of being written.
-    """
-    from marketlake.plans.end_of_day import run_end_of_day
-    from marketlake.session import run_folder
-
-    folder = run_folder(spark, "end-of-day")
-    if folder is None:
-        return run_summary(spark, tables_dir)
-    return run_end_of_day(spark, tables_dir, f"{folder}/warehouse", as_of)
+    """Run the whole daily sequence into a fresh warehouse in the shared folder; returns the run history."""
+    return run_end_of_day(spark, tables_dir, f"{run_folder(spark, 'end-of-day')}/warehouse", as_of)

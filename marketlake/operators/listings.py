@@ -117,12 +117,14 @@ def dedup_keep_first(accepted_records: DataFrame) -> DataFrame:
 def duplicate_report(accepted_records: DataFrame) -> DataFrame:
     """The second and later records of each directory, landing day and key, with their 1-based place.
 
-    Numbered with :func:`group_positions`, so even a key repeated a great many times is spread over
-    many tasks instead of one window partition.
+    Only keys counted more than once are numbered, with :func:`group_positions`, so even a key repeated a
+    great many times is spread over many tasks instead of one window partition.
     """
-    rows = accepted_records.select("directory", "landing_date", "key", "file_name", "line_no")
-    numbered = group_positions(rows, ["directory", "landing_date", "key"],
-                               [F.col("file_name").asc(), F.col("line_no").asc()], "occurrence")
+    group = ["directory", "landing_date", "key"]
+    rows = accepted_records.select(*group, "file_name", "line_no")
+    repeated = rows.groupBy(*group).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_{c}") for c in group])
+    again = rows.join(repeated, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group], "left_semi")
+    numbered = group_positions(again, group, [F.col("file_name").asc(), F.col("line_no").asc()], "occurrence")
     return numbered.where(F.col("occurrence") > 1)
 
 

@@ -207,9 +207,13 @@ def membership_score(table: DataFrame) -> DataFrame:
     ).select("spelling", "lookup_symbol", "symbol_primary", "freq")
 
 
+def scored_universe(table: DataFrame) -> DataFrame:
+    """Every snapshot symbol with its score ``freq``, in no order: for jobs that need no position."""
+    return table.withColumn("freq", score(table))
+
+
 def _ranked(table: DataFrame) -> DataFrame:
-    scored = table.withColumn("freq", score(table))
-    return global_positions(scored, [F.col("freq").desc(), F.col("symbol_primary").asc()])
+    return global_positions(scored_universe(table), [F.col("freq").desc(), F.col("symbol_primary").asc()])
 
 
 def ranked_universe(table: DataFrame) -> DataFrame:

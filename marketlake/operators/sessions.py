@@ -39,9 +39,13 @@ def holiday_gate(responses: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def open_market_responses(responses: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Responses of runs that were not on a closed day."""
-    kept = holiday_gate(responses, calendar).where("kept").select("run_id")
-    return responses.join(kept, "run_id", "left_semi")
+    """Responses of runs that were not on a closed day.
+
+    The runs to leave out are broadcast, so response bodies are never shuffled: they are the scheduled runs
+    of closed market days, about ten days a year, whatever the number of responses.
+    """
+    closed = holiday_gate(responses, calendar).where(~F.col("kept")).select("run_id")
+    return responses.join(F.broadcast(closed), "run_id", "left_anti")
 
 
 def _time_of_day_seconds(hhmmss: Column) -> Column:

@@ -1,16 +1,16 @@
 """Fact loads from landed broker responses: movers, quotes and options, fundamentals, price history.
 
-Every load follows the same plan: drop runs on closed days, triage each response, flatten the
-accepted ones, clean text, and append by run. Triage and flattening are narrow (no shuffle); the
-only shuffles are the per-run calendar gate (a small run table), replay removal on narrow rows and,
-for bars, the mark join and the per-bar de-duplication.
+Every load follows the same plan: take the runs that no earlier load took, drop those on closed days,
+triage each response, flatten the accepted ones, clean text, and append by run. Triage and flattening are
+narrow (no shuffle); the only shuffles are the per-run calendar gate (a small run table), replay removal on
+narrow rows and, for bars, the mark join and the per-bar de-duplication.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import bars as B
@@ -18,9 +18,10 @@ from marketlake.operators import earnings as E
 from marketlake.operators import flatten as FL
 from marketlake.operators import responses as R
 from marketlake.operators import runs as RUNS
-from marketlake.functions.times import epoch_ms_to_wall_clock
+from marketlake.functions.times import ny_instant
 from marketlake.operators.sessions import open_market_responses
-from marketlake.plans.sinks import append_facts, write_by_run, write_table
+from marketlake.plans.sinks import append_bars, append_facts, read_facts, read_written, write_by_run, write_table
+from marketlake.session import materialize
 from marketlake.sources.holiday_pages import HOLIDAY_CALENDAR_SQL
 
 MOVERS_COLUMNS = ["run_id", "response_id", "position", "index_symbol", "symbol", "description", "direction",
@@ -72,16 +73,36 @@ def new_bars(responses: DataFrame, calendar: DataFrame, stored: DataFrame) -> Da
     return B.latest_per_bar(fresh).select(*BAR_LOAD_COLUMNS)
 
 
-def fundamentals_worklist(ranked: DataFrame, events: DataFrame, responses: DataFrame, calendar: DataFrame,
-                          as_of: dt.datetime) -> DataFrame:
-    """The earnings-driven work list at ``as_of``, in priority order."""
-    last = E.last_load_date(accepted_fundamentals(responses, calendar), as_of)
-    return E.earnings_priority(E.earnings_due(ranked, events, last, as_of))
+BAR_KEY = ["symbol", "frequency", "datetime"]
 
 
-def _as_facts(rows: DataFrame, stamp_col: str = "fetched_at") -> DataFrame:
+def unloaded_responses(responses: DataFrame, calendar: DataFrame, warehouse: str, as_of: dt.datetime) -> DataFrame:
+    """Responses fetched up to ``as_of`` whose run no earlier load took, or took before its latest fetch.
+
+    The run history tells what was loaded. Only responses since the first such run are read; of those, the runs
+    to leave out are the loaded ones that overlap it, a few, which are broadcast so that no body is shuffled.
+    """
+    landed = responses.where(F.col("fetched_at") <= F.lit(ny_instant(as_of)).cast("timestamp"))
+    history = read_written(responses.sparkSession, warehouse, "run_history")
+    if history is None:
+        return landed
+    runs = open_market_responses(landed.select("run_id", "fetched_at"), calendar).groupBy("run_id").agg(
+        F.min("fetched_at").alias("started"), F.max("fetched_at").alias("latest"))
+    known = history.select("run_id", F.col("ended").alias("_ended"))
+    waiting = runs.join(known, "run_id", "left").where(F.col("_ended").isNull() | (F.col("latest") > F.col("_ended")))
+    first = waiting.agg(F.min("started").alias("started")).first()["started"]
+    if first is None:
+        return landed.where(F.lit(False))
+    since = F.lit(first).cast("timestamp")
+    loaded = runs.where(F.col("latest") >= since).join(known, "run_id").where(F.col("latest") <= F.col("_ended"))
+    # Kept apart from the run history, which the loads of this day are about to change.
+    overlapping = materialize(loaded.select("run_id"))
+    return landed.where(F.col("fetched_at") >= since).join(F.broadcast(overlapping), "run_id", "left_anti")
+
+
+def _as_facts(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Fact rows stamped with ``load_id`` = run and ``loaded_at`` = the run's latest fetch."""
-    loaded = rows.groupBy("run_id").agg(F.max(stamp_col).alias("loaded_at"))
+    loaded = responses.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at"))
     return rows.join(loaded, "run_id").withColumn("load_id", F.col("run_id"))
 
 
@@ -94,15 +115,15 @@ def record_runs(responses: DataFrame, calendar: DataFrame, datasets: tuple[str,
 
 def run_movers_load(responses: DataFrame, calendar: DataFrame, warehouse: str) -> DataFrame:
     rows = movers_rows(responses, calendar)
-    append_facts(_as_facts(rows, "date_added"), warehouse, "movers")
+    append_facts(_as_facts(rows, responses), warehouse, "movers")
     record_runs(responses, calendar, ("movers",), warehouse)
     return rows
 
 
 def run_quotes_options_load(responses: DataFrame, calendar: DataFrame, warehouse: str, version: str) -> DataFrame:
     quotes = quote_rows(responses, calendar)
-    append_facts(_as_facts(quotes), warehouse, "quotes")
-    append_facts(_as_facts(option_rows(responses, calendar)), warehouse, "options")
+    append_facts(_as_facts(quotes, responses), warehouse, "quotes")
+    append_facts(_as_facts(option_rows(responses, calendar), responses), warehouse, "options")
     write_table(R.retry_worklist(gated(responses, calendar, ("quote", "options"))), warehouse, "retry_worklist", version)
     record_runs(responses, calendar, ("quote", "options"), warehouse)
     return quotes
@@ -110,26 +131,50 @@ def run_quotes_options_load(responses: DataFrame, calendar: DataFrame, warehouse
 
 def run_fundamentals_load(responses: DataFrame, calendar: DataFrame, ranked: DataFrame, events: DataFrame,
                           warehouse: str, as_of: dt.datetime) -> DataFrame:
+    """Append fundamentals, then write the work list that follows from the latest load before ``as_of``."""
     rows = fundamentals_rows(responses, calendar)
-    write_table(fundamentals_worklist(ranked, events, responses, calendar, as_of), warehouse,
+    append_facts(_as_facts(rows, responses), warehouse, "fundamentals")
+    loaded = read_facts(responses.sparkSession, warehouse, "fundamentals")
+    last = E.last_load_date(rows if loaded is None else loaded, as_of)
+    write_table(E.earnings_priority(E.earnings_due(ranked, events, last, as_of)), warehouse,
                 "fundamentals_worklist", as_of.strftime("%Y%m%d%H%M"))
-    append_facts(_as_facts(rows), warehouse, "fundamentals")
     record_runs(responses, calendar, ("fundamentals",), warehouse)
     return rows
 
 
+def bars_elsewhere(spark: SparkSession, stored: DataFrame, warehouse: str, runs: DataFrame,
+                   since: dt.datetime | None) -> tuple[DataFrame, DataFrame | None]:
+    """Keys of the bars that other loads than ``runs`` (``load_id``) hold: those before ``since``, those after.
+
+    The first part, with the landed history, sets the marks of a load. The second is there when an older run is
+    loaded again: its bars must not be cut at later marks, but a bar that a later run holds stays there.
+    """
+    table = read_facts(spark, warehouse, "bars")
+    before = stored.select(*BAR_KEY)
+    if table is None or since is None:
+        return before, None
+    others = table.join(runs, "load_id", "left_anti")
+    start = F.lit(since).cast("timestamp")
+    return (before.unionByName(others.where(F.col("loaded_at") < start).select(*BAR_KEY)),
+            others.where(F.col("loaded_at") >= start).select(*BAR_KEY))
+
+
 def run_price_history_load(responses: DataFrame, calendar: DataFrame, stored: DataFrame, ranges: DataFrame,
                            warehouse: str, version: str) -> DataFrame:
-    """Append new bars partitioned by run, frequency and bar date; write the missing ranges."""
+    """Append bars later than their mark, earlier loads included, and write the missing ranges.
+
+    Loading the same runs again replaces their rows; a bar is in the table once, whichever runs fetched it.
+    """
+    spark = responses.sparkSession
     write_table(ranges, warehouse, "backfill_ranges", version)
-    rows = new_bars(responses, calendar, stored)
-    fetched = FL.candle_flatten(R.accepted(gated(responses, calendar, ("bars",)), "bars"))
-    stamped = rows.join(fetched.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at")), "run_id")
-    facts = stamped.withColumns({
-        "load_id": F.col("run_id"),
-        "bar_date": F.to_date(epoch_ms_to_wall_clock(F.col("datetime"))),
-    })
-    append_facts(facts, warehouse, "bars", partition_by=("frequency", "bar_date"))
+    accepted = R.accepted(gated(responses, calendar, ("bars",)), "bars")
+    runs = accepted.select(F.col("run_id").alias("load_id")).distinct()
+    since = responses.where(F.col("dataset") == "bars").agg(F.min("fetched_at").alias("at")).first()["at"]
+    before, after = bars_elsewhere(spark, stored, warehouse, runs, since)
+    rows = new_bars(responses, calendar, before)
+    if after is not None:
+        rows = rows.join(after, BAR_KEY, "left_anti")
+    append_bars(_as_facts(rows, responses).withColumn("source_id", F.col("response_id")), warehouse, runs)
     record_runs(responses, calendar, ("bars",), warehouse)
     return rows
 

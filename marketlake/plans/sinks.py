@@ -1,19 +1,29 @@
 """Table sinks: idempotent fact appends, validated snapshot replacement, plain table writes.
 
-Tables are Parquet folders. Facts are partitioned by ``load_id`` (the run) and written with dynamic
-partition overwrite, so re-running a run replaces exactly that run's partitions and nothing else.
-Snapshots are written as a new ``added=<date>`` partition after validation; readers take the newest
-partition, so a failed validation never touches the table that readers see. Derived tables are
-versioned the same way. No sink deletes a whole table.
+Tables are Parquet folders. A fact write goes into a folder of its own (``attempt``) and counts once a
+small list beside the table names it as the newest write of its runs, so a rerun replaces all of a run's
+rows, also those that the new write no longer holds, and a write that failed half-way is never seen.
+:func:`read_facts` reads a fact table. Snapshots are written as a new ``added=<date>`` partition after
+validation; readers take the newest partition, so a failed validation never touches the table that readers
+see. Derived tables are versioned the same way. No sink deletes a whole table.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import epoch_ms_to_wall_clock
+
 # Fact tables a load may append to.
 FACT_TABLES = ("bars", "quotes", "options", "fundamentals", "movers")
+# The one column order of the bar table, whichever load fills it; ``source_id`` is the response or feed row.
+BAR_FACT_COLUMNS = ["symbol", "frequency", "datetime", "open", "high", "low", "close", "volume", "source_id",
+                    "load_id", "loaded_at"]
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class RefusedTarget(ValueError):
@@ -33,16 +43,52 @@ def table_location(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def append_facts(rows: DataFrame, warehouse: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Append ``rows`` (carrying ``load_id``) to a fact table, replacing only their own runs' partitions.
+def read_written(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """A table as written, or None where nothing has been written to it yet."""
+    try:
+        return spark.read.parquet(table_location(warehouse, table))
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
+
+
+def append_facts(rows: DataFrame, warehouse: str, table: str, partition_by: tuple[str, ...] = (),
+                 runs: DataFrame | None = None) -> None:
+    """Append ``rows`` (carrying ``load_id``) to a fact table in place of all earlier rows of their runs.
 
-    An empty input writes nothing. Writing the same run twice equals writing it once.
+    ``runs`` (``load_id``) names the runs that this write replaces, for loads whose run may end up without a
+    row; by default those that have rows. An empty input changes nothing. Writing the same run twice equals
+    writing it once. Rows of one partition are brought together first, and a large partition is split, so a
+    write makes few files however its input was spread.
     """
     check_fact_target(table)
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", *partition_by)
-     .parquet(table_location(warehouse, table)))
+    spark, attempt = rows.sparkSession, f"w{uuid.uuid4().hex}"
+    gathered = rows.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else rows
+    location = table_location(warehouse, table)
+    (gathered.withColumn("attempt", F.lit(attempt)).write.mode("append")
+     .partitionBy("attempt", *partition_by).parquet(location))
+    if runs is None:
+        written = spark.read.schema(rows.withColumn("attempt", F.lit(attempt)).schema).parquet(location)
+        runs = written.where(F.col("attempt") == attempt)
+    (runs.select("load_id").distinct()
+     .withColumns({"attempt": F.lit(attempt), "written_at": F.current_timestamp()})
+     .coalesce(1).write.mode("append").parquet(table_location(warehouse, f"{table}_writes")))
+
+
+def read_facts(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """Rows of each run's newest write to a fact table, or None before the first row."""
+    rows, writes = read_written(spark, warehouse, table), read_written(spark, warehouse, f"{table}_writes")
+    if rows is None or writes is None:
+        return None
+    newest = writes.groupBy("load_id").agg(F.max_by("attempt", "written_at").alias("attempt"))
+    return rows.join(newest, ["load_id", "attempt"], "left_semi").drop("attempt")
+
+
+def append_bars(bars: DataFrame, warehouse: str, runs: DataFrame) -> None:
+    """Append bars of any load to the bar table, laid out by frequency and New York date."""
+    dated = bars.select(*BAR_FACT_COLUMNS, F.to_date(epoch_ms_to_wall_clock(F.col("datetime"))).alias("bar_date"))
+    append_facts(dated, warehouse, "bars", partition_by=("frequency", "bar_date"), runs=runs)
 
 
 def appended_table(existing: DataFrame, new_rows: DataFrame) -> DataFrame:

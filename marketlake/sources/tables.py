@@ -45,18 +45,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer splits.
-
-    Parquet splits by row group, so a table landed as a few large row groups would parse its JSON
-    bodies on a few cores. Large landed tables already have many splits and are left untouched.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed broker responses, spread over the cluster's cores for JSON parsing."""
-    return spread(read_table(spark, tables_dir, "api_responses"))

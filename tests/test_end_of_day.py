@@ -5,14 +5,14 @@ import os
 
 from marketlake import jobs
 from marketlake.plans.end_of_day import run_end_of_day
-from marketlake.plans.sinks import read_snapshot, table_location
+from marketlake.plans.sinks import read_facts, read_snapshot, table_location
 from tests.conftest import data_root
 
 FACTS = ("movers", "quotes", "options", "fundamentals", "bars")
 
 
 def _counts(spark, wh):
-    return {t: spark.read.parquet(table_location(wh, t)).count() for t in FACTS}
+    return {t: read_facts(spark, wh, t).count() for t in FACTS}
 
 
 def test_daily_sequence_is_idempotent(spark, scratch):
@@ -31,7 +31,7 @@ def test_daily_sequence_is_idempotent(spark, scratch):
         map(tuple, expected.collect()))
     for table in ("listing_quarantine", "listing_duplicates", "raw_nasdaq_listed", "raw_other_listed",
                   "raw_market_participants", "raw_mutual_funds", "symbol_master", "holiday_calendar",
-                  "retry_worklist", "fundamentals_worklist", "backfill_ranges", "response_outcomes", "run_history"):
+                  "retry_worklist", "fundamentals_worklist", "backfill_ranges", "refresh_worklist", "response_outcomes", "run_history"):
         assert os.path.isdir(table_location(wh, table)), table
 
 
@@ -41,6 +41,8 @@ def test_two_consecutive_days(spark, scratch):
     friday, monday = dt.datetime(2024, 1, 19, 22, 0), dt.datetime(2024, 1, 22, 12, 0)
     run_end_of_day(spark, tables_dir, wh, friday)
     run_end_of_day(spark, tables_dir, wh, monday)
+    bars = read_facts(spark, wh, "bars")
+    assert bars.count() == bars.select("symbol", "frequency", "datetime").distinct().count() > 0
     stored = spark.read.parquet(table_location(wh, "membership"))
     assert {r.added for r in stored.select("added").distinct().collect()} == {friday.date(), monday.date()}
     current = read_snapshot(spark, wh, "membership")

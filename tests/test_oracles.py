@@ -74,6 +74,7 @@ CASES = {
     "audit_stamp": (jobs.audit_stamp, listings.AUDIT_STAMP_SQL),
     "asset_type_classify": (jobs.asset_type_classify, membership_plan.ASSET_TYPE_CLASSIFY_SQL),
     "feed_bars": (jobs.feed_bars, feed.FEED_BARS_SQL),
+    "feed_bar_load": (jobs.feed_bar_load, feed.FEED_BAR_LOAD_SQL),
 }
 
 

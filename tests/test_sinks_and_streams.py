@@ -30,10 +30,26 @@ def test_append_same_run_twice_equals_once(spark, scratch):
     first = spark.createDataFrame([("r1", 1), ("r1", 2), ("r2", 3)], "load_id string, x int")
     sinks.append_facts(first, scratch, "bars")
     sinks.append_facts(first.where("load_id = 'r1'"), scratch, "bars")
-    got = spark.read.parquet(sinks.table_location(scratch, "bars"))
+    got = sinks.read_facts(spark, scratch, "bars")
     assert _rows(got.select("load_id", "x")) == [("r1", 1), ("r1", 2), ("r2", 3)]
 
 
+def test_rerun_replaces_all_rows_of_its_run_in_every_partition(spark, scratch):
+    schema = "load_id string, frequency string, x int"
+    assert sinks.read_facts(spark, scratch, "bars") is None
+    first = spark.createDataFrame([("r1", "daily", 1), ("r1", "minute", 2), ("r2", "daily", 3)], schema)
+    sinks.append_facts(first, scratch, "bars", ("frequency",))
+    sinks.append_facts(spark.createDataFrame([("r1", "daily", 4)], schema), scratch, "bars", ("frequency",))
+    read = sinks.read_facts(spark, scratch, "bars").select("load_id", "frequency", "x")
+    assert _rows(read) == [("r1", "daily", 4), ("r2", "daily", 3)]
+    # No rows and no named run: nothing changes. A named run without rows: its rows go.
+    none = spark.createDataFrame([], schema)
+    sinks.append_facts(none, scratch, "bars", ("frequency",))
+    assert _rows(sinks.read_facts(spark, scratch, "bars").select("load_id", "frequency", "x")) == _rows(read)
+    sinks.append_facts(none, scratch, "bars", ("frequency",), runs=first.where("load_id = 'r2'"))
+    assert _rows(sinks.read_facts(spark, scratch, "bars").select("load_id", "x")) == [("r1", 4)]
+
+
 def test_appended_table_replaces_only_new_runs(spark):
     existing = spark.createDataFrame([("old", 1), ("old", 1), ("r1", 9)], "load_id string, x int")
     new = spark.createDataFrame([("r1", 2)], "load_id string, x int")
