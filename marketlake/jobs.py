@@ -19,8 +19,10 @@ from marketlake.operators import bars as B
 from marketlake.operators import earnings as E
 from marketlake.operators import feed as FD
 from marketlake.operators import flatten as FL
+from marketlake.operators import history as H
 from marketlake.operators import listings as L
 from marketlake.operators import membership as M
+from marketlake.operators import options as O
 from marketlake.operators import responses as R
 from marketlake.operators import runs as RUNS
 from marketlake.operators import sessions as S
@@ -208,6 +210,11 @@ def replace_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return checked.where(F.col("_ok")).select(*SNAPSHOT_COLUMNS)
 
 
+def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists that each symbol was in, entered and left at each published snapshot."""
+    return H.membership_history(Tables(spark, tables_dir).membership_snapshots)
+
+
 def membership_score(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
     return M.membership_score(Landed(spark, tables_dir).membership(as_of).table())
 
@@ -296,6 +303,12 @@ def option_field_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.option_field_merge(Landed(spark, tables_dir).accepted("options")).drop("run_id")
 
 
+def option_term_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's option activity and at-the-money volatility per underlying and expiry."""
+    landed = Landed(spark, tables_dir)
+    return O.option_term_structure(loads.option_rows(landed.responses, landed.calendar))
+
+
 def movers_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.movers_flatten(Landed(spark, tables_dir).accepted("movers")).drop("run_id")
 

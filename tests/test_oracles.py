@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 
 from marketlake import jobs
-from marketlake.operators import bars, earnings, feed, flatten, listings, membership, responses, runs, sessions
+from marketlake.operators import (
+    bars, earnings, feed, flatten, history, listings, membership, options, responses, runs, sessions,
+)
 from marketlake.plans import loads
 from marketlake.plans import membership as membership_plan
 from marketlake.sources import holiday_pages, tables
@@ -74,6 +76,8 @@ CASES = {
     "audit_stamp": (jobs.audit_stamp, listings.AUDIT_STAMP_SQL),
     "asset_type_classify": (jobs.asset_type_classify, membership_plan.ASSET_TYPE_CLASSIFY_SQL),
     "feed_bars": (jobs.feed_bars, feed.FEED_BARS_SQL),
+    "membership_history": (jobs.membership_history, history.MEMBERSHIP_HISTORY_SQL),
+    "option_term_structure": (jobs.option_term_structure, options.OPTION_TERM_STRUCTURE_SQL),
     "feed_bar_load": (jobs.feed_bar_load, feed.FEED_BAR_LOAD_SQL),
 }
 
