@@ -115,6 +115,10 @@ def test_stream_equals_batch_across_restart(spark, scratch, folder):
     want_outcomes, want_bars = ingest.batch_outcomes(responses, stored, calendar)
     assert _rows(ingest.ingest_outcomes(spark, wh)) == _rows(want_outcomes)
     assert _rows(ingest.streamed_bars(spark, wh)) == _rows(want_bars)
+    for table in ("quotes", "fundamentals", "options", "movers"):
+        facts = ingest.streamed_facts(spark, wh, table)
+        delivered = want_outcomes.where(F.col("dataset") == {"quotes": "quote"}.get(table, table))
+        assert facts.count() == delivered.agg(F.sum("rows_written")).first()[0]
 
 
 RESPONSE_SCHEMA = ("response_id bigint, run_id string, dataset string, symbol string, frequency string, "
@@ -158,3 +162,33 @@ def test_stream_keeps_one_run_start_across_batches(spark, scratch, closed):
     want_outcomes, want_bars = ingest.batch_outcomes(spark.createDataFrame(rows, RESPONSE_SCHEMA), stored, calendar)
     assert _rows(ingest.ingest_outcomes(spark, wh)) == _rows(want_outcomes)
     assert _rows(ingest.streamed_bars(spark, wh)) == _rows(want_bars)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_stream_does_not_depend_on_batches(spark, scratch, order):
+    # Made-up bars: one run split over two files, the older bar in the later file, and a next run that fetches both
+    # again. The files land one to a batch, in either order.
+    ny = ZoneInfo("America/New_York")
+    older, newer = 1705381200000, 1705467600000
+    rows = [
+        (1, "pricehist-a", "bars", "AAA", "daily", 1, 200, dt.datetime(2024, 1, 18, 1, tzinfo=ny), _bar_body("AAA", newer)),
+        (2, "pricehist-a", "bars", "AAA", "daily", 2, 200, dt.datetime(2024, 1, 18, 2, tzinfo=ny), _bar_body("AAA", older)),
+        (3, "pricehist-b", "bars", "AAA", "daily", 1, 200, dt.datetime(2024, 1, 19, 1, tzinfo=ny), _bar_body("AAA", newer)),
+    ]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, row in enumerate(rows):
+        staging = f"{scratch}/staging/{i}"
+        spark.createDataFrame([row], RESPONSE_SCHEMA).coalesce(1).write.parquet(staging)
+        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
+        os.rename(f"{staging}/{part}", f"{landing}/part_{i}.parquet")
+        at = 1_700_000_000 + order.index(i)
+        os.utime(f"{landing}/part_{i}.parquet", (at, at))
+    calendar = spark.createDataFrame([(dt.date(2024, 1, 1),)], "closed_date date")
+    stored = spark.createDataFrame([], BAR_SCHEMA)
+    wh = f"{scratch}/wh"
+    ingest.run_ingest(spark, landing, stored, calendar, wh, f"{scratch}/ck", max_files_per_trigger=1)
+    assert {r.response_id: r.rows_written for r in ingest.ingest_outcomes(spark, wh).collect()} == {1: 1, 2: 1, 3: 0}
+    want_outcomes, want_bars = ingest.batch_outcomes(spark.createDataFrame(rows, RESPONSE_SCHEMA), stored, calendar)
+    assert _rows(ingest.ingest_outcomes(spark, wh)) == _rows(want_outcomes)
+    assert _rows(ingest.streamed_bars(spark, wh)) == _rows(want_bars)
