@@ -32,7 +32,7 @@ from marketlake.plans.end_of_day import run_end_of_day
 from marketlake.plans.feed import run_feed_load
 from marketlake.plans.listings import MASTER_COLUMNS, ListingLoad
 from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs
-from marketlake.plans.sinks import appended_table, check_fact_target
+from marketlake.plans.sinks import appended_table, check_fact_target, read_facts
 from marketlake.session import run_folder
 from marketlake.sources.holiday_pages import holiday_calendar as calendar_from_pages
 from marketlake.sources.tables import Tables, table_path
@@ -419,23 +419,41 @@ def feed_bar_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- end-to-end loads -----------------------------------------------------------------------------
 
-def movers_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).movers
-
-
-def quotes_options_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = Landed(spark, tables_dir)
-    return loads.quote_rows(landed.responses, landed.calendar)
+def _appended(rows: DataFrame, warehouse: str, table: str) -> DataFrame:
+    """What a load wrote to a fresh fact table, in the columns of ``rows``."""
+    facts = read_facts(rows.sparkSession, warehouse, table)
+    return rows if facts is None else facts.select(*rows.columns)
 
 
-def fundamentals_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = Landed(spark, tables_dir)
-    return loads.fundamentals_rows(landed.responses, landed.calendar)
+def movers_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed movers run into a fresh warehouse, with outcomes and run history; returns the movers."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "movers-load")
+    return _appended(loads.run_movers_load(landed.responses, landed.calendar, warehouse), warehouse, "movers")
 
 
-def price_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = Landed(spark, tables_dir)
-    return loads.new_bars(landed.responses, landed.calendar, landed.tables.stored_bars)
+def quotes_options_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load quotes and option chains into a fresh warehouse, with the retry list; returns the quotes."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "quotes-options-load")
+    rows = loads.run_quotes_options_load(landed.responses, landed.calendar, warehouse, "all")
+    return _appended(rows, warehouse, "quotes")
+
+
+def fundamentals_load(spark: SparkSession, tables_dir: str, as_of: dt.datetime = FUNDAMENTALS_AS_OF) -> DataFrame:
+    """Load fundamentals into a fresh warehouse, with the earnings work list at ``as_of``; returns the rows."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "fundamentals-load")
+    rows = loads.run_fundamentals_load(landed.responses, landed.calendar, landed.scored(),
+                                       landed.tables.event_calendar, warehouse, as_of)
+    return _appended(rows, warehouse, "fundamentals")
+
+
+def price_history_load(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PRICE_HISTORY_AS_OF) -> DataFrame:
+    """Load bars later than the stored ones into a fresh bar table, with the missing ranges; returns the bars."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "price-history-load")
+    rows = loads.run_price_history_load(landed.responses, landed.calendar, landed.tables.stored_bars,
+                                        backfill_ranges(spark, tables_dir, as_of), warehouse, "all")
+    bars = read_facts(spark, warehouse, "bars")
+    return rows if bars is None else bars.withColumnsRenamed({"load_id": "run_id", "source_id": "response_id"}).select(
+        *rows.columns)
 
 
 # --- streaming ------------------------------------------------------------------------------------
