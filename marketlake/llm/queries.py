@@ -77,10 +77,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likeness of every document to the texts labelled good, by cross-entropy difference."""
-    docs = table(spark, tables_dir, "documents")
-    models = lm_scoring.learn(docs, table(spark, tables_dir, "labels").filter("quality = 1"))
-    scored = docs.select("doc_id", lm_scoring.cross_entropy(F.col("text"), models).alias("s"))
-    return scored.select("doc_id", "s.*")
+    wanted = table(spark, tables_dir, "labels").filter("quality = 1")
+    return lm_scoring.cross_entropy(table(spark, tables_dir, "documents"), wanted)
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

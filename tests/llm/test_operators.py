@@ -1,8 +1,10 @@
 """Operators on small rows made up for the tests, odd ones included."""
 
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,10 +153,44 @@ def test_quality_votes_and_language_model_scores_follow_the_labels(spark):
     empty = quality.learn(docs.limit(0), labels.limit(0))
     assert docs.limit(1).select(quality.score(F.col("text"), empty).alias("s")).first().s == 0.5
 
-    models = lm_scoring.learn(docs, docs.filter("doc_id < 30 AND doc_id % 3 != 0"))
-    likeness = {r.doc_id: r.p for r in docs.select("doc_id", lm_scoring.cross_entropy(F.col("text"), models).alias("p")).collect()}
+    likeness = {r.doc_id: r for r in lm_scoring.cross_entropy(docs, docs.filter("doc_id < 30 AND doc_id % 3 != 0")).collect()}
     assert min(likeness[i].score for i in range(0, 30, 3)) > max(likeness[i].score for i in range(30, 60))
-    assert likeness[0].tokens == len(good[0]) + 1 and likeness[60].tokens == likeness[61].tokens == 1
+    assert likeness[0].tokens == len(prose(0)) + 1 and likeness[60].tokens == likeness[61].tokens == 1
+
+
+@pytest.mark.parametrize("one_in", [1, 20, lm_scoring.FREQUENT])
+def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one_in):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", one_in)
+    rare = [chr(0x4E00 + i) for i in range(400)]
+    split = [["a", "b", ",", "a", "b"], ["a", "c"], rare[:200], rare[200:] + rare[200:], [], ["a", "c"]]
+    texts = ["a b, a  b", "a c", "".join(rare[:200]), "".join(rare[200:] * 2), None, "a c"]
+    docs = table(spark, texts)
+    docs = docs.union(docs.filter("doc_id = 1"))
+    split = [*split, split[1]]
+    target = [0, 2]
+
+    def model(chosen):
+        pairs = [p for k in chosen for p in zip(["", *split[k]], [*split[k], ""], strict=True)]
+        return Counter(pairs), Counter(b for _, b in pairs)
+
+    size = len({x for words in split for x in words} | {""})
+
+    def loss(words, pairs, single):
+        def one(a, b):
+            alone = (single[b] + 1) / (single.total() + size)
+            return -math.log((pairs[a, b] + lm_scoring.SMOOTHING * alone) / (single[a] + lm_scoring.SMOOTHING))
+
+        return sum(one(a, b) for a, b in zip(["", *words], [*words, ""], strict=True)) / (len(words) + 1)
+
+    found = lm_scoring.cross_entropy(docs, docs.filter(F.col("doc_id").isin(target))).orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == [0, 1, 1, 2, 3, 4, 5]
+    for r in found:
+        words = split[r.doc_id]
+        assert r.tokens == len(words) + 1
+        assert r.target_loss == pytest.approx(loss(words, *model(target)), abs=1e-5)
+        assert r.background_loss == pytest.approx(loss(words, *model(range(7))), abs=1e-5)
+    assert found[3].score > found[4].score
+    assert lm_scoring.cross_entropy(docs.limit(0), docs).count() == 0
 
 
 def test_secret_rules_and_learned_findings():
