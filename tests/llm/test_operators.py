@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,10 @@ def test_secret_rules_and_learned_findings():
     assert sum(bool(secret_scan.secret_spans(" ".join(prose(i)), net)) for i in range(900, 920)) == 0
     assert secret_scan.fit([]) is None
 
+    path = "//hooks.example.com/services/" + "/".join(prose(2, 12)) + "/T00000000/"
+    behind = [f"{' '.join(prose(i))} {path}{digest(i)[:30].upper()} {' '.join(prose(i))}" for i in range(900, 920)]
+    assert sum(bool(secret_scan.secret_spans(x, net)) for x in behind) >= 18
+
 
 def test_shingles_of_both_implementations_agree_on_words(spark):
     from marketlake.llm.hashing import shingles, word_hashes
