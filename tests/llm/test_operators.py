@@ -217,6 +217,14 @@ def test_secret_rules_and_learned_findings():
     assert sum(bool(secret_scan.secret_spans(x, net)) for x in behind) >= 18
 
 
+def test_the_threshold_keeps_the_required_share_of_findings():
+    random = np.random.default_rng(1)
+    x = random.integers(1, secret_scan.SYMBOLS, (1000, secret_scan.BEFORE + secret_scan.VALUE + secret_scan.AFTER))
+    y = (np.arange(1000) % 10 == 0).astype(int)  # findings are rare and look like the rest, so all have a low probability
+    net = secret_scan.calibrate(secret_scan.train(x[:100], y[:100], random), x, y)
+    assert (secret_scan.probability(x[y == 1], net) >= net.threshold).mean() >= secret_scan.RECALL
+
+
 def test_shingles_of_both_implementations_agree_on_words(spark):
     from marketlake.llm.hashing import shingles, word_hashes
     from marketlake.llm.shingles import shingle_hashes
