@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from marketlake.llm import byte_bpe, decontamination, exact_dedup, language_id, near_dedup, queries
 from marketlake.session import run_folder
 
-#: Share of its words that a text's language must hold for the text to be accepted.
-LEAST_SHARE = 0.5
+#: Share of a text's words that must belong to learned languages, to all of them together.
+LEAST_KNOWN = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep texts that are mostly in one of the labelled languages; texts without letters go.
+    """Keep texts that are mostly in labelled languages, be it one or several; texts without letters go.
 
     When no document has a label there is no language to tell, and all documents stay.
     """
@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if not model.languages:
         return docs
     found = docs.withColumn("_found", language_id.identify(docs["text"], model))
-    accepted = (F.col("_found.language") != language_id.UNDETERMINED) & (F.col("_found.score") >= LEAST_SHARE)
+    accepted = (F.col("_found.language") != language_id.UNDETERMINED) & (F.col("_found.known") >= LEAST_KNOWN)
     return found.filter(accepted).drop("_found")
 
 

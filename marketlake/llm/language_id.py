@@ -35,21 +35,28 @@ LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
-    """Languages, their feature weights (FEATURES, languages), transitions and shares among the labelled texts."""
+    """Languages, their feature weights (FEATURES, languages), transitions and shares among the labelled texts.
+
+    ``seen`` tells which n-grams a language's labelled texts hold, and ``coverage`` which share of a text's words
+    has only n-grams that other texts of its language hold too.
+    """
 
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
     prior: np.ndarray
+    seen: np.ndarray
+    coverage: np.ndarray
 
 
 class Words(NamedTuple):
-    """Feature numbers of words: ``own`` (words, n), ``grams`` one per byte, grouped by word from ``starts``."""
+    """Feature numbers of words: ``own`` (words, n), ``grams`` one per byte, grouped by word from ``starts``; ``lettered`` words aren't numbers."""
 
     own: np.ndarray
     grams: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
+    lettered: np.ndarray
 
 
 def describe(texts: list[str]) -> Words:
@@ -59,7 +66,7 @@ def describe(texts: list[str]) -> Words:
     starts, stops, counts = word_spans(inside, ends)
     letters = np.where(inside, data, 0).astype(np.uint64)
     if not len(starts):
-        return Words(np.zeros((0, 2 * len(AFFIXES) + 1), np.int64), np.zeros(0, np.int64), starts, counts)
+        return Words(np.zeros((0, 2 * len(AFFIXES) + 1), np.int64), np.zeros(0, np.int64), starts, counts, np.zeros(0, bool))
 
     def numbered(hashes: np.ndarray, kind: int) -> np.ndarray:
         return (mixed(hashes + np.uint64(kind << 56)) % np.uint64(FEATURES)).astype(np.int64)
@@ -79,7 +86,8 @@ def describe(texts: list[str]) -> Words:
     # One trigram around each byte of a word; bytes outside words count as the word's edge.
     grams = (letters[:-2] << np.uint64(16) | letters[1:-1] << np.uint64(8) | letters[2:])[inside[1:-1]]
     lengths = stops - starts
-    return Words(np.stack(own, axis=1), numbered(grams, 30), np.cumsum(lengths) - lengths, counts)
+    lettered = np.maximum.reduceat(letters, starts) > ord("9")
+    return Words(np.stack(own, axis=1), numbered(grams, 30), np.cumsum(lengths) - lengths, counts, lettered)
 
 
 def emissions(words: Words, weights: np.ndarray) -> np.ndarray:
@@ -92,6 +100,32 @@ def emissions(words: Words, weights: np.ndarray) -> np.ndarray:
     return out
 
 
+def _learned_grams(words: Words, label: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``seen`` and ``coverage`` of a model, from labelled texts."""
+    text = np.repeat(np.arange(len(label)), words.counts)
+    pairs = np.unique(np.repeat(text, np.diff(words.starts, append=len(words.grams))) * FEATURES + words.grams)
+    seen, coverage = np.zeros((FEATURES, n), bool), np.zeros(n)
+    for k in range(n):
+        texts_with = np.bincount(pairs[label[pairs // FEATURES] == k] % FEATURES, minlength=FEATURES)
+        seen[:, k] = texts_with > 0
+        own = (label[text] == k) & words.lettered
+        if own.any():
+            coverage[k] = np.logical_and.reduceat((texts_with > 1)[words.grams], words.starts)[own].mean()
+    return seen, coverage
+
+
+def known_words(words: Words, best: np.ndarray, model: Model) -> np.ndarray:
+    """Evidence that each word belongs to its ``best`` language: 1 on average for words that do, near 0 for unlearned languages.
+
+    A language whose few labelled texts share no words can't tell, and its words count as known.
+    """
+    out = np.ones(len(best))
+    for k in np.flatnonzero(model.coverage > 0) if len(best) else []:
+        found = np.logical_and.reduceat(np.ascontiguousarray(model.seen[:, k])[words.grams], words.starts)
+        out = np.where(best == k, found / model.coverage[k], out)
+    return out
+
+
 def forward_backward(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of each language, and the expected number of transitions, over all chains.
 
@@ -152,7 +186,7 @@ def fit(texts: pd.DataFrame) -> Model:
     n = len(languages)
     weights, transitions = np.zeros((FEATURES, n), np.float32), np.zeros((n, n))
     if not n:
-        return Model([], weights, transitions, np.zeros(0))
+        return Model([], weights, transitions, np.zeros(0), np.zeros((FEATURES, 0), bool), np.zeros(0))
     words = describe(list(texts["text"]))
     label = texts["label"].map({x: i for i, x in enumerate(languages)}).to_numpy()
     gold = np.repeat(label, words.counts)
@@ -180,7 +214,7 @@ def fit(texts: pd.DataFrame) -> Model:
         gradient = (truth - moves) / len(gold)
         slope_t += gradient**2 * 1e6
         transitions += STEP * 1e3 * gradient / np.sqrt(slope_t)
-    return Model(languages, weights, transitions, np.bincount(label, minlength=n) / len(label))
+    return Model(languages, weights, transitions, np.bincount(label, minlength=n) / len(label), *_learned_grams(words, label, n))
 
 
 def learn(docs: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id") -> Model:
@@ -196,32 +230,36 @@ def _segments(best: np.ndarray, languages: list[str]) -> tuple[list[str], list[i
 
 
 def identify(text: Column, model: Model) -> Column:
-    """Struct ``language``, ``score``, ``run_languages``, ``run_words`` of each whole text.
+    """Struct ``language``, ``score``, ``known``, ``run_languages``, ``run_words`` of each whole text.
 
-    ``score`` is the share of the words that the language holds, between 0 and 1. ``run_languages`` and
+    ``score`` is the share of the words that the language holds, between 0 and 1, and ``known`` the share that
+    belongs to any learned language at all; numbers don't count for it. ``run_languages`` and
     ``run_words`` give the text's runs of words of one language in order. Texts that are null or have
     no letter are ``und`` with score 0 and no runs, and so is every text when there was nothing to learn from.
     """
 
-    @F.pandas_udf("language string, score double, run_languages array<string>, run_words array<int>")
+    @F.pandas_udf("language string, score double, known double, run_languages array<string>, run_words array<int>")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for piece in pieces(texts):
                 words = describe(piece)
                 if not model.languages:
-                    rows += [(UNDETERMINED, 0.0, [], [])] * len(piece)
+                    rows += [(UNDETERMINED, 0.0, 0.0, [], [])] * len(piece)
                     continue
                 found, _ = forward_backward(emissions(words, model.weights), words.counts, model.transitions)
                 best = found.argmax(axis=1)
+                evidence = known_words(words, best, model)
                 last = np.cumsum(words.counts)
                 for whole, a, b in zip(piece, last - words.counts, last, strict=True):
                     if not LETTER.search(whole):
-                        rows.append((UNDETERMINED, 0.0, [], []))
+                        rows.append((UNDETERMINED, 0.0, 0.0, [], []))
                         continue
                     share = found[a:b].mean(axis=0) if b > a else model.prior
                     top = int(share.argmax())
-                    rows.append((model.languages[top], min(1.0, float(share[top])), *_segments(best[a:b], model.languages)))
-            yield pd.DataFrame(rows, columns=["language", "score", "run_languages", "run_words"])
+                    lettered = evidence[a:b][words.lettered[a:b]]
+                    known = min(1.0, float(lettered.mean())) if len(lettered) else 0.0
+                    rows.append((model.languages[top], min(1.0, float(share[top])), known, *_segments(best[a:b], model.languages)))
+            yield pd.DataFrame(rows, columns=["language", "score", "known", "run_languages", "run_words"])
 
     return identified(text)
