@@ -13,10 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of licence notices by identifier, in their published wording.
+#: Sentences of licence notices by identifier, in their published wording. {name} stands for any program or holder.
 LICENSE_SENTENCES = [
-    ("ApacheRef", "Licensed under the Apache License, Version 2.0"),
-    ("ApacheRef", "This project is licensed under the Apache License, Version 2.0"),
     (
         "ApacheComply",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -33,9 +31,6 @@ LICENSE_SENTENCES = [
         "ApacheLimits",
         "See the License for the specific language governing permissions and limitations under the License",
     ),
-    ("MITRef", "Released under the MIT License"),
-    ("MITRef", "Licensed under the MIT License"),
-    ("MITRef", "This project is licensed under the MIT License"),
     (
         "MITGrant",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -49,24 +44,9 @@ LICENSE_SENTENCES = [
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software",
     ),
-    ("GPL3Ref", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL3Ref", "Licensed under the GNU General Public License, version 3"),
-    ("GPL2Ref", "Licensed under the GNU General Public License, version 2"),
-    (
-        "GPLRedistribute2+",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version",
-    ),
-    (
-        "GPLRedistribute3+",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version",
-    ),
     (
         "GPLNoWarranty",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "{name} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
         "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
     ),
     (
@@ -86,20 +66,87 @@ LICENSE_SENTENCES = [
     ),
     (
         "BSDEndorse",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "Neither the name of {name} nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission",
     ),
-    ("CCBYNC4Ref", "Licensed under CC BY-NC 4.0"),
-    ("CCBYNC4Ref", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CCBY4Ref", "Licensed under CC BY 4.0"),
-    ("CCBY4Ref", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CCBYSA4Ref", "Licensed under CC BY-SA 4.0"),
-    ("CCBYSA4Ref", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0Ref", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
-    # The full stop of "v. 2.0" ends the sentence for the splitter.
-    ("MPL2Ref", "This Source Code Form is subject to the terms of the Mozilla Public License, v"),
+    ("MPL2Ref", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "ISCGrant",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "ISCGrant",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "0BSDGrant",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    ("UnlicenseRef", "This is free and unencumbered software released into the public domain"),
+    (
+        "BoostGrant",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, '
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit "
+        "third-parties to whom the Software is furnished to do so, all subject to the following",
+    ),
+    (
+        "EPL2Ref",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0",
+    ),
+    (
+        "EPL1Ref",
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse "
+        "Public License v1.0 which accompanies this distribution, and is available at "
+        "http://www.eclipse.org/legal/epl-v10.html",
+    ),
 ]
 
+#: GNU licences by identifier: the words of their name and their versions.
+GNU = [
+    ("GPL", "General", ("2", "3")),
+    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("LGPL", "Library General", ("2",)),
+    ("AGPL", "Affero General", ("3",)),
+]
+for _name, _kind, _versions in GNU:
+    for _version in _versions:
+        _terms = f"{{name}} is free software; you can redistribute it and/or modify it under the terms of the GNU {_kind} Public License"
+        LICENSE_SENTENCES += [
+            (
+                f"{_name}Redistribute{_version}+",
+                f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, or (at "
+                "your option) any later version",
+            ),
+            (f"{_name}Redistribute{_version}", f"{_terms} version {_version} as published by the Free Software Foundation"),
+        ]
+
+#: Names by which a text refers to a licence, as in "Foo is released under the MIT License".
+LICENSE_NAMES = [
+    ("ApacheRef", "Apache-2.0", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"]),
+    ("MITRef", "MIT", ["MIT License", "MIT"]),
+    ("BSD3Ref", "BSD-3-Clause", ["BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "New BSD License"]),
+    ("BSD2Ref", "BSD-2-Clause", ["BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause", "Simplified BSD License"]),
+    ("GPL3Ref", "GPL-3.0-only", ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3", "GPL-3.0"]),
+    ("GPL2Ref", "GPL-2.0-only", ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2", "GPL-2.0"]),
+    ("LGPL3Ref", "LGPL-3.0-only", ["GNU Lesser General Public License, version 3", "LGPLv3", "LGPL-3.0"]),
+    ("LGPL2.1Ref", "LGPL-2.1-only", ["GNU Lesser General Public License, version 2.1", "LGPLv2.1", "LGPL-2.1"]),
+    ("AGPL3Ref", "AGPL-3.0-only", ["GNU Affero General Public License, version 3", "AGPLv3", "AGPL-3.0"]),
+    ("MPL2Ref", "MPL-2.0", ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"]),
+    ("EPL2Ref", "EPL-2.0", ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL 2.0"]),
+    ("ISCRef", "ISC", ["ISC License"]),
+    ("BoostRef", "BSL-1.0", ["Boost Software License, Version 1.0", "Boost Software License 1.0"]),
+    ("UnlicenseRef", "Unlicense", ["Unlicense"]),
+    ("CCBYNC4Ref", "CC-BY-NC-4.0", ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"]),
+    ("CCBY4Ref", "CC-BY-4.0", ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"]),
+    ("CCBYSA4Ref", "CC-BY-SA-4.0", ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"]),
+]
+LICENSE_SENTENCES += [(ref, f"{{licensed}} {name}") for ref, _, names in LICENSE_NAMES for name in names]
+
 #: Licence by the sentence identifiers that must follow each other; longer rules come first, and a
 #: sentence that a rule has used is not matched again.
 LICENSE_RULES = [
@@ -107,63 +154,59 @@ LICENSE_RULES = [
     ("BSD-3-Clause", ["BSDRedistribute", "BSDSource", "BSDBinary", "BSDEndorse"]),
     ("BSD-2-Clause", ["BSDRedistribute", "BSDSource", "BSDBinary"]),
     ("MIT", ["MITGrant", "MITNotice"]),
-    ("GPL-2.0-or-later", ["GPLRedistribute2+", "GPLNoWarranty"]),
-    ("GPL-3.0-or-later", ["GPLRedistribute3+", "GPLNoWarranty"]),
-    ("GPL-2.0-or-later", ["GPLRedistribute2+"]),
-    ("GPL-3.0-or-later", ["GPLRedistribute3+"]),
     ("Apache-2.0", ["ApacheComply"]),
-    ("Apache-2.0", ["ApacheRef"]),
-    ("MIT", ["MITRef"]),
     ("MIT", ["MITGrant"]),
-    ("GPL-3.0-only", ["GPL3Ref"]),
-    ("GPL-2.0-only", ["GPL2Ref"]),
-    ("CC-BY-NC-4.0", ["CCBYNC4Ref"]),
-    ("CC-BY-4.0", ["CCBY4Ref"]),
-    ("CC-BY-SA-4.0", ["CCBYSA4Ref"]),
     ("CC0-1.0", ["CC0Ref"]),
-    ("MPL-2.0", ["MPL2Ref"]),
+    ("ISC", ["ISCGrant"]),
+    ("0BSD", ["0BSDGrant"]),
+    ("BSL-1.0", ["BoostGrant"]),
+    ("EPL-1.0", ["EPL1Ref"]),
+    *[
+        (f"{name}-{version if '.' in version else version + '.0'}-{kind}", [f"{name}Redistribute{version}{mark}"])
+        for name, _, versions in GNU
+        for version in versions
+        for mark, kind in (("+", "or-later"), ("", "only"))
+    ],
+    *[(spdx, [ref]) for ref, spdx, _ in LICENSE_NAMES],
 ]
 
 #: Every known sentence holds one of these; texts without any have no licence sentence.
-ANCHORS = ["licen", "permission", "redistribut", "copyright", "warrant"]
+ANCHORS = ["licen", "permission", "redistribut", "copyright", "warrant", "public domain", "under"]
 
-#: Lines over which one sentence may be wrapped.
-WRAPPED_LINES = 12
+SENTENCE_END = r"[.!?](?=\s)|\n"
+NOT_WORD = r"[^\p{L}\p{N}\n]+"
 
-SENTENCE_END = r"(?<=[.!?])(?=\s)|\n\s*\n"
-NOT_WORD = r"[^\p{L}\p{N}]+"
+#: What placeholders match in a normalised text: a name may be wrapped, but not begin on an earlier line.
+PLACEHOLDERS = {
+    "{name}": r"\S+(?: \S+){0,7}?(?:\n\S+(?: \S+){0,4}?)?",
+    "{program}": r"\S+(?: \S+){0,7}?",
+    "{licensed}": r"(?:\S+(?: \S+){0,7}? (?:is|are)\s)?(?:licensed|released|distributed|available|provided|published)\sunder"
+    r"(?:\sthe\sterms\sof)?(?:\s(?:the|an?))?",
+}
 
 
-def normalised(sentence: str) -> str:
-    """A known sentence as it is compared: lower case, words separated by one space."""
-    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+def sentence_pattern(sentence: str) -> str:
+    """Regular expression of a known sentence in a normalised text, over however many lines it is wrapped."""
+    if sentence.startswith("{name}"):
+        sentence = sentence.replace("{name}", "{program}", 1)
+    parts = re.split(r"(\{\w+\})", sentence)
+    words = [x for part in parts for x in ([PLACEHOLDERS[part]] if part in PLACEHOLDERS else re.findall(r"[^\W_]+", part.lower()))]
+    see = r"(?:\ssee\s\S+(?:\s\S+){0,9}?)?" if "{licensed}" in parts else ""
+    return r"\s".join(words) + see
 
 
-def _sentence_ids(text: Column, known: Column) -> Column:
+def _sentence_ids(text: Column, sentences: list[tuple[str, str]]) -> Column:
     """Identifiers of the known sentences of ``text`` in order.
 
-    Notices are wrapped, indented and often lack full stops, so a known sentence may cover any run of
-    lines between two sentence ends; at each line the longest one counts.
+    Notices are wrapped, indented and often lack full stops, so a known sentence may cover any run of whole
+    lines and sentences; where several begin, the longest one counts.
     """
-
-    def of_passage(passage: Column) -> Column:
-        lines = F.transform(F.split(passage, "\n"), lambda x: F.trim(F.regexp_replace(F.lower(x), NOT_WORD, " ")))
-
-        def at_line(x: Column, i: Column) -> Column:
-            runs = F.transform(
-                F.sequence(F.lit(WRAPPED_LINES), F.lit(1), F.lit(-1)),
-                lambda n: F.try_element_at(known, F.array_join(F.slice(x, i, n), " ")),
-            )
-            return F.get(F.filter(runs, lambda name: name.isNotNull()), F.lit(0))
-
-        return F.transform(
-            F.array(F.array_remove(lines, "")),
-            lambda x: F.when(
-                F.size(x) > 0, F.transform(F.sequence(F.lit(1), F.size(x)), lambda i: at_line(x, i))
-            ).otherwise(F.array().cast("array<string>")),
-        )[0]
-
-    return F.filter(F.flatten(F.transform(F.split(text, SENTENCE_END), of_passage)), lambda name: name.isNotNull())
+    known = sorted(((sentence_pattern(sentence), name) for name, sentence in sentences), key=lambda x: -len(x[0].split(r"\s")))
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n"), NOT_WORD, " ")
+    plain = F.regexp_replace(plain, r" *\n[ \n]*", "\n")
+    found = F.regexp_extract_all(F.trim(plain), F.lit(f"(?m)^(?:{'|'.join(x for x, _ in known)})$"), F.lit(0))
+    patterns = F.array(*[F.struct(F.lit(rf"\A(?:{x})\z").alias("pattern"), F.lit(name).alias("name")) for x, name in known])
+    return F.transform(found, lambda x: F.filter(patterns, lambda p: F.regexp_like(x, p["pattern"]))[0]["name"])
 
 
 def _marked(sequence: list[str]) -> str:
@@ -188,8 +231,7 @@ def licenses(
     anchored = F.lit(False)
     for anchor in ANCHORS:
         anchored = anchored | lower.contains(anchor)
-    known = F.create_map(*[F.lit(x) for name, sentence in sentences for x in (normalised(sentence), name)])
-    ids = F.when(anchored, _sentence_ids(text, known)).otherwise(F.array().cast("array<string>"))
+    ids = F.when(anchored, _sentence_ids(text, sentences)).otherwise(F.array().cast("array<string>"))
     found = docs.select(F.col(id_col).alias("_id"), ids.alias("_sentences"))
 
     # Each rule in turn replaces what it matches by a mark, which later rules can't match or bridge.

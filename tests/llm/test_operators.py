@@ -93,6 +93,26 @@ def test_license_notices_are_recognised_by_their_sentences(spark):
     assert found[4].sentences == ["MITRef", "MITRef"]
 
 
+def test_names_and_versions_dont_hide_a_license(spark):
+    wording = dict(license_scan.LICENSE_SENTENCES)
+    bsd = ". ".join(wording[x] for x in ("BSDRedistribute", "BSDSource", "BSDBinary", "BSDEndorse"))
+    gnu = "# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    cases = [
+        (bsd.replace("{name}", "Google Inc."), ["BSD-3-Clause"]),
+        (gnu.format("General", 3), ["GPL-3.0-or-later"]),
+        (gnu.format("Lesser General", 2.1), ["LGPL-2.1-or-later"]),
+        (gnu.format("Affero General", 3), ["AGPL-3.0-or-later"]),
+        ("Foo is released under the MIT License.", ["MIT"]),
+        ("Foo is not released under the MIT License.", []),
+        (wording["ISCGrant"], ["ISC"]),
+        (wording["BoostGrant"] + ":", ["BSL-1.0"]),
+        (wording["EPL1Ref"], ["EPL-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ]
+    found = license_scan.licenses(table(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [licenses for _, licenses in cases]
+
+
 def test_byte_tokens_equal_the_tokenizer_and_decode_to_the_text(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
