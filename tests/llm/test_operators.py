@@ -93,7 +93,7 @@ def test_license_notices_are_recognised_by_their_sentences(spark):
     assert found[4].sentences == ["MITRef", "MITRef"]
 
 
-def test_names_and_versions_dont_hide_a_license(spark):
+def test_names_versions_and_narrow_columns_dont_hide_a_license(spark):
     wording = dict(license_scan.LICENSE_SENTENCES)
     bsd = ". ".join(wording[x] for x in ("BSDRedistribute", "BSDSource", "BSDBinary", "BSDEndorse"))
     gnu = "# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
@@ -108,6 +108,7 @@ def test_names_and_versions_dont_hide_a_license(spark):
         (wording["BoostGrant"] + ":", ["BSL-1.0"]),
         (wording["EPL1Ref"], ["EPL-1.0"]),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("\n * ".join(wording["MITGrant"].split()), ["MIT"]),
     ]
     found = license_scan.licenses(table(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
     assert [r.licenses for r in found] == [licenses for _, licenses in cases]
