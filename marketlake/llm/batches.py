@@ -10,12 +10,12 @@ PIECE_CHARS = 1_000_000
 PER_TEXT = 64
 
 
-def pieces(texts: Iterable[str | None], chars: int = PIECE_CHARS) -> Iterator[list[str]]:
-    """Lists of consecutive texts of about ``chars`` characters; null becomes empty, a longer text stands alone."""
+def pieces(texts: Iterable[str | bytes | None], chars: int = PIECE_CHARS) -> Iterator[list[str]]:
+    """Lists of consecutive texts (or their bytes) of about ``chars`` characters; null becomes empty, a longer text stands alone."""
     piece: list[str] = []
     size = 0
     for text in texts:
-        text = text if isinstance(text, str) else ""
+        text = text if isinstance(text, (str, bytes)) else ""
         if piece and size + len(text) + PER_TEXT > chars:
             yield piece
             piece, size = [], 0

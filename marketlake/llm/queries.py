@@ -15,10 +15,12 @@ from marketlake.llm import (
     byte_bpe,
     decontamination,
     exact_dedup,
+    importance,
     language_id,
     license_scan,
     lm_scoring,
     near_dedup,
+    nearest,
     quality,
     secret_scan,
     token_counts,
@@ -113,6 +115,17 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(table(spark, tables_dir, "documents"))
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts; every document with its weight."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by rule, all spans as text and a digest of the rules' spans."""
     docs = table(spark, tables_dir, "documents")
