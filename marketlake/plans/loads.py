@@ -258,7 +258,7 @@ SELECT run_id, response_id, symbol,
 FROM f WHERE json_type(f) = 'OBJECT'
 """
 
-_CANDLES_OF = """
+CANDLES_OF_SQL = """
   SELECT r.run_id, r.response_id, r.symbol, r.frequency, r.fetched_at, CAST(i AS INTEGER) AS position,
          TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].datetime') AS BIGINT) AS datetime,
          TRY_CAST(json_extract_string(r.body, '$.candles[' || i || '].open') AS DOUBLE) AS open,
@@ -271,7 +271,7 @@ _CANDLES_OF = """
 
 PRICE_HISTORY_LOAD_SQL = f"""
 WITH r AS ({gated_accepted_sql('bars')}),
-c AS ({_CANDLES_OF}),
+c AS ({CANDLES_OF_SQL}),
 marks AS (SELECT symbol, frequency, max(datetime) AS mark_ms FROM stored_bars GROUP BY symbol, frequency),
 kept AS (SELECT c.* FROM c LEFT JOIN marks m ON m.symbol = c.symbol AND m.frequency = c.frequency
          WHERE m.mark_ms IS NULL OR c.datetime > m.mark_ms)
@@ -284,7 +284,7 @@ WHERE rn = 1
 INCREMENTAL_CANDLES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (response_id) * FROM ({R.TRIAGED_RESPONSES_SQL}) t
            WHERE dataset = 'bars' AND outcome = 'accept'),
-c AS ({_CANDLES_OF}),
+c AS ({CANDLES_OF_SQL}),
 marks AS (SELECT symbol, frequency, max(datetime) AS mark_ms FROM stored_bars GROUP BY symbol, frequency)
 SELECT c.response_id, c.position, c.symbol, c.frequency, c.datetime, c.open, c.high, c.low, c.close, c.volume
 FROM c LEFT JOIN marks m ON m.symbol = c.symbol AND m.frequency = c.frequency
@@ -294,7 +294,7 @@ WHERE m.mark_ms IS NULL OR c.datetime > m.mark_ms
 APPEND_FACTS_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (response_id) * FROM ({R.TRIAGED_RESPONSES_SQL}) t
            WHERE dataset = 'bars' AND outcome = 'accept'),
-c AS ({_CANDLES_OF}),
+c AS ({CANDLES_OF_SQL}),
 loaded AS (SELECT run_id, max(fetched_at) AS loaded_at FROM api_responses GROUP BY run_id),
 new_rows AS (SELECT c.symbol, c.frequency, c.datetime, c.open, c.high, c.low, c.close, c.volume,
                     c.run_id AS load_id, l.loaded_at FROM c JOIN loaded l USING (run_id))

@@ -28,12 +28,15 @@ def _norm(v):
     return v
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(tables_dir: str, sql: str, more: dict[str, str] | None = None) -> list[tuple]:
+    """Rows of ``sql`` over the tables of a folder and those in ``more``, by name and file pattern."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, pattern in (more or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     return con.execute(sql).fetchall()
 
 
@@ -41,9 +44,9 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
+def assert_same_rows(spark_df, tables_dir: str, sql: str, more: dict[str, str] | None = None) -> None:
     got = Counter(tuple(_norm(v) for v in r) for r in spark_rows(spark_df))
-    want = Counter(tuple(_norm(v) for v in r) for r in duckdb_rows(tables_dir, sql))
+    want = Counter(tuple(_norm(v) for v in r) for r in duckdb_rows(tables_dir, sql, more))
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
