@@ -1,6 +1,7 @@
 """Ready-to-run jobs over a folder of landed tables.
 
-Each public function takes ``(spark, tables_dir)`` and returns a lazy DataFrame; nothing is collected.
+Each public function takes ``(spark, tables_dir)`` and returns a DataFrame; nothing is collected. Jobs that keep a
+table write it to a fresh folder under the shared one and return what they wrote.
 ``tables_dir`` holds one Parquet dataset per landed table (``listing_files``, ``scan_lists``,
 ``event_calendar``, ``api_responses``, ``stored_bars``, ``holiday_pages``, ``service_hours``,
 ``feed_rows``). Jobs that depend on the run instant take ``as_of`` (New York wall clock); the
@@ -30,10 +31,13 @@ from marketlake.operators import worklists as W
 from marketlake.plans import loads
 from marketlake.plans.end_of_day import run_end_of_day
 from marketlake.plans.feed import run_feed_load
-from marketlake.plans.listings import MASTER_COLUMNS, ListingLoad
-from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs
-from marketlake.plans.sinks import appended_table, check_fact_target, read_facts
-from marketlake.session import run_folder
+from marketlake.plans.listings import ListingLoad, run_symbol_master
+from marketlake.plans.membership import SNAPSHOT_COLUMNS, MembershipInputs, run_membership
+from marketlake.plans.sinks import (
+    appended_table, check_fact_target, read_facts, read_latest, read_snapshot, table_location, write_by_run, write_table,
+)
+from marketlake.plans.sinks import replace_snapshot as publish_snapshot
+from marketlake.session import materialize, run_folder
 from marketlake.sources.holiday_pages import holiday_calendar as calendar_from_pages
 from marketlake.sources.tables import Tables, table_path
 from marketlake.sources.tables import table_scan as scan_stored
@@ -87,6 +91,13 @@ class Landed:
         return R.accepted(self.responses, dataset)
 
 
+def written(df: DataFrame, table: str) -> DataFrame:
+    """``df`` as read back from a table written to a fresh warehouse in the shared folder."""
+    warehouse = run_folder(df.sparkSession, table)
+    write_table(df, warehouse, table, "all")
+    return read_latest(df.sparkSession, warehouse, table, df)
+
+
 UNIVERSE_COLUMNS = ["symbol_primary", "symbol", "symbol_alt", "freq", "position"]
 CANDLE_COLUMNS = ["response_id", "position", "symbol", "frequency", "datetime", "open", "high", "low", "close",
                   "volume"]
@@ -107,7 +118,10 @@ def listing_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).listings().conformed.select("file_name", "line_no", "directory", "key", "reason")
+    """Every listing record with its reject reason; rejected ones go to the quarantine table."""
+    conformed = materialize(Landed(spark, tables_dir).listings().conformed)
+    write_table(L.rejected(conformed), run_folder(spark, "conform-schema"), "listing_quarantine", "all")
+    return conformed.select("file_name", "line_no", "directory", "key", "reason")
 
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +165,10 @@ def symbol_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def symbol_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).listings().master().select(*MASTER_COLUMNS)
+    """Load all landing days: quarantine, repeated keys, the four raw dimensions and the master, which is returned."""
+    warehouse = run_folder(spark, "symbol-master")
+    master = run_symbol_master(Tables(spark, tables_dir).listing_files, warehouse, "all")
+    return read_latest(spark, warehouse, "symbol_master", master)
 
 
 # --- membership -----------------------------------------------------------------------------------
@@ -194,20 +211,23 @@ def sector_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def membership_table(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
-    return Landed(spark, tables_dir).membership(as_of).table()
+    """Replace the membership snapshot and return it; a closed market day publishes none."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "membership-table")
+    table = run_membership(landed.membership(as_of), landed.calendar, warehouse)
+    if table is None:
+        return landed.membership(as_of).table().limit(0)
+    return read_snapshot(spark, warehouse, "membership").select(*SNAPSHOT_COLUMNS)
 
 
 def replace_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.datetime = MEMBERSHIP_AS_OF) -> DataFrame:
-    """The snapshot table after a validated replace: exactly the candidate rows, stamped today.
+    """The membership snapshot after it was validated and replaced as a whole, stamped with its day.
 
-    Validation is part of the plan: a duplicated ``symbol_primary`` makes the job fail (ANSI
-    ``raise_error``) instead of publishing a table.
+    A ``symbol_primary`` that isn't unique makes the job fail before anything is published.
     """
-    table = Landed(spark, tables_dir).membership(as_of).table()
-    counts = table.groupBy("symbol_primary").agg(F.count(F.lit(1)).alias("_n"))
-    checked = table.join(counts, "symbol_primary").withColumn(
-        "_ok", F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(F.lit("membership key not unique"))))
-    return checked.where(F.col("_ok")).select(*SNAPSHOT_COLUMNS)
+    warehouse = run_folder(spark, "replace-snapshot")
+    table = materialize(Landed(spark, tables_dir).membership(as_of).table())
+    publish_snapshot(table.drop("added"), warehouse, "membership", "symbol_primary", as_of.date())
+    return read_snapshot(spark, warehouse, "membership").select(*SNAPSHOT_COLUMNS)
 
 
 def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,13 +344,18 @@ def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RUNS.run_summary(RUNS.response_outcomes(Tables(spark, tables_dir).api_responses))
+    """Write one row of run history for every landed run, and return them."""
+    warehouse = run_folder(spark, "run-summary")
+    history = RUNS.run_summary(RUNS.response_outcomes(Tables(spark, tables_dir).api_responses))
+    write_by_run(history, warehouse, "run_history")
+    return spark.read.schema(history.schema).parquet(table_location(warehouse, "run_history")).select(*history.columns)
 
 
 # --- calendar and sessions ------------------------------------------------------------------------
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).calendar
+    """Write the table of closed market dates, and return it."""
+    return written(Landed(spark, tables_dir).calendar, "holiday_calendar")
 
 
 def holiday_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,6 +412,11 @@ def last_date_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PRICE_HISTORY_AS_OF) -> DataFrame:
+    """Write the missing bar ranges of optionable symbols for the fetcher, and return them."""
+    return written(missing_ranges(spark, tables_dir, as_of), "backfill_ranges")
+
+
+def missing_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     landed = Landed(spark, tables_dir)
     marks = B.high_water_marks(landed.tables.stored_bars)
     return W.backfill_ranges(landed.scored().where("optionable = 1"), marks, landed.tables.service_hours, as_of)
@@ -398,11 +428,13 @@ def append_facts(spark: SparkSession, tables_dir: str, target: str = "bars") ->
     landed = Landed(spark, tables_dir)
     candles = FL.candle_flatten(landed.accepted("bars"))
     loaded = landed.responses.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at"))
-    new_rows = candles.join(loaded, "run_id").withColumn("load_id", F.col("run_id"))
+    new_rows = candles.join(F.broadcast(loaded), "run_id").withColumn("load_id", F.col("run_id"))
     return appended_table(landed.tables.stored_bars, new_rows)
 
 
 def row_arity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each second-feed row has its eight fields; such rows go to the bar table, others to the reject report."""
+    feed_bar_load(spark, tables_dir)
     return FD.row_arity_filter(Tables(spark, tables_dir).feed_rows).select("row_id", "n_fields", "kept")
 
 
@@ -450,7 +482,7 @@ def price_history_load(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     """Load bars later than the stored ones into a fresh bar table, with the missing ranges; returns the bars."""
     landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "price-history-load")
     rows = loads.run_price_history_load(landed.responses, landed.calendar, landed.tables.stored_bars,
-                                        backfill_ranges(spark, tables_dir, as_of), warehouse, "all")
+                                        missing_ranges(spark, tables_dir, as_of), warehouse, "all")
     bars = read_facts(spark, warehouse, "bars")
     return rows if bars is None else bars.withColumnsRenamed({"load_id": "run_id", "source_id": "response_id"}).select(
         *rows.columns)

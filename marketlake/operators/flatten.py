@@ -20,6 +20,35 @@ QUOTE_TEXT = ("description", "cusip", "exchange")
 MOVER_TEXT = ("symbol", "description", "direction")
 
 
+# What each kind of response carries, by the name of its column once parsed.
+_PAYLOADS = {
+    "candles": lambda: F.from_json("body", CANDLES_SCHEMA)["candles"],
+    "quote": lambda: F.from_json(symbol_object(F.col("body"), F.col("symbol")), TEXT_MAP),
+    "fundamental": lambda: F.from_json(
+        F.get_json_object(symbol_object(F.col("body"), F.col("symbol")), "$.fundamental"), TEXT_MAP),
+    "chain": lambda: F.from_json("body", OPTION_CHAIN_SCHEMA),
+    "movers": lambda: F.from_json("body", MOVERS_SCHEMA),
+}
+PAYLOAD_OF = {"bars": "candles", "quote": "quote", "fundamentals": "fundamental", "options": "chain", "movers": "movers"}
+
+
+def payload(responses: DataFrame, name: str) -> Column:
+    """A response's payload: its own column where :func:`parse_payloads` made one, else parsed from the body."""
+    return F.col(name) if name in responses.columns else _PAYLOADS[name]()
+
+
+def parse_payloads(triaged: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
+    """Replace the body of triaged responses by typed payload columns, one for each of ``datasets``.
+
+    Flatteners and row counts then read these columns, so a body is read once however many tables follow from it.
+    Only accepted responses have a payload.
+    """
+    def parsed(dataset: str) -> Column:
+        return F.when((F.col("dataset") == dataset) & (F.col("outcome") == "accept"), _PAYLOADS[PAYLOAD_OF[dataset]]())
+
+    return triaged.withColumns({PAYLOAD_OF[d]: parsed(d) for d in datasets}).drop("body")
+
+
 def usable_bars(responses: DataFrame) -> DataFrame:
     """Bars responses whose body is a JSON object with ``empty`` equal to false (status not checked)."""
     body = F.col("body")
@@ -35,7 +64,7 @@ def candle_flatten(bars: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     exploded = bars.select(
         "response_id", "run_id", "symbol", "frequency", "fetched_at",
-        F.posexplode(F.from_json("body", CANDLES_SCHEMA)["candles"]).alias("position", "c"),
+        F.posexplode(payload(bars, "candles")).alias("position", "c"),
     )
     rows = exploded.select(
         "response_id", "position", "symbol", "frequency",
@@ -55,7 +84,7 @@ def quote_flatten(quotes: DataFrame) -> DataFrame:
     """
     q = quotes.select(
         "response_id", "run_id", "fetched_at", F.upper("symbol").alias("symbol"),
-        F.from_json(symbol_object(F.col("body"), F.col("symbol")), TEXT_MAP).alias("q"),
+        payload(quotes, "quote").alias("q"),
     ).where(F.col("q").isNotNull())
     m = F.col("q")
     return q.select(
@@ -83,10 +112,9 @@ FUNDAMENTAL_FIELDS = {
 
 def fundamentals_flatten(fundamentals: DataFrame) -> DataFrame:
     """One row per accepted fundamentals response from ``body[SYMBOL].fundamental``."""
-    inner = symbol_object(F.col("body"), F.col("symbol"))
     f = fundamentals.select(
         "response_id", "run_id", "fetched_at", F.upper("symbol").alias("symbol"),
-        F.from_json(F.get_json_object(inner, "$.fundamental"), TEXT_MAP).alias("f"),
+        payload(fundamentals, "fundamental").alias("f"),
     ).where(F.col("f").isNotNull())
     return f.select(
         "run_id", "response_id", "symbol",
@@ -106,9 +134,9 @@ def first_contract(contracts: Column) -> Column:
     return F.from_json(F.get(contracts, 0), TEXT_MAP)
 
 
-def _option_strikes(options: DataFrame, schema: str) -> DataFrame:
+def _option_strikes(options: DataFrame, header: Column) -> DataFrame:
     """One row per side, expiry and strike of each chain: header ``h`` and the strike's ``contracts``."""
-    chain = options.select("response_id", "run_id", "fetched_at", F.from_json("body", schema).alias("h"))
+    chain = options.select("response_id", "run_id", "fetched_at", header.alias("h"))
     sides = chain.select(
         "response_id", "run_id", "fetched_at", "h",
         F.inline(F.array(
@@ -129,7 +157,7 @@ def option_chain_flatten(options: DataFrame) -> DataFrame:
     always the header's. Empty sides and empty contract lists give no row; nested values become JSON text.
     A strike (or expiry date) repeated inside one object keeps its first occurrence in document order.
     """
-    strikes = _option_strikes(options, OPTION_CHAIN_SCHEMA)
+    strikes = _option_strikes(options, payload(options, "chain"))
     first = strikes.where(F.size("contracts") > 0).withColumn("c", first_contract(F.col("contracts")))
     h, c = F.col("h"), F.col("c")
     rows = first.select(
@@ -167,7 +195,7 @@ def option_field_merge(options: DataFrame) -> DataFrame:
     Values are text; nested values are their JSON text. ``origin`` is ``header``, ``strike`` or
     ``contract``. Strikes are keyed as in :func:`option_chain_flatten` (first occurrence wins).
     """
-    strikes = _option_strikes(options, OPTION_MERGE_SCHEMA)
+    strikes = _option_strikes(options, F.from_json("body", OPTION_MERGE_SCHEMA))
     first = strikes.where(F.size("contracts") > 0).select(
         "response_id", "run_id", "side",
         F.try_to_date(F.substring("expiry", 1, 10)).alias("expiration_date"),
@@ -201,7 +229,7 @@ def movers_flatten(movers: DataFrame) -> DataFrame:
     """One row per mover of each accepted index response, tagged with the index; text as received."""
     m = movers.select(
         "response_id", "run_id", "fetched_at", F.col("symbol").alias("index_symbol"),
-        F.posexplode(F.from_json("body", MOVERS_SCHEMA)).alias("position", "m"),
+        F.posexplode(payload(movers, "movers")).alias("position", "m"),
     )
     return m.select(
         "run_id", "response_id", "position", "index_symbol",
@@ -227,16 +255,6 @@ def text_normalize(rows: DataFrame, direction_columns=("direction",)) -> DataFra
 
 def delivered_rows(triaged: DataFrame) -> Column:
     """Number of fact rows an accepted response yields when flattened, computed without exploding."""
-    body, ds = F.col("body"), F.col("dataset")
-    # Each parse is guarded by its dataset so subexpression elimination never parses a body twice over.
-    bars = F.coalesce(F.size(F.when(ds == "bars", F.from_json(body, CANDLE_COUNT_SCHEMA)["candles"])), F.lit(0))
-    quote = F.when((ds == "quote") & F.from_json(symbol_object(body, F.col("symbol")), TEXT_MAP).isNotNull(),
-                   1).otherwise(0)
-    fundamentals = F.when((ds == "fundamentals") & F.from_json(
-        F.get_json_object(symbol_object(body, F.col("symbol")), "$.fundamental"), TEXT_MAP).isNotNull(),
-        1).otherwise(0)
-    chain = F.when(ds == "options", F.from_json(body, OPTION_CHAIN_SCHEMA))
-
     def side_rows(side: Column) -> Column:
         # Distinct (expiry date, strike) pairs with a non-empty contract list, as the flattener keys them.
         pairs = F.flatten(F.transform(F.map_entries(side), lambda e: F.transform(
@@ -245,10 +263,25 @@ def delivered_rows(triaged: DataFrame) -> Column:
                                s["key"].try_cast("double").alias("k")))))
         return F.coalesce(F.size(F.array_distinct(pairs)), F.lit(0))
 
-    options = side_rows(chain["callExpDateMap"]) + side_rows(chain["putExpDateMap"])
-    movers = F.coalesce(F.size(F.when(ds == "movers", F.from_json(body, MOVERS_SCHEMA))), F.lit(0))
-    n = (F.when(ds == "bars", bars).when(ds == "quote", quote).when(ds == "fundamentals", fundamentals)
-         .when(ds == "options", options).when(ds == "movers", movers).otherwise(0))
+    def listed(values: Column) -> Column:
+        return F.coalesce(F.size(values), F.lit(0))
+
+    counts = {
+        "bars": listed,
+        "quote": lambda fields: fields.isNotNull().cast("int"),
+        "fundamentals": lambda fields: fields.isNotNull().cast("int"),
+        "options": lambda chain: side_rows(chain["callExpDateMap"]) + side_rows(chain["putExpDateMap"]),
+        "movers": listed,
+    }
+    parsed, n = "body" not in triaged.columns, F.lit(0)
+    for dataset, count in counts.items():
+        if parsed and PAYLOAD_OF[dataset] not in triaged.columns:
+            continue
+        value = payload(triaged, PAYLOAD_OF[dataset])
+        if dataset == "bars" and not parsed:
+            value = F.from_json("body", CANDLE_COUNT_SCHEMA)["candles"]
+        # Each parse is guarded by its dataset so subexpression elimination never parses a body twice over.
+        n = F.when(F.col("dataset") == dataset, count(F.when(F.col("dataset") == dataset, value))).otherwise(n)
     return F.when(F.col("outcome") == "accept", n).otherwise(0).cast("bigint")
 
 

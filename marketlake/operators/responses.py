@@ -73,7 +73,12 @@ def response_triage(responses: DataFrame) -> DataFrame:
 def accepted(responses: DataFrame, dataset: str | tuple[str, ...]) -> DataFrame:
     """Responses of the given dataset(s) that triage accepts (replays not yet removed)."""
     datasets = (dataset,) if isinstance(dataset, str) else dataset
-    return triage_columns(responses.where(F.col("dataset").isin(*datasets))).where(F.col("outcome") == ACCEPT)
+    return triaged(responses.where(F.col("dataset").isin(*datasets))).where(F.col("outcome") == ACCEPT)
+
+
+def triaged(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``outcome`` and ``reason``, worked out here unless they are already there."""
+    return responses if "outcome" in responses.columns else triage_columns(responses)
 
 
 def retry_worklist(responses: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def retry_worklist(responses: DataFrame) -> DataFrame:
     Groups are run, dataset, symbol and frequency (nulls equal); the latest attempt is the greatest
     attempt, then the latest ``fetched_at``, then the greatest ``response_id``.
     """
-    t = triage_columns(responses).select(
+    t = triaged(responses).select(
         "run_id", "dataset", "symbol", "frequency", "attempt", "fetched_at", "response_id", "outcome", "reason")
     latest = t.groupBy("run_id", "dataset", "symbol", "frequency").agg(
         F.max_by(F.struct("attempt", "outcome", "reason"), F.struct("attempt", "fetched_at", "response_id")).alias("l"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.flatten import delivered_rows
-from marketlake.operators.responses import ACCEPT, triage_columns
+from marketlake.operators.responses import ACCEPT, triaged
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Per landed response (replays removed): triage outcome and the fact rows it yields."""
-    t = triage_columns(responses)
+    t = triaged(responses)
     return t.select(
         "response_id", "run_id", "dataset", "symbol", "fetched_at", "outcome", "reason",
         delivered_rows(t).alias("rows"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import listings as L
 from marketlake.plans.sinks import write_table
+from marketlake.session import materialize
 from marketlake.sources.listing_files import landing_days, listing_file_scan
 
 RAW_DIMENSIONS = {
@@ -68,6 +69,9 @@ def run_symbol_master(lines: DataFrame, warehouse: str, version: str, up_to: dt.
     and the merged master.
     """
     load = ListingLoad.from_lines(lines, up_to)
+    # Seven tables follow from the typed records, which are therefore kept.
+    conformed = materialize(load.conformed)
+    load = replace(load, conformed=conformed, kept=materialize(L.dedup_keep_first(L.accepted(conformed))))
     write_table(L.rejected(load.conformed), warehouse, "listing_quarantine", version)
     write_table(load.duplicates(), warehouse, "listing_duplicates", version)
     for directory, table in RAW_DIMENSIONS.items():

@@ -21,7 +21,7 @@ from marketlake.operators import runs as RUNS
 from marketlake.functions.times import ny_instant
 from marketlake.operators.sessions import open_market_responses
 from marketlake.plans.sinks import append_bars, append_facts, read_facts, read_written, write_by_run, write_table
-from marketlake.session import materialize
+from marketlake.session import materialize, run_folder
 from marketlake.sources.holiday_pages import HOLIDAY_CALENDAR_SQL
 
 MOVERS_COLUMNS = ["run_id", "response_id", "position", "index_symbol", "symbol", "description", "direction",
@@ -44,7 +44,11 @@ def gated(responses: DataFrame, calendar: DataFrame, datasets: tuple[str, ...])
 
 def movers_rows(responses: DataFrame, calendar: DataFrame) -> DataFrame:
     """Cleaned movers of accepted index responses; each index stands on its own."""
-    flat = FL.movers_flatten(R.accepted(gated(responses, calendar, ("movers",)), "movers"))
+    return _movers_rows(gated(responses, calendar, ("movers",)))
+
+
+def _movers_rows(responses: DataFrame) -> DataFrame:
+    flat = FL.movers_flatten(R.accepted(responses, "movers"))
     clean = FL.text_normalize(FL.null_sentinels(flat))
     return clean.withColumnRenamed("fetched_at", "date_added").select(*MOVERS_COLUMNS)
 
@@ -68,7 +72,11 @@ def accepted_fundamentals(responses: DataFrame, calendar: DataFrame) -> DataFram
 
 def new_bars(responses: DataFrame, calendar: DataFrame, stored: DataFrame) -> DataFrame:
     """Bars to append: accepted candles later than their stored mark, one row per symbol/frequency/time."""
-    candles = FL.candle_flatten(R.accepted(gated(responses, calendar, ("bars",)), "bars"), dedupe=False)
+    return _new_bars(gated(responses, calendar, ("bars",)), stored)
+
+
+def _new_bars(responses: DataFrame, stored: DataFrame) -> DataFrame:
+    candles = FL.candle_flatten(R.accepted(responses, "bars"), dedupe=False)
     fresh = B.incremental_candles(candles, B.high_water_marks(stored))
     return B.latest_per_bar(fresh).select(*BAR_LOAD_COLUMNS)
 
@@ -100,45 +108,62 @@ def unloaded_responses(responses: DataFrame, calendar: DataFrame, warehouse: str
     return landed.where(F.col("fetched_at") >= since).join(F.broadcast(overlapping), "run_id", "left_anti")
 
 
-def _as_facts(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """Fact rows stamped with ``load_id`` = run and ``loaded_at`` = the run's latest fetch."""
+def staged(responses: DataFrame, calendar: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
+    """Triaged responses of open market runs with typed payloads instead of bodies, kept in a table of their own.
+
+    This is the only time a load reads bodies: facts, outcomes, retry list and run history all follow from the table.
+    ``loaded_at`` is the run's latest fetch; run times are broadcast, being one row for each scheduled run, a few a day.
+    """
+    spark = responses.sparkSession
     loaded = responses.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at"))
-    return rows.join(loaded, "run_id").withColumn("load_id", F.col("run_id"))
+    rows = FL.parse_payloads(R.triage_columns(gated(responses, calendar, datasets)), datasets)
+    folder = run_folder(spark, "staged-responses")
+    rows.join(F.broadcast(loaded), "run_id").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _as_facts(rows: DataFrame, stage: DataFrame) -> DataFrame:
+    """Fact rows stamped with ``load_id`` = run and ``loaded_at`` = the run's latest fetch."""
+    loaded = stage.groupBy("run_id").agg(F.max("loaded_at").alias("loaded_at"))
+    return rows.join(F.broadcast(loaded), "run_id").withColumn("load_id", F.col("run_id"))
 
 
-def record_runs(responses: DataFrame, calendar: DataFrame, datasets: tuple[str, ...], warehouse: str) -> None:
+def record_runs(stage: DataFrame, warehouse: str) -> None:
     """Write triage outcomes of every response and one run-history row per run."""
-    outcomes = RUNS.response_outcomes(gated(responses, calendar, datasets))
+    outcomes = RUNS.response_outcomes(stage)
     write_by_run(outcomes, warehouse, "response_outcomes")
     write_by_run(RUNS.run_summary(outcomes), warehouse, "run_history")
 
 
 def run_movers_load(responses: DataFrame, calendar: DataFrame, warehouse: str) -> DataFrame:
-    rows = movers_rows(responses, calendar)
-    append_facts(_as_facts(rows, responses), warehouse, "movers")
-    record_runs(responses, calendar, ("movers",), warehouse)
+    stage = staged(responses, calendar, ("movers",))
+    rows = _movers_rows(stage)
+    append_facts(_as_facts(rows, stage), warehouse, "movers")
+    record_runs(stage, warehouse)
     return rows
 
 
 def run_quotes_options_load(responses: DataFrame, calendar: DataFrame, warehouse: str, version: str) -> DataFrame:
-    quotes = quote_rows(responses, calendar)
-    append_facts(_as_facts(quotes, responses), warehouse, "quotes")
-    append_facts(_as_facts(option_rows(responses, calendar), responses), warehouse, "options")
-    write_table(R.retry_worklist(gated(responses, calendar, ("quote", "options"))), warehouse, "retry_worklist", version)
-    record_runs(responses, calendar, ("quote", "options"), warehouse)
+    stage = staged(responses, calendar, ("quote", "options"))
+    quotes = FL.quote_flatten(R.accepted(stage, "quote")).select(*QUOTE_COLUMNS)
+    append_facts(_as_facts(quotes, stage), warehouse, "quotes")
+    append_facts(_as_facts(FL.option_chain_flatten(R.accepted(stage, "options")), stage), warehouse, "options")
+    write_table(R.retry_worklist(stage), warehouse, "retry_worklist", version)
+    record_runs(stage, warehouse)
     return quotes
 
 
 def run_fundamentals_load(responses: DataFrame, calendar: DataFrame, ranked: DataFrame, events: DataFrame,
                           warehouse: str, as_of: dt.datetime) -> DataFrame:
     """Append fundamentals, then write the work list that follows from the latest load before ``as_of``."""
-    rows = fundamentals_rows(responses, calendar)
-    append_facts(_as_facts(rows, responses), warehouse, "fundamentals")
+    stage = staged(responses, calendar, ("fundamentals",))
+    rows = FL.fundamentals_flatten(R.accepted(stage, "fundamentals")).select(*FUNDAMENTALS_COLUMNS)
+    append_facts(_as_facts(rows, stage), warehouse, "fundamentals")
     loaded = read_facts(responses.sparkSession, warehouse, "fundamentals")
     last = E.last_load_date(rows if loaded is None else loaded, as_of)
     write_table(E.earnings_priority(E.earnings_due(ranked, events, last, as_of)), warehouse,
                 "fundamentals_worklist", as_of.strftime("%Y%m%d%H%M"))
-    record_runs(responses, calendar, ("fundamentals",), warehouse)
+    record_runs(stage, warehouse)
     return rows
 
 
@@ -167,15 +192,15 @@ def run_price_history_load(responses: DataFrame, calendar: DataFrame, stored: Da
     """
     spark = responses.sparkSession
     write_table(ranges, warehouse, "backfill_ranges", version)
-    accepted = R.accepted(gated(responses, calendar, ("bars",)), "bars")
-    runs = accepted.select(F.col("run_id").alias("load_id")).distinct()
+    stage = staged(responses, calendar, ("bars",))
+    runs = R.accepted(stage, "bars").select(F.col("run_id").alias("load_id")).distinct()
     since = responses.where(F.col("dataset") == "bars").agg(F.min("fetched_at").alias("at")).first()["at"]
     before, after = bars_elsewhere(spark, stored, warehouse, runs, since)
-    rows = new_bars(responses, calendar, before)
+    rows = _new_bars(stage, before)
     if after is not None:
         rows = rows.join(after, BAR_KEY, "left_anti")
-    append_bars(_as_facts(rows, responses).withColumn("source_id", F.col("response_id")), warehouse, runs)
-    record_runs(responses, calendar, ("bars",), warehouse)
+    append_bars(_as_facts(rows, stage).withColumn("source_id", F.col("response_id")), warehouse, runs)
+    record_runs(stage, warehouse)
     return rows
 
 

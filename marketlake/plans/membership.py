@@ -12,6 +12,7 @@ from marketlake.operators import membership as M
 from marketlake.operators.listings import SYMBOL_MASTER_SQL
 from marketlake.plans.loads import LAST_LOAD_DATE_SQL, MOVERS_LOAD_SQL
 from marketlake.plans.sinks import replace_snapshot
+from marketlake.session import materialize
 
 SNAPSHOT_COLUMNS = ["symbol_primary", "symbol", "symbol_alt", "asset_type", "security_name", "sector", "industry",
                     "sub_industry", *M.FLAG_COLUMNS, "added"]
@@ -43,7 +44,8 @@ def run_membership(inputs: MembershipInputs, calendar: DataFrame, warehouse: str
     """Replace the membership snapshot unless today is a closed day; returns the new snapshot."""
     if is_closed_day(calendar, inputs.as_of.date()):
         return None
-    table = inputs.table()
+    # Kept, since the key check and the write both read it.
+    table = materialize(inputs.table())
     replace_snapshot(table.drop("added"), warehouse, "membership", "symbol_primary", inputs.as_of.date())
     return table
 

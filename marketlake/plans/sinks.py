@@ -94,11 +94,11 @@ def append_bars(bars: DataFrame, warehouse: str, runs: DataFrame) -> None:
 def appended_table(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The fact table after appending ``new_rows``: existing rows of other runs unchanged, repeats included.
 
-    Rows already carrying one of the new ``load_id`` values are replaced; the set of new run ids has
-    one row per run, a small table joined by ``left_anti``.
+    Rows already carrying one of the new ``load_id`` values are replaced; the new run ids are broadcast, being one for
+    each scheduled run, a few a day.
     """
     runs = new_rows.select("load_id").distinct()
-    kept = existing.join(runs, "load_id", "left_anti").select(*existing.columns)
+    kept = existing.join(F.broadcast(runs), "load_id", "left_anti").select(*existing.columns)
     return kept.unionByName(new_rows.select(*existing.columns))
 
 
@@ -113,9 +113,10 @@ def write_table(df: DataFrame, warehouse: str, table: str, version: str) -> None
      .partitionBy("version").parquet(table_location(warehouse, table)))
 
 
-def read_latest(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Rows of the newest version of a derived table."""
-    df = spark.read.parquet(table_location(warehouse, table))
+def read_latest(spark: SparkSession, warehouse: str, table: str, like: DataFrame | None = None) -> DataFrame:
+    """Rows of the newest version of a derived table, which may be empty if it has the columns of ``like``."""
+    reader = spark.read if like is None else spark.read.schema(like.withColumn("version", F.lit("")).schema)
+    df = reader.parquet(table_location(warehouse, table))
     newest = df.agg(F.max("version").alias("version"))
     return df.join(newest, "version", "left_semi").drop("version")
 
@@ -146,6 +147,9 @@ def read_snapshot(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 
 
 def write_by_run(df: DataFrame, warehouse: str, table: str) -> None:
-    """Write audit rows (triage outcomes, run history) partitioned by ``run_id``; a re-run replaces its own."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write audit rows (triage outcomes, run history) partitioned by ``run_id``; a re-run replaces its own.
+
+    Rows of a run are brought together first, so that a run makes a file and not one for each task.
+    """
+    (df.hint("rebalance", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(table_location(warehouse, table)))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.jobs import Landed
+from marketlake.jobs import Landed, written
 from marketlake.operators.history import membership_history
 from marketlake.plans import loads
-from marketlake.plans.sinks import read_latest, write_table
 from marketlake.research import (
     asof, cube, earnings_windows, indicators, overlap, performance, rollup, settled, sketches, volatility,
 )
@@ -16,13 +15,6 @@ from marketlake.sources.tables import table_path
 from marketlake.streaming import event_sessions as sessions
 
 
-def written(df: DataFrame, job: str, version: str = "all") -> DataFrame:
-    """``df`` as written to a table named ``job`` in a fresh warehouse of the shared folder."""
-    warehouse = f"{run_folder(df.sparkSession, job)}/warehouse"
-    write_table(df, warehouse, job, version)
-    return read_latest(df.sparkSession, warehouse, job)
-
-
 def _settled(landed: Landed, frequency: str | None = None) -> DataFrame:
     stored = landed.tables.stored_bars
     bars = settled.settled_bars(stored, settled.landed_bars(landed.responses, stored, landed.calendar))
