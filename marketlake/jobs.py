@@ -21,6 +21,7 @@ from marketlake.operators import earnings as E
 from marketlake.operators import feed as FD
 from marketlake.operators import flatten as FL
 from marketlake.operators import history as H
+from marketlake.operators import listing_changes as C
 from marketlake.operators import listings as L
 from marketlake.operators import membership as M
 from marketlake.operators import options as O
@@ -488,6 +489,28 @@ def price_history_load(spark: SparkSession, tables_dir: str, as_of: dt.datetime
         *rows.columns)
 
 
+def daily_fact_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed run into fresh fact tables; returns how much each day added to each table."""
+    landed, warehouse = Landed(spark, tables_dir), run_folder(spark, "daily-fact-loads")
+    return loads.run_daily_fact_loads(landed.responses, landed.calendar, landed.tables.stored_bars, warehouse, "all")
+
+
+def full_market_requests(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PRICE_HISTORY_AS_OF) -> DataFrame:
+    """Write the complete request list of a full-market run, and return it."""
+    landed = Landed(spark, tables_dir)
+    table = materialize(landed.membership().table())
+    return written(W.full_market_requests(table, B.high_water_marks(landed.tables.stored_bars), landed.tables.event_calendar,
+                                          landed.tables.service_hours, as_of), "full_market_requests")
+
+
+def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the log of what each landing day changed in the listings, and return it."""
+    lines = Tables(spark, tables_dir).listing_files
+    exchanges = lines.where(F.col("file_name").rlike("/(nasdaqlisted|otherlisted)_"))
+    load = ListingLoad.from_lines(exchanges)
+    return written(C.listing_changes(load.kept, load.landing_days), "listing_changes")
+
+
 # --- streaming ------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, tables_dir: str) -> str:

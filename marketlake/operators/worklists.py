@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import ny_instant
+from marketlake.operators.earnings import earnings_priority, latest_earnings
+from marketlake.operators.membership import ranked_universe, scored_universe
 from marketlake.operators.sessions import session_cutoff
 
 # Datasets a run can enable, as (requested dataset, bar frequency or None).
@@ -68,3 +70,19 @@ def backfill_ranges(symbols: DataFrame, marks: DataFrame, hours: DataFrame, as_o
         F.when(no_mark, ptype).alias("period_type"),
         F.col("cutoff_ms").alias("end_ms"),
     )
+
+
+def full_market_requests(table: DataFrame, marks: DataFrame, events: DataFrame, hours: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every request of a full-market run over the membership ``table``, with bar ranges and priority.
+
+    Quotes, options and bars go by score, fundamentals by earnings date, unscheduled ones last. Option chains are
+    requested for optionable symbols only.
+    """
+    ranked = ranked_universe(table)
+    requests = refresh_worklist(ranked, ["quote", "options", "minute", "daily"])
+    ranges = backfill_ranges(table, marks, hours, as_of)
+    bars = requests.where("dataset = 'bars'").join(ranges, ["symbol_primary", "frequency"])
+    due = earnings_priority(latest_earnings(scored_universe(table), events)).select(
+        "symbol_primary", F.lit("fundamentals").alias("dataset"), F.col("position").alias("priority"), "event_time")
+    columns = ["symbol_primary", "dataset", "frequency", "priority", "start_ms", "period", "period_type", "end_ms", "event_time"]
+    return bars.unionByName(requests.where("dataset != 'bars'"), True).unionByName(due, True).select(*columns)

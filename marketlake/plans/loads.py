@@ -9,8 +9,9 @@ narrow rows and, for bars, the mark join and the per-bar de-duplication.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import bars as B
@@ -18,9 +19,11 @@ from marketlake.operators import earnings as E
 from marketlake.operators import flatten as FL
 from marketlake.operators import responses as R
 from marketlake.operators import runs as RUNS
-from marketlake.functions.times import ny_instant
+from marketlake.functions.times import local_date, ny_instant
 from marketlake.operators.sessions import open_market_responses
-from marketlake.plans.sinks import append_bars, append_facts, read_facts, read_written, write_by_run, write_table
+from marketlake.plans.sinks import (
+    append_bars, append_facts, read_facts, read_latest, read_written, table_location, write_by_run, write_table,
+)
 from marketlake.session import materialize, run_folder
 from marketlake.sources.holiday_pages import HOLIDAY_CALENDAR_SQL
 
@@ -82,6 +85,7 @@ def _new_bars(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 BAR_KEY = ["symbol", "frequency", "datetime"]
+FACT_TABLE_OF = {"bars": "bars", "quote": "quotes", "fundamentals": "fundamentals", "options": "options", "movers": "movers"}
 
 
 def unloaded_responses(responses: DataFrame, calendar: DataFrame, warehouse: str, as_of: dt.datetime) -> DataFrame:
@@ -204,6 +208,59 @@ def run_price_history_load(responses: DataFrame, calendar: DataFrame, stored: Da
     return rows
 
 
+def run_daily_fact_loads(responses: DataFrame, calendar: DataFrame, stored: DataFrame, warehouse: str, version: str) -> DataFrame:
+    """Load all runs that were not loaded before into the five fact tables; returns how each day made them grow.
+
+    Bodies are read once for all tables. Runs build on each other only through the bar marks, which are carried from run
+    to run in one plan, so many days load at once with the result of loading them one by one. Loaded runs are listed at
+    the end: a load that failed half-way is repeated and replaces its own rows. Run tables hold a few rows a day.
+    """
+    spark = responses.sparkSession
+    known, before = read_written(spark, warehouse, "loaded_runs"), read_written(spark, warehouse, "load_history")
+    if known is not None:
+        responses = responses.join(F.broadcast(known.select("run_id")), "run_id", "left_anti")
+    stage = staged(responses, calendar, tuple(FACT_TABLE_OF))
+    runs = stage.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
+    table = read_facts(spark, warehouse, "bars")
+    held = stored.select(*BAR_KEY) if table is None else stored.select(*BAR_KEY).unionByName(table.select(*BAR_KEY))
+    candles = FL.candle_flatten(R.accepted(stage, "bars"), dedupe=False).join(F.broadcast(runs), "run_id")
+    facts = {
+        "bars": B.carried_mark_cut(candles, B.high_water_marks(held)),
+        "quote": FL.quote_flatten(R.accepted(stage, "quote")),
+        "fundamentals": FL.fundamentals_flatten(R.accepted(stage, "fundamentals")),
+        "options": FL.option_chain_flatten(R.accepted(stage, "options")),
+        "movers": FL.movers_flatten(R.accepted(stage, "movers")),
+    }
+    added = []
+    for dataset, rows in facts.items():
+        stamped = _as_facts(rows, stage)
+        if dataset == "bars":
+            append_bars(stamped.withColumn("source_id", F.col("response_id")), warehouse, runs.select(F.col("run_id").alias("load_id")))
+        else:
+            append_facts(stamped, warehouse, FACT_TABLE_OF[dataset])
+        now = read_facts(spark, warehouse, FACT_TABLE_OF[dataset])
+        if now is not None:
+            added.append(now.groupBy(F.col("load_id").alias("run_id")).count().withColumn("dataset", F.lit(dataset)))
+
+    dated = runs.select("run_id", local_date(F.col("run_start")).alias("load_date"))
+    seen = stage.groupBy("run_id", "dataset").agg(
+        F.count_distinct(F.when(F.col("outcome") == R.ACCEPT, F.col("response_id"))).alias("accepted"))
+    grown = seen.join(reduce(DataFrame.union, added), ["run_id", "dataset"], "left") if added else seen.withColumn("count", F.lit(0))
+    days = grown.join(dated, "run_id").groupBy("load_date", "dataset").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("accepted").alias("accepted"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows_added"))
+    first = spark.createDataFrame([("bars", stored.count())], "dataset string, rows_held long")
+    if before is not None:
+        earlier = before.groupBy("dataset").agg(F.sum("rows_added").alias("rows_held"))
+        first = first.union(earlier.select("dataset", "rows_held")).groupBy("dataset").agg(F.sum("rows_held").alias("rows_held"))
+    so_far = Window.partitionBy("dataset").orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.coalesce("rows_held", F.lit(0)) + F.sum("rows_added").over(so_far)
+    history = days.join(F.broadcast(first), "dataset", "left").select(
+        "load_date", "dataset", "runs", "accepted", (after - F.col("rows_added")).alias("rows_before"), "rows_added", after.alias("rows_after"))
+    write_table(history, warehouse, "load_history", version)
+    dated.write.mode("append").parquet(table_location(warehouse, "loaded_runs"))
+    return read_latest(spark, warehouse, "load_history", history)
+
+
 # Reference SQL (DuckDB) for the movers load; ``{calendar}`` is the holiday calendar statement.
 MOVERS_LOAD_SQL_TEMPLATE = """
 WITH cal AS ({calendar}),

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs import Landed, written
 from marketlake.operators.history import membership_history
 from marketlake.plans import loads
 from marketlake.research import (
-    asof, cube, earnings_windows, indicators, overlap, performance, rollup, settled, sketches, volatility,
+    asof, coverage, cube, earnings_windows, equity, indicators, overlap, performance, rollup, settled, sketches, volatility,
 )
 from marketlake.session import materialize, run_folder
 from marketlake.sources.tables import table_path
 from marketlake.streaming import event_sessions as sessions
 
 
+# Start of the day from which the research snapshot looks for the next earnings report.
+RESEARCH_DAY = dt.datetime(2024, 1, 23)
+
+
 def _settled(landed: Landed, frequency: str | None = None) -> DataFrame:
     stored = landed.tables.stored_bars
     bars = settled.settled_bars(stored, settled.landed_bars(landed.responses, stored, landed.calendar))
@@ -91,3 +97,20 @@ def event_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "event-sessions")
     sessions.run_event_intake(spark, table_path(tables_dir, "events"), f"{folder}/warehouse", f"{folder}/checkpoint")
     return sessions.streamed_sessions(spark, f"{folder}/warehouse")
+
+
+def bar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span and missing sessions of every bar series; the gaps are written as ranges for the fetcher."""
+    landed = Landed(spark, tables_dir)
+    found = materialize(coverage.bar_coverage(_settled(landed), landed.calendar))
+    written(coverage.missing_session_ranges(found), "missing_sessions")
+    return found.drop("open_days")
+
+
+def equity_snapshot(spark: SparkSession, tables_dir: str, since: dt.datetime = RESEARCH_DAY) -> DataFrame:
+    """Write one research row per universe symbol, and return them."""
+    landed = Landed(spark, tables_dir)
+    rows = equity.equity_snapshot(
+        landed.scored(), loads.quote_rows(landed.responses, landed.calendar),
+        loads.fundamentals_rows(landed.responses, landed.calendar), _settled(landed, "daily"), landed.tables.event_calendar, since)
+    return written(rows, "equity_snapshot")

@@ -12,7 +12,7 @@ from marketlake.jobs import Landed
 from marketlake.operators.history import membership_history
 from marketlake.plans import loads
 from marketlake.research import (
-    asof, cube, earnings_windows, indicators, overlap, performance, rollup, settled, sketches, volatility,
+    asof, coverage, cube, earnings_windows, indicators, overlap, performance, rollup, settled, sketches, volatility,
 )
 from marketlake.streaming import event_sessions as sessions
 from tests.conftest import data_root
@@ -191,6 +191,7 @@ CASES = {
     "top movers": (lambda o: performance.top_movers(_changes(o), _history(o)), performance.TOP_MOVERS_SQL),
     "list overlap": (lambda o: overlap.list_overlap(_history(o)), overlap.LIST_OVERLAP_SQL),
     "activity cube": (lambda o: cube.activity_cube(o[1].where("frequency = 'daily'"), o[0].listings().master(), o[0].membership().table()), cube.ACTIVITY_CUBE_SQL),
+    "bar coverage": (lambda o: coverage.bar_coverage(o[1], o[0].calendar).drop("open_days"), coverage.BAR_COVERAGE_SQL),
     "settled bars": (lambda o: o[1], settled.SETTLED_BARS_SQL),
 }
 
