@@ -190,31 +190,50 @@ def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one
     docs = docs.union(docs.filter("doc_id = 1"))
     split = [*split, split[1]]
     target = [0, 2]
+    everything = [*range(7)]
+    words = {x for text in split for x in text} | {""}
 
-    def model(chosen):
-        pairs = [p for k in chosen for p in zip(["", *split[k]], [*split[k], ""], strict=True)]
-        return Counter(pairs), Counter(b for _, b in pairs)
+    def pairs_of(k):
+        return list(zip(["", *split[k]], [*split[k], ""], strict=True))
 
-    size = len({x for words in split for x in words} | {""})
+    every_pair = Counter(p for k in everything for p in pairs_of(k))
+    every_word = Counter(p[1] for p in every_pair.elements())
+    tokens = every_word.total()
+    kept = {p for p, n in every_pair.items() if n * one_in >= tokens and min(every_word[x] for x in p) * one_in >= tokens}
+    scale = sum(len(split[k]) + 1 for k in target) / tokens
+
+    def loss(k, chosen, scale):
+        """Of text ``k`` by a plain model of the other chosen texts."""
+        pairs = Counter(p for i in chosen if i != k for p in pairs_of(i))
+        single = Counter(p[1] for p in pairs.elements())
 
-    def loss(words, pairs, single):
         def one(a, b):
-            alone = (single[b] + 1) / (single.total() + size)
-            return -math.log((pairs[a, b] + lm_scoring.SMOOTHING * alone) / (single[a] + lm_scoring.SMOOTHING))
+            alone = (single[b] * scale + lm_scoring.LEAST_COUNT) / (single.total() * scale + lm_scoring.LEAST_COUNT * len(words))
+            before = sum(n for p, n in pairs.items() if p[0] == a and p in kept) * scale
+            both = pairs[a, b] * scale if (a, b) in kept else 0
+            return -math.log((both + lm_scoring.SMOOTHING * alone) / (before + lm_scoring.SMOOTHING))
 
-        return sum(one(a, b) for a, b in zip(["", *words], [*words, ""], strict=True)) / (len(words) + 1)
+        return sum(one(a, b) for a, b in pairs_of(k)) / len(pairs_of(k))
 
     found = lm_scoring.cross_entropy(docs, docs.filter(F.col("doc_id").isin(target))).orderBy("doc_id").collect()
     assert [r.doc_id for r in found] == [0, 1, 1, 2, 3, 4, 5]
     for r in found:
-        words = split[r.doc_id]
-        assert r.tokens == len(words) + 1
-        assert r.target_loss == pytest.approx(loss(words, *model(target)), abs=1e-5)
-        assert r.background_loss == pytest.approx(loss(words, *model(range(7))), abs=1e-5)
-    assert found[3].score > found[4].score
+        assert r.tokens == len(split[r.doc_id]) + 1
+        assert r.target_loss == pytest.approx(loss(r.doc_id, target, 1), abs=1e-5)
+        assert r.background_loss == pytest.approx(loss(r.doc_id, everything, scale), abs=1e-5)
     assert lm_scoring.cross_entropy(docs.limit(0), docs).count() == 0
 
 
+def test_texts_like_the_targets_score_as_the_targets_do(spark):
+    """Half of the good texts are targets; the other half must not be told apart from them, bad texts must."""
+    good = [" ".join(prose(i, 60)[:40] + WORDS[:20]) for i in range(40)]
+    bad = [" ".join(f"{word}%%" for word in prose(i + 50, 60)) for i in range(40)]
+    docs = table(spark, [*good, *bad])
+    scores = {r.doc_id: r.score for r in lm_scoring.cross_entropy(docs, docs.filter("doc_id < 40 AND doc_id % 2 = 0")).collect()}
+    targets, others, worst = (np.median([scores[i] for i in ids]) for ids in (range(0, 40, 2), range(1, 40, 2), range(40, 80)))
+    assert others > worst and abs(targets - others) < 0.2 * (others - worst)
+
+
 def test_secret_rules_and_learned_findings():
     # All keys here are made up for the test.
     key = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
