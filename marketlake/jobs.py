@@ -417,7 +417,8 @@ def backfill_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime = P
     return written(missing_ranges(spark, tables_dir, as_of), "backfill_ranges")
 
 
-def missing_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+def missing_ranges(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PRICE_HISTORY_AS_OF) -> DataFrame:
+    """Missing bar ranges of optionable symbols up to the last session before ``as_of``."""
     landed = Landed(spark, tables_dir)
     marks = B.high_water_marks(landed.tables.stored_bars)
     return W.backfill_ranges(landed.scored().where("optionable = 1"), marks, landed.tables.service_hours, as_of)

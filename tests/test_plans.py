@@ -12,9 +12,10 @@ from marketlake.plans.feed import run_feed_load
 from marketlake.sources.tables import read_table
 from tests.conftest import data_root
 
-WRITING_JOBS = {"stream_ingest", "stream_incremental_candles", "end_of_day_refresh", "feed_bar_load"}
+WRITING_JOBS = {"stream_ingest", "stream_incremental_candles", "end_of_day_refresh", "feed_bar_load", "daily_fact_loads"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITING_JOBS)
+              if f.__module__ == jobs.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+              and not n.startswith("_") and n not in WRITING_JOBS)
 
 
 def _plan(df) -> str:
