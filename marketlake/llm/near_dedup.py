@@ -4,6 +4,10 @@ Five-word shingles weigh their count in the text times their inverse document fr
 boilerplate that many documents carry says little. Consistent weighted sampling turns a text into a
 few samples, two of which agree with the probability of the weighted Jaccard similarity of their
 texts. Bands of samples give candidates, and the candidates' own weighted Jaccard similarity decides.
+
+A template filled in many ways crowds a band with texts that are all a little alike. There each text is compared with
+the band's shortest text, which is nearest to all that share no more than the template, and texts that
+share more are found by the shingles that only they have in common.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import pieces
@@ -147,9 +151,9 @@ def _bands(sample: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, weights: np.ndarray, text_col: str, id_col: str) -> DataFrame:
-    """One row per document: ``doc``, the fingerprint ``f1``, ``f2`` of its words and its ``bands`` (none below five words)."""
+    """One row per document: ``doc``, the fingerprint ``f1``, ``f2`` of its words, its number of ``words`` and its ``bands`` (none below five words)."""
 
-    @F.pandas_udf("f1 long, f2 long, bands array<long>")
+    @F.pandas_udf("f1 long, f2 long, words long, bands array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -161,8 +165,8 @@ def sketches(docs: DataFrame, weights: np.ndarray, text_col: str, id_col: str) -
                     found = _bands(samples(shingle, count * weights[_features(shingle)], distinct, BANDS * ROWS))
                     for at, keys in zip(np.flatnonzero(distinct), found.view(np.int64), strict=True):
                         bands[at] = keys
-                rows.append(pd.DataFrame({"f1": prints[:, 0], "f2": prints[:, 1], "bands": bands}))
-            yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"f1": [], "f2": [], "bands": []})
+                rows.append(pd.DataFrame({"f1": prints[:, 0], "f2": prints[:, 1], "words": words, "bands": bands}))
+            yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"f1": [], "f2": [], "words": [], "bands": []})
 
     return docs.select(F.col(id_col).alias("doc"), sketch(text_col).alias("s")).select("doc", "s.*")
 
@@ -178,18 +182,68 @@ def similarity(a: str, b: str, weights: np.ndarray) -> float:
     return float(shared / total) if total else 0.0
 
 
+def _ordered(first: str, second: str) -> Column:
+    """The pair of two columns with the smaller id as ``a``."""
+    return F.struct(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+
+
 def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each text (``doc``, ``bands``) with the first and last text of each of its bands.
+    """Pairs (``a``, ``b``) of each text (``doc``, ``words``, ``bands``) with the shortest and the last text of each of its bands.
 
-    A band with n texts gives 2 n pairs at most, never all of them.
+    ``crowded`` tells pairs of a band with other texts besides. A band with n texts gives 2 n pairs at most.
     """
-    keys = bands.select("doc", F.explode("bands").alias("key"))
-    ends = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    # Length first; equally long texts are told apart by a hash, so that every run takes the same one.
+    length = F.shiftleft(F.least("words", F.lit(2**22)), 40) + F.xxhash64("doc").bitwiseAND(2**40 - 1)
+    keys = bands.select("doc", length.alias("length"), F.explode("bands").alias("key"))
+    ends = (
+        keys.groupBy("key")
+        .agg(F.min_by("doc", "length").alias("shortest"), F.max("doc").alias("last"), F.count("*").alias("texts"))
+        .filter("texts > 1")
+    )
     return (
         keys.join(ends, "key")
-        .select(F.explode(F.array(F.struct(F.col("first").alias("a"), F.col("doc").alias("b")), F.struct(F.col("doc").alias("a"), F.col("last").alias("b")))).alias("p"))
+        .select((F.col("texts") > 2).alias("crowded"), F.explode(F.array(_ordered("shortest", "doc"), _ordered("doc", "last"))).alias("p"))
+        .filter("p.a < p.b")
+        .groupBy("p.a", "p.b")
+        .agg(F.max("crowded").alias("crowded"))
+    )
+
+
+def unsettled(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Texts (``doc``) that may have a partner in a crowded band which ``pairs`` don't hold.
+
+    These are the texts of crowded pairs that proved unlike, and the texts linked to one of them.
+    """
+    unlike = pairs.filter("crowded").join(links, ["a", "b"], "left_anti")
+    texts = unlike.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("doc", "near")
+    return texts.union(both.join(texts, "doc", "left_semi").select("near")).distinct()
+
+
+def sharing_pairs(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that have a shingle in common: two texts for every shingle, drawn by hash.
+
+    A shingle of two texts gives that pair. Texts that share a passage share many shingles, each of which draws
+    another pair of them, so they end up linked without listing all pairs: there are fewer pairs than shingles.
+    """
+
+    @F.pandas_udf("array<long>")
+    def distinct_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            rows: list[np.ndarray] = []
+            for piece in pieces(texts, PIECE_CHARS):
+                shingle, _, distinct, _, _ = _distinct(piece)
+                rows += np.split(shingle.view(np.int64), np.cumsum(distinct)[:-1])
+            yield pd.Series(rows, dtype="object")
+
+    shared = docs.select(F.col(id_col).alias("doc"), F.explode(distinct_shingles(text_col)).alias("shingle"))
+    draw = F.xxhash64("doc", "shingle")
+    return (
+        shared.groupBy("shingle")
+        .agg(F.min_by("doc", draw).alias("x"), F.max_by("doc", draw).alias("y"))
+        .filter("x != y")
+        .select(_ordered("x", "y").alias("p"))
         .select("p.*")
-        .filter("a < b")
         .distinct()
     )
 
@@ -230,9 +284,12 @@ def near_duplicate_groups(
     members = materialize(members)
     single = sketched.join(members.filter("doc = first").select("doc").distinct(), "doc", "left_semi")
 
-    pairs = materialize(candidate_pairs(single.select("doc", "bands")))
-    links = similar_pairs(identified, pairs, weights, text_col, id_col, threshold)
-    groups = components(links.select("a", "b")).select(F.col("node").alias("first"), "component")
+    pairs = materialize(candidate_pairs(single.select("doc", "words", "bands")))
+    links = materialize(similar_pairs(identified, pairs, weights, text_col, id_col, threshold).select("a", "b"))
+    crowd = identified.join(unsettled(pairs, links).withColumnRenamed("doc", id_col), id_col, "left_semi")
+    further = materialize(sharing_pairs(crowd, text_col, id_col).join(pairs, ["a", "b"], "left_anti"))
+    found = similar_pairs(identified, further, weights, text_col, id_col, threshold)
+    groups = components(links.union(found.select("a", "b"))).select(F.col("node").alias("first"), "component")
     grouped = members.join(groups, "first", "left").select(
         F.col("doc").alias(id_col), F.coalesce("component", "first").alias("group_id")
     )
