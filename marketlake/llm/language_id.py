@@ -8,7 +8,6 @@ holds the largest share of its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,7 +30,11 @@ FEATURES = 2**17
 AFFIXES = (1, 2, 3, 4)
 ROUNDS = 30
 STEP = 0.3
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions, circled digits and Roman numeral signs are numbers."""
+    return any(map(str.isalpha, text))
 
 
 class Model(NamedTuple):
@@ -181,7 +184,7 @@ def _chains(words: Words, label: np.ndarray, random: np.random.Generator) -> tup
 
 def fit(texts: pd.DataFrame) -> Model:
     """Learn a model from ``texts`` (``text``, ``label``) by gradient steps on the conditional likelihood."""
-    texts = texts[np.array([bool(LETTER.search(x)) for x in texts["text"]], dtype=bool)]
+    texts = texts[np.array([has_letter(x) for x in texts["text"]], dtype=bool)]
     languages = sorted(texts["label"].unique())
     n = len(languages)
     weights, transitions = np.zeros((FEATURES, n), np.float32), np.zeros((n, n))
@@ -252,7 +255,7 @@ def identify(text: Column, model: Model) -> Column:
                 evidence = known_words(words, best, model)
                 last = np.cumsum(words.counts)
                 for whole, a, b in zip(piece, last - words.counts, last, strict=True):
-                    if not LETTER.search(whole):
+                    if not has_letter(whole):
                         rows.append((UNDETERMINED, 0.0, 0.0, [], []))
                         continue
                     share = found[a:b].mean(axis=0) if b > a else model.prior

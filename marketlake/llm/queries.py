@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under a unigram tokenizer."""
-    vocabulary = token_counts.read_vocabulary(tokenizer_file(PIECES))
+    vocabulary = token_counts.ranked(token_counts.read_vocabulary(tokenizer_file(PIECES)))
     return table(spark, tables_dir, "documents").select(
         "doc_id", token_counts.token_count(F.col("text"), vocabulary).alias("n_tokens")
     )

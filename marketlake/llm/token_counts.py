@@ -1,12 +1,14 @@
 """Token counts under a unigram tokenizer, without building the tokens.
 
-An Aho-Corasick automaton enumerates all vocabulary entries that occur in a word in one pass, and a
+An Aho-Corasick automaton enumerates all vocabulary entries that occur in a text in one pass, and a
 Viterbi recursion over their end positions carries only the best score and the number of pieces on the best path.
 Ties are broken as the tokenizer does: of equal scores the one whose last piece is longest stays.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-#: Distinct words whose counts a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words whose counts a worker remembers, and the longest of them; beyond that many, it starts afresh.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
+
+#: Scores made from ranks are multiples of this, so that the tokenizer's 32-bit sums of them are exact.
+GRID = 1 / 32
 
 
 class Vocabulary(NamedTuple):
@@ -42,6 +47,19 @@ def read_vocabulary(path: str) -> Vocabulary:
     )
 
 
+def ranked(vocabulary: Vocabulary) -> Vocabulary:
+    """The same pieces with log probabilities in place of merge ranks, for files that store only an order.
+
+    Word frequencies fall with their rank (Zipf's law): the n-th piece has a share of 1 / n, divided by the sum of all shares.
+    """
+    order = sorted(range(len(vocabulary.pieces)), key=lambda i: -vocabulary.scores[i])
+    total = math.log(sum(1 / n for n in range(1, len(order) + 1)))
+    scores = [0.0] * len(order)
+    for n, i in enumerate(order, 1):
+        scores[i] = -round((math.log(n) + total) / GRID) * GRID
+    return vocabulary._replace(scores=tuple(scores))
+
+
 class Counter:
     """Counts the tokens of texts; one per worker process."""
 
@@ -52,48 +70,55 @@ class Counter:
         for piece, score in zip(vocabulary.pieces, vocabulary.scores, strict=True):
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
-        # The lowest score of the whole vocabulary; byte and control pieces count with 0.
-        self.unknown = min(0.0, *vocabulary.scores) - UNKNOWN_PENALTY
+        self.longest = max(map(len, vocabulary.pieces))
+        self.single = {piece for piece in vocabulary.pieces if len(piece) == 1}
+        self.unknown = min(vocabulary.scores) - UNKNOWN_PENALTY
         self.byte_fallback = vocabulary.byte_fallback
+        # No piece reaches over the start of a run of spaces, unless the vocabulary has one that does.
+        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.pieces)
+        self.split = re.compile(f"{SPACE}+[^{SPACE}]*" if apart else "(?s:.+)").findall
         self.known: dict[str, int] = {}
 
     def count_word(self, word: str) -> int:
-        """Pieces on the best path through ``word``."""
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.matches.iter(word):
-            ends[end].append(match)
-        best, count, unknown = [0.0], [0], [False]
-        for end, found in enumerate(ends):
-            top, pieces, is_unknown, single = None, 0, False, False
-            for length, score in sorted(found, reverse=True):  # the longest piece first: it wins a tie
-                start = end + 1 - length
-                single = single or length == 1
-                if top is None or best[start] + score > top:
-                    top, pieces, is_unknown = best[start] + score, count[start] + 1, False
-            if not single and (top is None or best[end] + self.unknown > top):
-                top, is_unknown = best[end] + self.unknown, True
+        """Pieces on the best path through ``word``, which may be of any length: only the last few positions are kept."""
+        size = self.longest + 1
+        best, count, unknown = [0.0] * size, [0] * size, [False] * size
+        matches = self.matches.iter(word)
+        end, match = next(matches, (-1, (0, 0.0)))
+        for at, char in enumerate(word):
+            top, pieces, is_unknown = -math.inf, 0, False
+            while end == at:  # the longest piece comes first: it wins a tie
+                length, score = match
+                start = (at + 1 - length) % size
+                if best[start] + score > top:
+                    top, pieces = best[start] + score, count[start] + 1
+                end, match = next(matches, (-1, (0, 0.0)))
+            here = at % size
+            if char not in self.single and best[here] + self.unknown > top:
+                top, is_unknown = best[here] + self.unknown, True
                 if self.byte_fallback:
-                    pieces = count[end] + len(word[end].encode("utf-8", "replace"))
+                    pieces = count[here] + len(char.encode("utf-8", "replace"))
                 else:  # neighbouring unknown characters form one piece
-                    pieces = count[end] + (not unknown[end])
-            best.append(top)
-            count.append(pieces)
-            unknown.append(is_unknown)
-        return count[-1]
+                    pieces = count[here] + (not unknown[here])
+            after = (at + 1) % size
+            best[after], count[after], unknown[after] = top, pieces, is_unknown
+        return count[len(word) % size]
 
     def count(self, text: str | None) -> int:
-        """Tokens of a whole text, whose words begin at each space."""
+        """Tokens of a whole text, which gets a space in front as every word has one."""
         if not text:
             return 0
-        words = text.replace(SPACE, " ").split(" ")
-        if not words[0]:  # a text that begins with a space gets no other one in front
-            del words[0]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self.count_word(SPACE + word)
-        return sum(map(known.__getitem__, words))
+        total, known = 0, self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in self.split(SPACE + text.replace(" ", SPACE)):
+            found = known.get(word)
+            if found is None:
+                found = self.count_word(word)
+                if len(word) <= LONGEST_REMEMBERED:
+                    known[word] = found
+            total += found
+        return total
 
 
 @lru_cache(maxsize=2)
@@ -101,8 +126,11 @@ def _counter(vocabulary: Vocabulary) -> Counter:
     return Counter(vocabulary)
 
 
-def token_count(text: Column, vocabulary: Vocabulary) -> Column:
-    """Number of tokens of each whole text as ``bigint``; 0 for null and empty texts."""
+def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """Number of tokens of each whole text as ``bigint``; 0 for null and empty texts.
+
+    Rows are counted one by one: repeated rows get equal counts, and an empty table gives an empty result.
+    """
 
     @F.pandas_udf("bigint")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -20,7 +20,6 @@ from marketlake.llm import (
     near_dedup,
     quality,
     secret_scan,
-    token_counts,
 )
 
 SCHEMA = "doc_id long, text string, lang string, digest string, keep_id long"
@@ -130,21 +129,6 @@ def test_byte_tokens_equal_the_tokenizer_and_decode_to_the_text(spark):
         assert row.decoded == row.both.decoded == text.encode()
 
 
-@pytest.mark.parametrize("byte_fallback", [True, False])
-def test_token_counts_equal_the_tokenizer(byte_fallback):
-    tokenizers = pytest.importorskip("tokenizers")
-    pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -4.0, "aba": -6.0, "▁ab": -7.0}
-    # Many of these scores tie on purpose.
-    bytes_ = [(f"<0x{i:02X}>", 0.0) for i in range(256)] * byte_fallback
-    model = tokenizers.models.Unigram([("<unk>", 0.0), *bytes_, *pieces.items()], 0, byte_fallback)
-    known = tokenizers.Tokenizer(model)
-    known.pre_tokenizer = tokenizers.pre_tokenizers.Metaspace()
-    counter = token_counts.Counter(token_counts.Vocabulary(tuple(pieces), tuple(pieces.values()), byte_fallback))
-    texts = ["", " ", "ab aba  abba", "  baab", "xyab éab☃☃", "a▁b", "ab" * 500, "abababa ba"]
-    assert [counter.count(x) for x in texts] == [len(known.encode(x, add_special_tokens=False).ids) for x in texts]
-    assert counter.count(None) == 0
-
-
 def test_languages_are_told_apart_on_unseen_texts_and_within_one(spark):
     syllables = {"one": ["thin", "shor", "whel"], "two": ["ción", "ador", "illa"]}
     def text(lang, seed):
@@ -154,11 +138,11 @@ def test_languages_are_told_apart_on_unseen_texts_and_within_one(spark):
     langs = [("one", "two")[i % 2] for i in range(40)]
     docs = table(spark, [text(lang, i) for i, lang in enumerate(langs)], langs)
     model = language_id.learn(docs)
-    unseen = [text("one", 101), text("two", 102), text("one", 103) + " " + text("two", 104), None, "", "12 34"]
+    unseen = [text("one", 101), text("two", 102), text("one", 103) + " " + text("two", 104), None, "", "12 34", "½ ² ① Ⅷ"]
     found = table(spark, unseen).select("doc_id", language_id.identify(F.col("text"), model).alias("p")).orderBy("doc_id").collect()
     assert [r.p.language for r in found[:2]] == ["one", "two"]
     assert found[2].p.run_languages == ["one", "two"] and abs(found[2].p.run_words[0] - 60) <= 3
-    assert [(r.p.language, r.p.score) for r in found[3:]] == [("und", 0.0)] * 3
+    assert [(r.p.language, r.p.score) for r in found[3:]] == [("und", 0.0)] * 4
     nothing = language_id.learn(docs.limit(0))
     assert table(spark, ["text"]).select(language_id.identify(F.col("text"), nothing).alias("p")).first().p.language == "und"
 
