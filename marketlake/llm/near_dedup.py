@@ -286,7 +286,8 @@ def near_duplicate_groups(
 
     pairs = materialize(candidate_pairs(single.select("doc", "words", "bands")))
     links = materialize(similar_pairs(identified, pairs, weights, text_col, id_col, threshold).select("a", "b"))
-    crowd = identified.join(unsettled(pairs, links).withColumnRenamed("doc", id_col), id_col, "left_semi")
+    open_texts = materialize(unsettled(pairs, links).withColumnRenamed("doc", id_col))
+    crowd = identified.join(broadcast_if_small(open_texts), id_col, "left_semi")
     further = materialize(sharing_pairs(crowd, text_col, id_col).join(pairs, ["a", "b"], "left_anti"))
     found = similar_pairs(identified, further, weights, text_col, id_col, threshold)
     groups = components(links.union(found.select("a", "b"))).select(F.col("node").alias("first"), "component")
