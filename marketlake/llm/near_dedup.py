@@ -5,9 +5,10 @@ boilerplate that many documents carry says little. Consistent weighted sampling
 few samples, two of which agree with the probability of the weighted Jaccard similarity of their
 texts. Bands of samples give candidates, and the candidates' own weighted Jaccard similarity decides.
 
-A template filled in many ways crowds a band with texts that are all a little alike. There each text is compared with
-the band's shortest text, which is nearest to all that share no more than the template, and texts that
-share more are found by the shingles that only they have in common.
+Copies of one text, edited in many ways, are like the original but seldom like each other. Each text is compared with
+the most shared text of its bands, which is that original. A template filled in many ways crowds a band with texts that
+are all a little alike. There each text is also compared with the band's shortest text, which is nearest to all that
+share no more than the template, and texts that share more are found by the shingles that only they have in common.
 """
 
 from __future__ import annotations
@@ -188,21 +189,22 @@ def _ordered(first: str, second: str) -> Column:
 
 
 def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each text (``doc``, ``words``, ``bands``) with the shortest and the last text of each of its bands.
+    """Pairs (``a``, ``b``) of each text (``doc``, ``words``, ``bands``) with the shortest and the most shared text of each of its bands.
 
-    ``crowded`` tells pairs of a band with other texts besides. A band with n texts gives 2 n pairs at most.
+    The most shared text is the one that meets most texts in all its bands together. ``crowded`` tells pairs of a band with
+    other texts besides. A band with n texts gives 2 n pairs at most.
     """
-    # Length first; equally long texts are told apart by a hash, so that every run takes the same one.
-    length = F.shiftleft(F.least("words", F.lit(2**22)), 40) + F.xxhash64("doc").bitwiseAND(2**40 - 1)
-    keys = bands.select("doc", length.alias("length"), F.explode("bands").alias("key"))
-    ends = (
-        keys.groupBy("key")
-        .agg(F.min_by("doc", "length").alias("shortest"), F.max("doc").alias("last"), F.count("*").alias("texts"))
-        .filter("texts > 1")
-    )
+    # Length and share first; equal ones are told apart by a hash, so that every run takes the same text.
+    tie = F.xxhash64("doc").bitwiseAND(2**20 - 1)
+    keys = bands.select("doc", (F.shiftleft("words", 20) + tie).alias("length"), F.explode("bands").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
+    met = keys.join(sizes, "key")
+    shares = met.groupBy("doc").agg(F.sum("texts").alias("share"))
+    shared = met.join(shares, "doc").withColumn("share", F.shiftleft("share", 20) + tie)
+    ends = shared.groupBy("key").agg(F.min_by("doc", "length").alias("shortest"), F.max_by("doc", "share").alias("central"))
     return (
-        keys.join(ends, "key")
-        .select((F.col("texts") > 2).alias("crowded"), F.explode(F.array(_ordered("shortest", "doc"), _ordered("doc", "last"))).alias("p"))
+        met.join(ends, "key")
+        .select((F.col("texts") > 2).alias("crowded"), F.explode(F.array(_ordered("shortest", "doc"), _ordered("central", "doc"))).alias("p"))
         .filter("p.a < p.b")
         .groupBy("p.a", "p.b")
         .agg(F.max("crowded").alias("crowded"))

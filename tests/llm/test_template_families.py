@@ -37,3 +37,24 @@ def test_copies_within_a_template_are_found(spark):
     assert len(linked) >= PAIRS
     assert sum(found[a] == found[b] for a, b in linked) >= 0.97 * len(linked)
     assert all(expected[i] == expected[group] for i, group in found.items())
+
+
+def test_edited_copies_of_one_text_are_one_group(spark):
+    """Each made-up copy is like the original, but few are like each other."""
+    rng = np.random.default_rng(3)
+    original = [f"word{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for _ in range(400):
+        copy = original.copy()
+        for at in rng.choice(80, 8, replace=False) * 5:
+            copy[at] = f"edit{rng.integers(10**9)}"
+        texts.append(" ".join(copy))
+    others = [" ".join(f"other{rng.integers(10**9)}" for _ in range(100)) for _ in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string").repartition(8)
+    weights = near_dedup.document_weights(docs)
+    alike = [i for i, text in enumerate(texts) if near_dedup.similarity(texts[0], text, weights) >= near_dedup.SIMILARITY]
+    assert len(alike) > 300
+    assert np.mean([near_dedup.similarity(texts[i], texts[i + 1], weights) >= near_dedup.SIMILARITY for i in range(1, 400)]) < 0.1
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert all(found[i] == 0 for i in alike)
+    assert all(found[i] == i for i in range(len(texts), len(texts + others)))
