@@ -153,6 +153,26 @@ def test_carried_marks_across_runs(spark):
     assert got == [("A", 1, "r1", 0.0), ("A", 2, "r1", 1.0), ("A", 5, "r2", 2.0), ("N", 0, "r2", 0.0)]
 
 
+def test_bars_of_one_busy_symbol_are_cut_by_many_tasks(spark):
+    start = dt.datetime(2024, 1, 16, tzinfo=UTC)
+    candles = spark.range(2000).select(
+        F.lit("r1").alias("run_id"), F.lit(start).alias("run_start"), F.lit(start).alias("fetched_at"), F.lit(0).alias("position"),
+        F.col("id").alias("response_id"), F.lit("A").alias("symbol"), F.lit("minute").alias("frequency"),
+        F.col("id").alias("datetime"), F.lit(1.0).alias("close"))
+    marks = spark.createDataFrame([("A", "minute", 999)], "symbol string, frequency string, mark_ms long")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        tasks = B.carried_mark_cut(candles, marks).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == 1000
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < 500
+
+
 def test_latest_earnings_null_time_wins(spark):
     ranked = spark.createDataFrame([("A", "A", "A", 3), ("B", "B", "B", 1), ("C", "C", "C", 0)],
                                    "symbol_primary string, symbol string, symbol_alt string, freq int")
