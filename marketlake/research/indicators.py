@@ -22,14 +22,18 @@ def trailing_range(bars: DataFrame, days: int = RANGE_DAYS) -> DataFrame:
     to it, and the end of the day on which the frame begins. The first comes from one row a day, the second is a
     running maximum, and for the third each bar is listed again on the day ``days`` later, at the same time of day.
     """
-    at = F.col("datetime")
-    own = bars.select("*", F.floor(at / DAY_MS).alias("day"), F.lit(True).alias("now"))
-    then = own.withColumns({"datetime": at + days * DAY_MS, "day": F.col("day") + days, "now": F.lit(False)})
+    own = bars.withColumn("day", F.floor(F.col("datetime") / DAY_MS))
+    # Nothing is listed again behind the last bar of all, so a table of less than a year is not doubled.
+    last = own.agg(F.max("day").alias("last_day"))
+    listed = F.when(F.col("day") + days <= F.col("last_day"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    later = F.when(F.col("now"), 0).otherwise(days).cast("long")
+    both = own.crossJoin(F.broadcast(last)).withColumn("now", F.explode(listed)).drop("last_day").withColumns(
+        {"datetime": F.col("datetime") + later * DAY_MS, "day": F.col("day") + later})
     keys = [*SERIES, "day"]
     up_to = Window.partitionBy(*keys).orderBy("datetime").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     onwards = Window.partitionBy(*keys).orderBy("datetime").rangeBetween(Window.currentRow, Window.unboundedFollowing)
     now, before = F.col("now"), ~F.col("now")
-    ranged = own.unionByName(then).select(
+    ranged = both.select(
         "*", F.count_if(now).over(up_to).alias("in_day"),
         F.max(F.when(now, F.col("high"))).over(up_to).alias("day_high"), F.min(F.when(now, F.col("low"))).over(up_to).alias("day_low"),
         F.max(F.when(before, F.col("high"))).over(onwards).alias("old_high"),
@@ -41,7 +45,8 @@ def trailing_range(bars: DataFrame, days: int = RANGE_DAYS) -> DataFrame:
     days_before = by_day.select(
         *keys, F.coalesce(F.sum("bars").over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("bars_before"),
         F.max("high").over(between).alias("between_high"), F.min("low").over(between).alias("between_low"))
-    return ranged.join(days_before, keys).select(
+    # The few rows by day move to the bars, which stay where their day was put together.
+    return ranged.join(days_before.repartition(*keys), keys).select(
         *bars.columns, (F.col("bars_before") + F.col("in_day")).alias("place"),
         F.greatest("day_high", "old_high", "between_high").alias("high_year"),
         F.least("day_low", "old_low", "between_low").alias("low_year"))

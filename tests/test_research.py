@@ -200,3 +200,23 @@ CASES = {
 def test_research_matches_reference_sql(odd, case):
     job, sql = CASES[case]
     assert_same_rows(job(odd), os.path.join(data_root(), "odd"), sql, odd[2])
+
+
+def test_bars_are_shuffled_once_for_their_yearly_range(spark):
+    bars = spark.range(1000).selectExpr(
+        "concat('A', id div 1000) AS symbol", "concat('minute', id div 1000) AS frequency", "id * 60000 AS datetime",
+        "id + 1.5D AS high", "id + 0.5D AS low", "id + 1D AS close")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        ranged = indicators.trailing_range(bars)
+        plan = ranged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One shuffle of bars; those of the rows by day hold an aggregate.
+    assert "Union" not in plan
+    assert plan.count("Exchange hashpartitioning(symbol") == 4, plan
+    assert ranged.where("place = 1000 AND high_year = 1000.5 AND low_year = 0.5").count() == 1
