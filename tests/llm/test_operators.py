@@ -164,9 +164,12 @@ def test_quality_votes_and_language_model_scores_follow_the_labels(spark):
     assert likeness[0].tokens == len(prose(0)) + 1 and likeness[60].tokens == likeness[61].tokens == 1
 
 
+@pytest.mark.parametrize("groups", [1, lm_scoring.LEAST_GROUPS])
 @pytest.mark.parametrize("one_in", [1, 20, lm_scoring.FREQUENT])
-def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one_in):
+def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one_in, groups):
+    """However few words and bigrams count as frequent, the models hold all of them."""
     monkeypatch.setattr(lm_scoring, "FREQUENT", one_in)
+    monkeypatch.setattr(lm_scoring, "LEAST_GROUPS", groups)
     rare = [chr(0x4E00 + i) for i in range(400)]
     split = [["a", "b", ",", "a", "b"], ["a", "c"], rare[:200], rare[200:] + rare[200:], [], ["a", "c"]]
     texts = ["a b, a  b", "a c", "".join(rare[:200]), "".join(rare[200:] * 2), None, "a c"]
@@ -180,10 +183,7 @@ def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one
     def pairs_of(k):
         return list(zip(["", *split[k]], [*split[k], ""], strict=True))
 
-    every_pair = Counter(p for k in everything for p in pairs_of(k))
-    every_word = Counter(p[1] for p in every_pair.elements())
-    tokens = every_word.total()
-    kept = {p for p, n in every_pair.items() if n * one_in >= tokens and min(every_word[x] for x in p) * one_in >= tokens}
+    tokens = sum(len(pairs_of(k)) for k in everything)
     scale = sum(len(split[k]) + 1 for k in target) / tokens
 
     def loss(k, chosen, scale):
@@ -193,9 +193,8 @@ def test_losses_equal_a_plain_bigram_model_in_any_script(spark, monkeypatch, one
 
         def one(a, b):
             alone = (single[b] * scale + lm_scoring.LEAST_COUNT) / (single.total() * scale + lm_scoring.LEAST_COUNT * len(words))
-            before = sum(n for p, n in pairs.items() if p[0] == a and p in kept) * scale
-            both = pairs[a, b] * scale if (a, b) in kept else 0
-            return -math.log((both + lm_scoring.SMOOTHING * alone) / (before + lm_scoring.SMOOTHING))
+            before = sum(n for p, n in pairs.items() if p[0] == a) * scale
+            return -math.log((pairs[a, b] * scale + lm_scoring.SMOOTHING * alone) / (before + lm_scoring.SMOOTHING))
 
         return sum(one(a, b) for a, b in pairs_of(k)) / len(pairs_of(k))
 
