@@ -240,6 +240,22 @@ def test_secret_rules_and_learned_findings():
     assert sum(bool(secret_scan.secret_spans(x, net)) for x in behind) >= 18
 
 
+def test_secrets_are_learned_from_every_whole_text(spark):
+    """All texts have more than 50,000 characters. The keys are made up for the test."""
+    texts = [
+        " ".join(prose(i) * 150) + (f' token = "{hashlib.sha1(str(i).encode()).hexdigest()}" ' if i % 2 else " ") + " ".join(prose(i + 1))
+        for i in range(300)
+    ]
+    assert min(map(len, texts)) > 50_000
+    docs = table(spark, [*texts, None, ""])
+    net = secret_scan.learn(docs)
+    keys = [f"{' '.join(prose(i))} ghp_{hashlib.sha1(str(i).encode()).hexdigest()[:30].upper()} {' '.join(prose(i))}" for i in range(900, 920)]
+    assert sum(bool(secret_scan.secret_spans(x, net)) for x in keys) >= 18
+    again = secret_scan.learn(docs.repartition(3))
+    assert again.threshold == net.threshold and np.array_equal(again.filters, net.filters)
+    assert secret_scan.learn(docs.limit(0)) is None
+
+
 def test_the_threshold_keeps_the_required_share_of_findings():
     random = np.random.default_rng(1)
     x = random.integers(1, secret_scan.SYMBOLS, (1000, secret_scan.BEFORE + secret_scan.VALUE + secret_scan.AFTER))
